@@ -84,7 +84,7 @@ def epoch_to_utc_text(epoch) -> Column:
     day = F.date_from_unix_date(((e - secs) / 86400).cast("int"))
     clock = F.format_string("%02d:%02d:%02d", (secs / 3600).cast("int"),
                             ((secs % 3600) / 60).cast("int"), (secs % 60).cast("int"))
-    return F.concat_ws(" ", day.cast("string"), clock)
+    return F.when(e.isNotNull(), F.concat_ws(" ", day.cast("string"), clock))
 
 
 def local_to_utc_text(date_text, time_text, offset_seconds: int = HONOLULU_OFFSET_SECONDS) -> Column:
