@@ -26,6 +26,11 @@ def cleaned_schema(readings_schema: StructType, outputs=HST_OUTPUTS) -> StructTy
     return StructType(list(readings_schema.fields) + [StructField(n, LongType()) for n in outputs])
 
 
+def clean_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Every reading cleaned with the five-rule sample spec: one projection, no shuffle."""
+    return apply_rules(_readings(spark, root), SAMPLE_SPEC)
+
+
 def clean_csv_job(spark: SparkSession, spec, readings: DataFrame, output: str,
                   compression: str = "gzip") -> None:
     """Validate ``spec`` against the input's columns, apply it once, and write a headerless
