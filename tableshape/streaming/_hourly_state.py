@@ -1,0 +1,41 @@
+"""Per (station, hour) running totals kept in streaming state, emitted once when the hour closes.
+
+Self-contained (pandas and pyspark only) so that its code can be shipped with each task.
+"""
+
+from collections.abc import Iterator
+
+import pandas as pd
+
+STATE_SCHEMA = "readings long, sum_c double, n_c long"
+OUTPUT_SCHEMA = "station string, window_start timestamp, readings long, avg_c double"
+
+
+def hourly_totals(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Add a micro-batch's readings to the group's totals; emit the totals on timeout.
+
+    Input frames carry ``c`` (Celsius, NULL when implausible) and ``close_ms`` (when the
+    hour closes, epoch milliseconds). The timeout is event time: it fires once the
+    watermark on arrival time passes ``close_ms``, after which no counted reading can come.
+    """
+    station, window_start = key
+    if state.hasTimedOut:
+        readings, sum_c, n_c = state.get
+        state.remove()
+        yield pd.DataFrame({
+            "station": [station], "window_start": [window_start], "readings": [readings],
+            "avg_c": [sum_c / n_c if n_c else None]})
+        return
+    readings, sum_c, n_c = state.get if state.exists else (0, 0.0, 0)
+    close_ms = None
+    for pdf in batches:
+        readings += len(pdf)
+        c = pdf["c"].dropna()
+        sum_c += float(c.sum())
+        n_c += int(c.count())
+        close_ms = int(pdf["close_ms"].max())
+    state.update((readings, sum_c, n_c))
+    if close_ms is not None:
+        state.setTimeoutTimestamp(max(close_ms, state.getCurrentWatermarkMs() + 1))
+    return
+    yield
