@@ -21,20 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableshape.operators.readings import dedup_readings
+from tableshape.sources.paths import path_exists
 from tableshape.operators.rules import SAMPLE_SPEC, apply_rules, plan_rules
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
 def committed_files(spark: SparkSession, output: str) -> DataFrame:
     """``(source_file, batch_id)`` of every committed run."""
     path = f"{output}/_ledger"
-    if _exists(spark, path):
+    if path_exists(spark, path):
         return spark.read.parquet(path)
     return spark.createDataFrame([], "source_file string, batch_id string")
 

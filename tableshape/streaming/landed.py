@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tableshape.sources import landed as L
+from tableshape.sources.paths import path_exists
 
 TABLES = {
     "readings": L.parse_reading_lines,
@@ -30,15 +31,9 @@ TABLES = {
 LEDGER = "_files"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _loaded_files(spark: SparkSession, output: str) -> DataFrame:
     path = f"{output}/{LEDGER}"
-    if _exists(spark, path):
+    if path_exists(spark, path):
         return spark.read.parquet(path)
     return spark.createDataFrame([], "file_name string, batch_id long")
 
