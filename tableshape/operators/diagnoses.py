@@ -36,6 +36,22 @@ def top_codes_per_year(diagnoses: DataFrame, top: int = 10) -> DataFrame:
             .where(F.col("rnk") <= top))
 
 
+def patients_per_code_estimate(diagnoses: DataFrame, lg_nominal_entries: int = 14) -> DataFrame:
+    """``(code, patients_est)``: distinct patient ids per normalised code, estimated.
+
+    Each task builds one Theta sketch per code and the sketches are merged after the
+    shuffle, so memory per code is bounded by ``2 ** lg_nominal_entries`` hashes however
+    many patients a code reaches. A code with at most that many patients is counted
+    exactly; above it the relative standard error is about ``2 ** (-lg / 2)`` (0.8% at
+    the default 14). HyperLogLog is smaller but can miss by more than 5% on small counts.
+    """
+    return (diagnoses.select(normalize_code("icd_code").alias("code"), "patient_id")
+            .where(F.col("code").isNotNull() & F.col("patient_id").isNotNull())
+            .groupBy("code")
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("patient_id", lg_nominal_entries))
+                 .cast("long").alias("patients_est")))
+
+
 def orphan_events(patients: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """Per diagnoses id with no patients row: events and first/last valid date.
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableshape.functions.text import normalize_code
 from tableshape.functions.time import strict_date
 from tableshape.operators import diagnoses as D
 from tableshape.plans._runtime import fresh_folder
@@ -223,10 +222,6 @@ GROUP BY 1
 
 
 def approx_patients_per_code(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct patients per normalised code, from mergeable HyperLogLog sketches."""
-    d = _diagnoses(spark, root, ["patient_id", "icd_code"])
-    return (d.select(normalize_code("icd_code").alias("code"), "patient_id")
-            .where(F.col("code").isNotNull() & F.col("patient_id").isNotNull())
-            .groupBy("code")
-            .agg(F.approx_count_distinct("patient_id", 0.01).alias("patients_est")))
+    """Estimated distinct patients per normalised code, from mergeable Theta sketches."""
+    return D.patients_per_code_estimate(_diagnoses(spark, root, ["patient_id", "icd_code"]))
 
