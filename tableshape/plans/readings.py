@@ -1,7 +1,6 @@
 """Queries and jobs over the sensor ``readings`` table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tableshape.functions.text import concat_columns as concat_text
@@ -12,7 +11,7 @@ from tableshape.operators.nested import attach_header
 from tableshape.operators.rules import SAMPLE_SPEC, apply_rules, plan_rules
 from tableshape.plans._runtime import fresh_folder
 from tableshape.plans._sql import honolulu_date, honolulu_epoch, station
-from tableshape.sources.files import preview, query, read_delimited, write_csv
+from tableshape.sources.files import NULL_TEXT, preview, query, read_delimited, write_csv
 from tableshape.sources.tables import read_table
 
 HST_OUTPUTS = ["HST_COL1", "HST_COL2", "HST_COL3"]
@@ -46,7 +45,8 @@ def clean_readings_job(spark: SparkSession, root: str) -> DataFrame:
     readings = _readings(spark, root)
     out = fresh_folder(spark, "clean_readings")
     clean_csv_job(spark, SAMPLE_SPEC, readings, out)
-    return read_delimited(spark, out, header=False, schema=cleaned_schema(readings.schema))
+    return read_delimited(spark, out, header=False, schema=cleaned_schema(readings.schema),
+                          null_value=NULL_TEXT)
 
 
 def reading_utc_text(spark: SparkSession, root: str) -> DataFrame:
