@@ -49,7 +49,8 @@ def run_once(spark: SparkSession, readings: DataFrame, output: str, spec=SAMPLE_
     n = claimed.count()
     if n == 0:
         return 0
-    batch = dedup_readings(readings.join(claimed, "source_file", "left_semi"))
+    batch = dedup_readings(readings.join(claimed, "source_file", "left_semi")
+                           .select(*readings.columns))
     (apply_rules(batch, spec).write.mode("errorifexists")
      .parquet(f"{output}/data/batch_id={batch_id}"))
     (claimed.withColumn("batch_id", F.lit(batch_id))
