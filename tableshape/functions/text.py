@@ -7,6 +7,8 @@ from tableshape.functions._util import as_column
 
 # ASCII white space as a Java regex class: space, tab, LF, CR, form feed, vertical tab.
 ASCII_SPACE = r"[ \t\n\r\f\x0B]"
+# The same characters as a plain string, for trimming.
+ASCII_SPACE_CHARS = " \t\n\r\f\x0b"
 
 
 def slugify(c) -> Column:
@@ -20,7 +22,7 @@ def slugify(c) -> Column:
 
 def trim_ascii(c) -> Column:
     """Remove ASCII white space from both ends (Spark's ``trim`` only strips spaces)."""
-    return F.regexp_replace(as_column(c), f"^{ASCII_SPACE}+|{ASCII_SPACE}+$", "")
+    return F.btrim(as_column(c), F.lit(ASCII_SPACE_CHARS))
 
 
 def station_key(c) -> Column:

@@ -1,8 +1,10 @@
 """Dates, local wall-clock times and instants.
 
-All results here are independent of the session time zone: local times are turned into
-epoch seconds with integer arithmetic on a fixed offset, and UTC text is formatted the
-same way, so no zone lookup or session setting is involved.
+All results here are independent of the session time zone: local text is parsed as if it
+were UTC (an explicit ``Z`` is appended, so the session zone is never consulted) and the
+fixed offset of the local clock is then subtracted; UTC text is formatted with integer
+arithmetic. Each parse is guarded by a regular expression for the exact accepted shape,
+and the parsers are strict, so a date or time that does not exist gives NULL.
 """
 
 from pyspark.sql import Column
@@ -25,31 +27,11 @@ def strict_date(c) -> Column:
     return F.when(col.rlike(_ISO_DATE), col.try_cast("date"))
 
 
-def _part(parts: Column, i: int) -> Column:
-    """The i-th (1-based) element as an int, NULL when absent or not a number (never raises)."""
-    return F.try_element_at(parts, F.lit(i)).try_cast("int")
-
-
-def _make_date(year: Column, month: Column, day: Column) -> Column:
-    """Date from parts, NULL when the parts name no real day (never raises)."""
-    first = F.when(month.between(1, 12) & year.between(1, 9999),
-                   F.make_date(year, month, F.lit(1)))
-    ok = day.between(1, F.dayofmonth(F.last_day(first)))
-    return F.when(ok, F.date_add(first, day - 1))
-
-
-def _year(parts: Column, i: int) -> Column:
-    text = F.try_element_at(parts, F.lit(i))
-    y = text.try_cast("int")
-    return F.when(F.length(text) == 2, y + 2000).otherwise(y)
-
-
 def local_date(c) -> Column:
     """Local date text ``M/d/yy`` or ``M/d/yyyy`` (``yy`` means 20yy) as a date, else NULL."""
     col = as_column(c)
-    parts = F.split(col, "/")
-    d = _make_date(_year(parts, 3), _part(parts, 1), _part(parts, 2))
-    return F.when(col.rlike(_LOCAL_DATE), d)
+    parsed = F.coalesce(F.try_to_date(col, "M/d/yy"), F.try_to_date(col, "M/d/yyyy"))
+    return F.when(col.rlike(_LOCAL_DATE), parsed)
 
 
 def join_date_time(date_text, time_text) -> Column:
@@ -58,12 +40,10 @@ def join_date_time(date_text, time_text) -> Column:
 
 
 def _local_text_to_epoch(text: Column, offset_seconds: int) -> Column:
-    parts = F.split(text, "[/ :]")
-    day = _make_date(_year(parts, 3), _part(parts, 1), _part(parts, 2))
-    h, m, s = _part(parts, 4), _part(parts, 5), _part(parts, 6)
-    seconds = (F.unix_date(day).cast("long") * 86400 + h * 3600 + m * 60 + s
-               - F.lit(offset_seconds))
-    return F.when(text.rlike(_LOCAL_DATE_TIME) & (h < 24) & (m < 60) & (s < 60), seconds)
+    as_utc = F.concat(text, F.lit(" Z"))
+    parsed = F.coalesce(F.try_to_timestamp(as_utc, F.lit("M/d/yy H:mm:ss XXX")),
+                        F.try_to_timestamp(as_utc, F.lit("M/d/yyyy H:mm:ss XXX")))
+    return F.when(text.rlike(_LOCAL_DATE_TIME), F.unix_seconds(parsed) - F.lit(offset_seconds))
 
 
 def local_to_epoch(date_text, time_text, offset_seconds: int = HONOLULU_OFFSET_SECONDS) -> Column:
