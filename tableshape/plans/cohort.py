@@ -182,6 +182,59 @@ def approx_median_age(spark: SparkSession, root: str) -> DataFrame:
         F.col("median").cast("double").alias("median_age"))
 
 
+def count_valid_patients(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct patients with a non-empty birth date and gender and at least one event."""
+    ids = _diagnoses(spark, root, ["patient_id"]).where(F.col("patient_id").isNotNull())
+    p = _patients(spark, root)
+    return (p.where((F.length("birth_date") > 0) & (F.length("gender") > 0))
+            .select("patient_id").join(ids, "patient_id", "left_semi")
+            .agg(F.count_distinct("patient_id").alias("valid_patients")))
+
+
+COUNT_VALID_PATIENTS_SQL = """
+SELECT count(DISTINCT patient_id) AS valid_patients FROM patients
+WHERE length(birth_date) > 0 AND length(gender) > 0
+  AND patient_id IN (SELECT patient_id FROM diagnoses WHERE patient_id IS NOT NULL)
+"""
+
+
+def median_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median timeline length: the smallest length with half the lengths at or below."""
+    tl = C.timelines(_diagnoses(spark, root, ["patient_id", "date"]))
+    return R.exact_median(tl, "length_days").select(F.col("median").cast("int").alias("median_days"))
+
+
+MEDIAN_TIMELINE_SQL = f"""
+SELECT CAST(quantile_disc(length, 0.5) AS INTEGER) AS median_days FROM ({_TIMELINES_SQL})
+WHERE length IS NOT NULL
+"""
+
+
+def median_age(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median age at last event over distinct patient records."""
+    rec = C.patient_records_with_age(_patients(spark, root),
+                                     _diagnoses(spark, root, ["patient_id", "date"]))
+    return R.exact_median(rec, "age").select(F.col("median").alias("median_age"))
+
+
+MEDIAN_AGE_SQL = f"""
+SELECT quantile_disc(age, 0.5) AS median_age FROM ({_AGES_SQL}) WHERE age IS NOT NULL
+"""
+
+
+def count_shortest_timelines(spark: SparkSession, root: str) -> DataFrame:
+    """The shortest timeline length and how many patients are tied at it."""
+    lengths = _lengths(spark, root).where(F.col("length").isNotNull())
+    return (R.extremes(lengths, "length", largest=False)
+            .groupBy("length").agg(F.count(F.lit(1)).alias("patients")))
+
+
+COUNT_SHORTEST_TIMELINES_SQL = f"""
+SELECT length, count(*) AS patients FROM ({_TIMELINES_SQL})
+WHERE length = (SELECT min(length) FROM ({_TIMELINES_SQL})) GROUP BY 1
+"""
+
+
 def cohort_statistics(patients: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """All cohort statistics as ``(metric, label, value)`` rows.
 
