@@ -264,11 +264,16 @@ def publish_frame(readings: DataFrame, spec=SAMPLE_SPEC) -> DataFrame:
 
     One range shuffle on (recorded_date, reading_id) serves both the de-duplication (copies
     share both keys) and the partitioned write: each task holds a contiguous run of dates,
-    so it writes few files, and a date with many readings is split across tasks.
+    so it writes few files, and a date with many readings is split across tasks. The rules
+    run after the shuffle, once per distinct reading, and the range boundaries are sampled
+    from the raw rows with only the cheap date key computed.
     """
-    cleaned = apply_rules(readings, spec).withColumn("recorded_date", local_date("RecordedDate"))
-    return (cleaned.repartitionByRange("recorded_date", "reading_id")
-            .dropDuplicates(["recorded_date", "reading_id"]))
+    plan_rules(spec, readings.columns)
+    keyed = readings.withColumn("recorded_date", local_date("RecordedDate"))
+    deduped = (keyed.repartitionByRange("recorded_date", "reading_id")
+               .dropDuplicates(["recorded_date", "reading_id"]))
+    cleaned = apply_rules(deduped, spec)
+    return cleaned.select(*[c for c in cleaned.columns if c != "recorded_date"], "recorded_date")
 
 
 def publish_clean_readings_job(readings: DataFrame, output: str, spec=SAMPLE_SPEC) -> None:
