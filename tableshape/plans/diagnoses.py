@@ -1,5 +1,6 @@
 """Queries and jobs over the diagnosis events and demographics tables."""
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,13 +153,16 @@ SELECT * FROM r WHERE rnk <= 100
 def validate_diagnoses_job(patients: DataFrame, diagnoses: DataFrame, clean_path: str,
                            quarantine_path: str) -> None:
     """Write failing diagnoses rows (with their reason) to a quarantine table and the rest
-    to a clean table, both as parquet; the checks run once for both outputs."""
-    checked = D.validate_diagnoses(patients, diagnoses)
-    checked.write.mode("overwrite").partitionBy("reason").parquet(quarantine_path + "_all")
-    staged = checked.sparkSession.read.parquet(quarantine_path + "_all")
-    (staged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path))
-    (staged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite")
-     .parquet(clean_path))
+    to a clean table, both as parquet. The checks run once: the checked rows are kept
+    (memory, then disk) while both tables are written from them."""
+    checked = D.validate_diagnoses(patients, diagnoses).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (checked.where(F.col("reason").isNotNull()).write.mode("overwrite")
+         .parquet(quarantine_path))
+        (checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite")
+         .parquet(clean_path))
+    finally:
+        checked.unpersist()
 
 
 def diagnosis_validation(spark: SparkSession, root: str) -> DataFrame:

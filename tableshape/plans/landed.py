@@ -1,5 +1,6 @@
 """Ingest jobs over raw landed file lines (``landed_lines``) and a file inventory."""
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tableshape.plans._runtime import fresh_folder
@@ -11,36 +12,43 @@ def _lines(spark, root):
     return read_table(spark, root, "landed_lines", ["file_name", "line_no", "line", "landed_at"])
 
 
-def ingest(parser, lines: DataFrame, good_path: str, quarantine_path: str) -> None:
-    """Parse lines with ``parser`` (from ``tableshape.sources.landed``); write typed good rows
-    and quarantined bad lines (``file_name, line_no, line, reason``) as parquet tables.
+def ingest(kind: str, lines: DataFrame, good_path: str, quarantine_path: str) -> None:
+    """Parse the landed lines of one ``kind`` (``readings``, ``patients``, ``diagnoses``) and
+    write typed good rows and quarantined bad lines (``file_name, line_no, line, reason``)
+    as parquet tables.
 
-    Parsing runs once: the parsed lines are staged, then split into the two tables.
+    Lines are checked once: the checked lines are kept (memory, then disk) while both
+    tables are written from them.
     """
-    good, bad = parser(lines)
-    good.write.mode("overwrite").parquet(good_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
-
-
-def _run(spark, root, parser, name):
-    base = fresh_folder(spark, name)
-    ingest(parser, _lines(spark, root), f"{base}/good", f"{base}/quarantine")
+    checker, columns = L.CHECKERS[kind]
+    checked = checker(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good, bad = L.split_checked(checked, columns)
+        good.write.mode("overwrite").parquet(good_path)
+        bad.write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        checked.unpersist()
+
+
+def _run(spark, root, kind):
+    base = fresh_folder(spark, f"ingest_{kind}")
+    ingest(kind, _lines(spark, root), f"{base}/good", f"{base}/quarantine")
     return spark.read.parquet(f"{base}/good")
 
 
 def ingest_reading_files(spark: SparkSession, root: str) -> DataFrame:
     """Landed reading CSV files parsed by each file's header into typed rows."""
-    return _run(spark, root, L.parse_reading_lines, "ingest_readings")
+    return _run(spark, root, "readings")
 
 
 def ingest_patient_files(spark: SparkSession, root: str) -> DataFrame:
     """Landed pipe-separated demographics files parsed into typed patient rows."""
-    return _run(spark, root, L.parse_patient_lines, "ingest_patients")
+    return _run(spark, root, "patients")
 
 
 def ingest_diagnosis_files(spark: SparkSession, root: str) -> DataFrame:
     """Landed pipe-separated diagnosis files parsed into typed event rows, codes kept exact."""
-    return _run(spark, root, L.parse_diagnosis_lines, "ingest_diagnoses")
+    return _run(spark, root, "diagnoses")
 
 
 def landed_file_inventory(spark: SparkSession, root: str) -> DataFrame:

@@ -23,11 +23,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tableshape.sources import landed as L
 from tableshape.sources.paths import path_exists
 
-TABLES = {
-    "readings": L.parse_reading_lines,
-    "patients": L.parse_patient_lines,
-    "diagnoses": L.parse_diagnosis_lines,
-}
 LEDGER = "_files"
 
 
@@ -44,10 +39,15 @@ def ingest_batch(lines: DataFrame, batch_id: int, output: str) -> None:
     earlier = _loaded_files(spark, output).where(F.col("batch_id") < batch_id).select("file_name")
     fresh = lines.join(earlier, "file_name", "left_anti").persist()
     try:
-        for table, parser in TABLES.items():
-            good, bad = parser(fresh)
-            good.write.mode("overwrite").parquet(f"{output}/{table}/batch_id={batch_id}")
-            bad.write.mode("overwrite").parquet(f"{output}/{table}_quarantine/batch_id={batch_id}")
+        for table, (checker, columns) in L.CHECKERS.items():
+            checked = checker(fresh).persist()
+            try:
+                good, bad = L.split_checked(checked, columns)
+                good.write.mode("overwrite").parquet(f"{output}/{table}/batch_id={batch_id}")
+                bad.write.mode("overwrite").parquet(
+                    f"{output}/{table}_quarantine/batch_id={batch_id}")
+            finally:
+                checked.unpersist()
         (fresh.select("file_name").distinct()
          .write.mode("overwrite").parquet(f"{output}/{LEDGER}/batch_id={batch_id}"))
     finally:

@@ -130,8 +130,8 @@ def test_landed_ingest_stream(spark, scratch_dir):
     delivery = arrival("landed_at") - (F.col("line_no") - 1)
     land_and_run(spark, lines, delivery, scratch_dir,
                  lambda s: SL.landed_file_ingest_stream(s, out, cp, trigger=ONCE))
-    for table, parser in SL.TABLES.items():
-        good, bad = parser(lines)
+    for table, (checker, columns) in L.CHECKERS.items():
+        good, bad = L.split_checked(checker(lines), columns)
         assert bag(SL.read_ingested(spark, out, table).collect()) == bag(good.collect())
         assert bag(SL.read_ingested(spark, out, table + "_quarantine").collect()) == \
             bag(bad.collect())
