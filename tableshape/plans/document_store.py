@@ -15,14 +15,17 @@ A run writes its documents first and its commit record last. Readers take, per k
 document of the latest committed run, so a run that stopped before committing is
 invisible and is redone (under the same run number) by the next one. Load days already in
 a commit record are never applied again, so re-applying a day changes nothing, and a
-restarted job resumes at the first day not yet applied. Nothing is deleted.
+restarted job resumes at the first day not yet applied. Nothing is deleted. Days are applied in order and a day is sealed once applied: rows
+loaded on a day earlier than the last applied one are not looked at again.
 
 A run may take several pending days at once (``days_per_run``), in day order; merging is
 a union of events per key, so the stored table is the same as after applying those days
 one by one.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableshape.functions.time import utc_day
@@ -51,10 +54,22 @@ def current_documents(spark: SparkSession, store: str) -> DataFrame:
     return latest.select(*KEYS, "events")
 
 
+def _day_start(day) -> Column:
+    """Midnight UTC at the start of ``day`` (a date), as a timestamp."""
+    return F.timestamp_seconds(F.unix_date(F.lit(day)).cast("long") * 86400)
+
+
 def pending_days(spark: SparkSession, diagnoses: DataFrame, store: str) -> DataFrame:
-    """``load_day`` values present in ``diagnoses`` and not yet applied."""
-    days = diagnoses.select(utc_day("loaded_at").alias("load_day")).distinct()
-    return days.join(_applied(spark, store).select("load_day"), "load_day", "left_anti")
+    """``load_day`` values present in ``diagnoses`` and later than every applied day.
+
+    Days are applied in order and a day is sealed once applied, so only rows loaded after
+    the last applied day are looked at; the bound on ``loaded_at`` is pushed down to the
+    scan, which skips the row groups of days already applied.
+    """
+    last = _applied(spark, store).agg(F.max("load_day")).first()[0]
+    rows = diagnoses if last is None else diagnoses.where(
+        F.col("loaded_at") >= _day_start(last + datetime.timedelta(days=1)))
+    return rows.select(utc_day("loaded_at").alias("load_day")).distinct()
 
 
 def apply_next(spark: SparkSession, patients: DataFrame, diagnoses: DataFrame, store: str,
@@ -71,10 +86,14 @@ def apply_next(spark: SparkSession, patients: DataFrame, diagnoses: DataFrame, s
     claim = f"{store}/_claims/run={run}"
     days.write.mode("overwrite").parquet(claim)
     days = spark.read.parquet(claim)
-    if days.isEmpty():
+    first, last = days.agg(F.min("load_day"), F.max("load_day")).first()
+    if first is None:
         return 0
-    # One row per calendar day, at most ``days_per_run`` of them: small enough to broadcast.
-    batch = (diagnoses.withColumn("load_day", utc_day("loaded_at"))
+    # The run's days as a range the scan can prune on, then exactly: one row per calendar
+    # day, at most ``days_per_run`` of them, small enough to broadcast.
+    in_range = ((F.col("loaded_at") >= _day_start(first))
+                & (F.col("loaded_at") < _day_start(last + datetime.timedelta(days=1))))
+    batch = (diagnoses.where(in_range).withColumn("load_day", utc_day("loaded_at"))
              .join(F.broadcast(days), "load_day", "left_semi"))
     fresh = nest_events(valid_patient_events(patients, batch, distinct_patients=True), KEYS)
     old = (current_documents(spark, store).join(fresh.select(*KEYS), KEYS, "left_semi")
