@@ -17,9 +17,21 @@ from tableshape.functions.codes import code_system
 from tableshape.functions.time import age_years, days_between, strict_date
 
 
-def events_with_dates(diagnoses: DataFrame) -> DataFrame:
-    """Diagnoses with ``event_date``, the parsed date (NULL when invalid)."""
-    return diagnoses.withColumn("event_date", strict_date("date"))
+def require_not_null(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows where every one of ``columns`` is non-NULL (``''`` passes)."""
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
+def require_non_empty(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows where every one of ``columns`` is neither NULL nor ``''`` (no trimming, so
+    ``' '`` passes). Compares lengths of the text form, so it works on any column type."""
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & (F.length(F.col(c).cast("string")) > 0)
+    return df.where(cond)
 
 
 def timelines(diagnoses: DataFrame) -> DataFrame:
@@ -70,8 +82,9 @@ def valid_patient_events(patients: DataFrame, diagnoses: DataFrame,
     once; otherwise repeats on either side repeat the pair. Columns: ``patient_id,
     birth_date`` (date), ``gender, date`` (event date, NULL if invalid), ``system, code``.
     """
-    p = (patients.select("patient_id", strict_date("birth_date").alias("birth_date"), "gender")
-         .where(F.col("birth_date").isNotNull() & F.col("gender").isNotNull()))
+    p = require_not_null(
+        patients.select("patient_id", strict_date("birth_date").alias("birth_date"), "gender"),
+        ["birth_date", "gender"])
     if distinct_patients:
         p = p.distinct()
     e = diagnoses.where(F.col("patient_id").isNotNull()).select(

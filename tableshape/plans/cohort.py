@@ -186,7 +186,7 @@ def count_valid_patients(spark: SparkSession, root: str) -> DataFrame:
     """Distinct patients with a non-empty birth date and gender and at least one event."""
     ids = _diagnoses(spark, root, ["patient_id"]).where(F.col("patient_id").isNotNull())
     p = _patients(spark, root)
-    return (p.where((F.length("birth_date") > 0) & (F.length("gender") > 0))
+    return (C.require_non_empty(p, ["birth_date", "gender"])
             .select("patient_id").join(ids, "patient_id", "left_semi")
             .agg(F.count_distinct("patient_id").alias("valid_patients")))
 
@@ -247,11 +247,8 @@ def cohort_statistics(patients: DataFrame, diagnoses: DataFrame) -> DataFrame:
                 (label if label is not None else F.lit(None).cast("string")).alias("label"),
                 value_col.cast("double").alias("value")]
 
-    def filled(c):
-        return F.length(F.col(c)) > 0
-
     ids = diagnoses.where(F.col("patient_id").isNotNull()).select("patient_id")
-    valid = (patients.where(filled("birth_date") & filled("gender")).select("patient_id")
+    valid = (C.require_non_empty(patients, ["birth_date", "gender"]).select("patient_id")
              .join(ids, "patient_id", "left_semi")
              .agg(*metric("valid_patients", F.count_distinct("patient_id"))))
     genders = (patients.groupBy("gender").agg(F.count(F.lit(1)).alias("n"))
