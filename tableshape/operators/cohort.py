@@ -47,14 +47,17 @@ def timelines(diagnoses: DataFrame) -> DataFrame:
             .withColumn("length_days", days_between("last_date", "first_date")))
 
 
-def patient_records_with_age(patients: DataFrame, diagnoses: DataFrame) -> DataFrame:
+def patient_records_with_age(patients: DataFrame, diagnoses: DataFrame,
+                             patient_timelines: DataFrame | None = None) -> DataFrame:
     """Each distinct patients row whose id occurs in diagnoses, with ``age`` at the last event.
 
     ``age`` is (last valid event date - birth date) days / 365 rounded half away from zero;
     NULL when either date is missing or invalid. Columns: ``patient_id, birth_date`` (raw
-    text), ``gender`` (raw), ``age``.
+    text), ``gender`` (raw), ``age``. Pass ``patient_timelines`` (from ``timelines``) when
+    it is already computed.
     """
-    last = timelines(diagnoses).select("patient_id", "last_date")
+    tl = patient_timelines if patient_timelines is not None else timelines(diagnoses)
+    last = tl.select("patient_id", "last_date")
     records = patients.select("patient_id", "birth_date", "gender").distinct()
     return (records.join(last, "patient_id", "inner")
             .select("patient_id", "birth_date", "gender",

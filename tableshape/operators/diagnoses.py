@@ -168,15 +168,19 @@ def top_code_pairs(diagnoses: DataFrame, top: int = 100, probe_codes: int = 32)
     cut-off, and a pair's count never exceeds either code's patient count. So only codes
     reaching at least ``L`` patients can appear in the answer, and only those are paired.
     Ranks (1 + pairs with more patients) come from a histogram of pair counts.
+
+    The distinct (patient, code) rows and the candidate pair counts are each used by
+    several steps, so both are checkpointed (written once to the session's checkpoint
+    folder) instead of being recomputed from the diagnoses by every step that reads them.
     """
-    pc = patient_codes(diagnoses)
+    pc = patient_codes(diagnoses).checkpoint()
     per_code = pc.groupBy("code").agg(F.count(F.lit(1)).alias("n"))
     probe = per_code.orderBy(F.col("n").desc(), F.col("code")).limit(probe_codes).select("code")
     probe_counts = _pair_counts(pc.join(F.broadcast(probe), "code", "left_semi"))
     best = probe_counts.orderBy(F.col("patients").desc()).limit(top)
     floor = best.agg(F.when(F.count(F.lit(1)) >= top, F.min("patients")).otherwise(F.lit(1)))
     keep = per_code.where(F.col("n") >= floor.scalar()).select("code")
-    counts = _pair_counts(pc.join(keep, "code", "left_semi"))
+    counts = _pair_counts(pc.join(keep, "code", "left_semi")).checkpoint()
     hist = value_histogram(counts, "patients")
     above = Window.orderBy(F.col("patients").desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranked = (hist.select(F.col("patients").alias("p"),

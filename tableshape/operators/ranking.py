@@ -74,3 +74,19 @@ def approx_median(df: DataFrame, value: str, accuracy: int = 10000) -> DataFrame
     by the number or spread of the values.
     """
     return df.agg(F.percentile_approx(value, 0.5, accuracy).alias("median"))
+
+
+def value_summary(df: DataFrame, value: str) -> DataFrame:
+    """One row ``(min, max, median, min_ties)`` of the non-NULL ``value`` column.
+
+    ``median`` is the smallest value with at least half of the values at or below it and
+    ``min_ties`` the number of rows holding the minimum. All four come from one pass over
+    the value histogram, whose ordered window sees one row per distinct value.
+    """
+    hist = value_histogram(df.where(F.col(value).isNotNull()), value)
+    upto = Window.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    cum = hist.select(value, "rows", F.sum("rows").over(upto).alias("cum"),
+                      F.sum("rows").over(Window.partitionBy()).alias("total"))
+    return cum.agg(F.min(value).alias("min"), F.max(value).alias("max"),
+                   F.min(F.when(F.col("cum") * 2 >= F.col("total"), F.col(value))).alias("median"),
+                   F.min_by("rows", value).alias("min_ties"))

@@ -241,34 +241,32 @@ def cohort_statistics(patients: DataFrame, diagnoses: DataFrame) -> DataFrame:
     ``valid_patients``; one ``gender_count`` per raw gender (label = gender); timeline
     ``min``, ``max``, exact ``median`` and ``min_ties``; age ``min``, ``max`` and exact
     ``median``. A median is the smallest value with at least half the values at or below it.
+
+    Timelines are computed once and checkpointed (one row per patient), then shared by the
+    timeline and age statistics; each set of statistics is one pass over a value histogram.
     """
     def metric(name, value_col, label=None):
-        return [F.lit(name).alias("metric"),
-                (label if label is not None else F.lit(None).cast("string")).alias("label"),
-                value_col.cast("double").alias("value")]
+        return F.struct(F.lit(name).alias("metric"),
+                        (label if label is not None else F.lit(None).cast("string")).alias("label"),
+                        value_col.cast("double").alias("value"))
 
     ids = diagnoses.where(F.col("patient_id").isNotNull()).select("patient_id")
     valid = (C.require_non_empty(patients, ["birth_date", "gender"]).select("patient_id")
              .join(ids, "patient_id", "left_semi")
-             .agg(*metric("valid_patients", F.count_distinct("patient_id"))))
+             .agg(F.count_distinct("patient_id").alias("n"))
+             .select(F.inline(F.array(metric("valid_patients", F.col("n"))))))
     genders = (patients.groupBy("gender").agg(F.count(F.lit(1)).alias("n"))
-               .select(*metric("gender_count", F.col("n"), F.col("gender"))))
-    lengths = C.timelines(diagnoses).where(F.col("length_days").isNotNull())
-    tl_min = R.extreme_value(lengths, "length_days", largest=False)
-    tl = lengths.agg(*metric("timeline_min", F.min("length_days")))
-    tl_max = lengths.agg(*metric("timeline_max", F.max("length_days")))
-    tl_ties = (lengths.where(F.col("length_days") == tl_min)
-               .agg(*metric("timeline_min_ties", F.count(F.lit(1)))))
-    tl_med = R.exact_median(lengths, "length_days").select(
-        *metric("timeline_median", F.col("median")))
-    ages = C.patient_records_with_age(patients, diagnoses).where(F.col("age").isNotNull())
-    age_min = ages.agg(*metric("age_min", F.min("age")))
-    age_max = ages.agg(*metric("age_max", F.max("age")))
-    age_med = R.exact_median(ages, "age").select(*metric("age_median", F.col("median")))
-    out = valid
-    for part in (genders, tl, tl_max, tl_med, tl_ties, age_min, age_max, age_med):
-        out = out.unionByName(part)
-    return out
+               .select(F.inline(F.array(metric("gender_count", F.col("n"), F.col("gender"))))))
+    tl = C.timelines(diagnoses).checkpoint()
+    lengths = R.value_summary(tl, "length_days").select(F.inline(F.array(
+        metric("timeline_min", F.col("min")), metric("timeline_max", F.col("max")),
+        metric("timeline_median", F.col("median")),
+        metric("timeline_min_ties", F.col("min_ties")))))
+    ages = C.patient_records_with_age(patients, diagnoses, tl)
+    age_stats = R.value_summary(ages, "age").select(F.inline(F.array(
+        metric("age_min", F.col("min")), metric("age_max", F.col("max")),
+        metric("age_median", F.col("median")))))
+    return valid.unionByName(genders).unionByName(lengths).unionByName(age_stats)
 
 
 def cohort_report_job(spark: SparkSession, root: str) -> DataFrame:
