@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tableshape.functions.codes import code_system
 from tableshape.functions.text import normalize_code, trim_ascii
-from tableshape.functions.time import strict_date
+from tableshape.functions.time import strict_date, utc_day
 from tableshape.operators.ranking import value_histogram
 
 
@@ -52,6 +52,17 @@ def patients_per_code_estimate(diagnoses: DataFrame, lg_nominal_entries: int = 1
                  .cast("long").alias("patients_est")))
 
 
+def load_lag_by_year(diagnoses: DataFrame, backfill_days: int = 365) -> DataFrame:
+    """Per UTC load year: rows loaded, rows with a valid event date, rows loaded more than
+    ``backfill_days`` after their event (backfill), and the largest lag in days."""
+    lag = F.datediff(utc_day("loaded_at"), strict_date("date"))
+    return (diagnoses.select(F.year(utc_day("loaded_at")).alias("load_year"), lag.alias("lag"))
+            .groupBy("load_year")
+            .agg(F.count(F.lit(1)).alias("events"), F.count("lag").alias("dated"),
+                 F.count(F.when(F.col("lag") > backfill_days, 1)).alias("backfilled"),
+                 F.max("lag").alias("max_lag_days")))
+
+
 def orphan_events(patients: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """Per diagnoses id with no patients row: events and first/last valid date.
 

@@ -88,6 +88,25 @@ def station_name_variants(readings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("spellings"), F.sum("n").alias("readings"))
 
 
+def station_spelling_map(readings: DataFrame) -> DataFrame:
+    """Per station key and raw spelling: its distinct readings and the station's canonical
+    spelling, the one with the most distinct readings (ties to the smallest text).
+
+    Spellings are counted first (one row per station and spelling), so the ranking window
+    per station sees one row per spelling, however many readings a station has.
+    """
+    r = (readings.select("reading_id", "RecordLocation",
+                         station_key("RecordLocation").alias("station"))
+         .where(F.col("station").isNotNull()).distinct())
+    per_spelling = r.groupBy("station", "RecordLocation").agg(F.count(F.lit(1)).alias("readings"))
+    best = Window.partitionBy("station").orderBy(F.col("readings").desc(), F.col("RecordLocation"))
+    return per_spelling.select(
+        "station", F.col("RecordLocation").alias("spelling"), "readings",
+        F.first("RecordLocation").over(best.rowsBetween(Window.unboundedPreceding,
+                                                        Window.unboundedFollowing))
+        .alias("canonical"))
+
+
 def hourly_radiation_profile(readings: DataFrame) -> DataFrame:
     """Mean and maximum radiation per station and local hour of day over distinct readings."""
     r = (readings.select("reading_id", station_key("RecordLocation").alias("station"),

@@ -63,6 +63,22 @@ GROUP BY 1
 """
 
 
+def diagnosis_load_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per load year, how many diagnosis rows arrived and how many were backfilled more than
+    a year after the event, to watch the feed's latency."""
+    return D.load_lag_by_year(_diagnoses(spark, root, ["date", "loaded_at"]))
+
+
+DIAGNOSIS_LOAD_LAG_SQL = f"""
+SELECT CAST(year(CAST(loaded_at AS DATE)) AS INTEGER) AS load_year, count(*) AS events,
+       count(lag) AS dated, count(*) FILTER (WHERE lag > 365) AS backfilled,
+       CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM (SELECT loaded_at, CAST(CAST(loaded_at AS DATE) - {iso_date('date')} AS INTEGER) AS lag
+      FROM diagnoses)
+GROUP BY 1
+"""
+
+
 def patients_without_events(spark: SparkSession, root: str) -> DataFrame:
     """Patients with demographics but no diagnosis event at all."""
     return D.patients_without_events(_patients(spark, root), _diagnoses(spark, root, ["patient_id"]))

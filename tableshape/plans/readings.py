@@ -168,6 +168,23 @@ FROM readings WHERE RecordLocation IS NOT NULL GROUP BY 1
 """
 
 
+def station_spelling_map(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw spelling of each station with its readings and the station's canonical
+    spelling, to feed a correction table back to the loggers."""
+    return RD.station_spelling_map(_readings(spark, root, ["reading_id", "RecordLocation"]))
+
+
+STATION_SPELLING_MAP_SQL = f"""
+WITH s AS (SELECT {station('RecordLocation')} AS station, RecordLocation AS spelling,
+                  count(DISTINCT reading_id) AS readings
+           FROM readings WHERE RecordLocation IS NOT NULL GROUP BY 1, 2)
+SELECT station, spelling, readings,
+       first_value(spelling) OVER (PARTITION BY station ORDER BY readings DESC, spelling
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS canonical
+FROM s
+"""
+
+
 def hourly_radiation_profile(spark: SparkSession, root: str) -> DataFrame:
     """Mean solar radiation per station and local hour of day."""
     return RD.hourly_radiation_profile(_readings(spark, root, [
