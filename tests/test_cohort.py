@@ -1,5 +1,7 @@
 """Cohort operators on a six-patient example whose answers are worked out by hand.
 
+The patients and events are made up for this test.
+
 p1 and p3 share demographics, p4 has no birth date, p5 no gender, p6 has no events and
 p9 has events but no demographics row.
 """

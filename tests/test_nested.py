@@ -7,6 +7,7 @@ from pyspark.sql import Row
 
 from tableshape.operators.nested import attach_header, explode_array, flatten, flatten_structs
 
+# Made-up nested rows for this test.
 NESTED_SCHEMA = ("id int, tags array<string>, site struct<name string, geo struct<lat double>>, "
                  "items array<struct<qty int>>")
 NESTED_ROWS = [

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tableshape.functions.text import station_key
 from tableshape.operators.rules import SAMPLE_SPEC, SpecError, apply_rules, plan_rules
 
+# Made-up readings for this test, including missing and unparseable values.
 READINGS_SCHEMA = ("RecordLocation string, Temperature double, RecordedDate string, "
                    "RecordedTime string, TimeSunRise string, TimeSunSet string")
 ROWS = [
