@@ -9,7 +9,7 @@ from tableshape.functions.time import local_date, local_to_utc_text
 from tableshape.operators import readings as RD
 from tableshape.operators.nested import attach_header
 from tableshape.operators.rules import SAMPLE_SPEC, apply_rules, plan_rules
-from tableshape.plans._runtime import fresh_folder
+from tableshape.plans._runtime import fresh_folder, partitions_for
 from tableshape.plans._sql import honolulu_date, honolulu_epoch, station
 from tableshape.sources.files import NULL_TEXT, preview, query, read_delimited, write_csv
 from tableshape.sources.tables import read_table
@@ -281,13 +281,14 @@ def publish_frame(readings: DataFrame, spec=SAMPLE_SPEC) -> DataFrame:
 
     One range shuffle on (recorded_date, reading_id) serves both the de-duplication (copies
     share both keys) and the partitioned write: each task holds a contiguous run of dates,
-    so it writes few files, and a date with many readings is split across tasks. The rules
+    so it writes few files, and a date with many readings is split across tasks. The number
+    of ranges follows the input size (``partitions_for``). The rules
     run after the shuffle, once per distinct reading, and the range boundaries are sampled
     from the raw rows with only the cheap date key computed.
     """
     plan_rules(spec, readings.columns)
     keyed = readings.withColumn("recorded_date", local_date("RecordedDate"))
-    deduped = (keyed.repartitionByRange("recorded_date", "reading_id")
+    deduped = (keyed.repartitionByRange(partitions_for(readings), "recorded_date", "reading_id")
                .dropDuplicates(["recorded_date", "reading_id"]))
     cleaned = apply_rules(deduped, spec)
     return cleaned.select(*[c for c in cleaned.columns if c != "recorded_date"], "recorded_date")
