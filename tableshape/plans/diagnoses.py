@@ -167,16 +167,15 @@ SELECT * FROM r WHERE rnk <= 100
 
 
 def validate_diagnoses_job(patients: DataFrame, diagnoses: DataFrame, clean_path: str,
-                           quarantine_path: str) -> None:
+                           quarantine_path: str, mode: str = "errorifexists") -> None:
     """Write failing diagnoses rows (with their reason) to a quarantine table and the rest
-    to a clean table, both as parquet. The checks run once: the checked rows are kept
+    to a clean table, both as parquet. By default an existing output fails the job; pass
+    ``mode="overwrite"`` to replace it. The checks run once: the checked rows are kept
     (memory, then disk) while both tables are written from them."""
     checked = D.validate_diagnoses(patients, diagnoses).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        (checked.where(F.col("reason").isNotNull()).write.mode("overwrite")
-         .parquet(quarantine_path))
-        (checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite")
-         .parquet(clean_path))
+        checked.where(F.col("reason").isNotNull()).write.mode(mode).parquet(quarantine_path)
+        checked.where(F.col("reason").isNull()).drop("reason").write.mode(mode).parquet(clean_path)
     finally:
         checked.unpersist()
 

@@ -12,10 +12,12 @@ def _lines(spark, root):
     return read_table(spark, root, "landed_lines", ["file_name", "line_no", "line", "landed_at"])
 
 
-def ingest(kind: str, lines: DataFrame, good_path: str, quarantine_path: str) -> None:
+def ingest(kind: str, lines: DataFrame, good_path: str, quarantine_path: str,
+           mode: str = "errorifexists") -> None:
     """Parse the landed lines of one ``kind`` (``readings``, ``patients``, ``diagnoses``) and
     write typed good rows and quarantined bad lines (``file_name, line_no, line, reason``)
-    as parquet tables.
+    as parquet tables. By default an existing output fails the job; pass
+    ``mode="overwrite"`` to replace it.
 
     Lines are checked once: the checked lines are kept (memory, then disk) while both
     tables are written from them.
@@ -24,8 +26,8 @@ def ingest(kind: str, lines: DataFrame, good_path: str, quarantine_path: str) ->
     checked = checker(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good, bad = L.split_checked(checked, columns)
-        good.write.mode("overwrite").parquet(good_path)
-        bad.write.mode("overwrite").parquet(quarantine_path)
+        good.write.mode(mode).parquet(good_path)
+        bad.write.mode(mode).parquet(quarantine_path)
     finally:
         checked.unpersist()
 
