@@ -22,9 +22,12 @@ def hourly_totals(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Da
     if state.hasTimedOut:
         readings, sum_c, n_c = state.get
         state.remove()
+        # NaN in a float column is written as NULL.
         yield pd.DataFrame({
-            "station": [station], "window_start": [window_start], "readings": [readings],
-            "avg_c": [sum_c / n_c if n_c else None]})
+            "station": pd.Series([station], dtype=object),
+            "window_start": pd.Series([window_start]),
+            "readings": pd.Series([readings], dtype="int64"),
+            "avg_c": pd.Series([sum_c / n_c if n_c else float("nan")], dtype="float64")})
         return
     readings, sum_c, n_c = state.get if state.exists else (0, 0.0, 0)
     close_ms = None
