@@ -250,14 +250,20 @@ SELECT *, '1.0' AS spec_version FROM readings
 """
 
 
+# A caller's spec: the sample rules, except that readings keep a readable station name
+# (a caller-written ``station-key`` rule) instead of a slug.
+CUSTOM_SPEC = {
+    "spec_version": "custom",
+    "transforms": [{"operation": "station-key", "column": "RecordLocation"}]
+    + [r for r in SAMPLE_SPEC["transforms"] if r["operation"] != "slugify"],
+}
+
+
 def custom_transform(spark: SparkSession, root: str) -> DataFrame:
-    """Readings cleaned by the sample spec plus caller-written rules, as a stage between read
-    and write: here a caller adds a ``station-key`` rule and applies it to RecordLocation
-    after the sample's own rules have run."""
-    spec = {"spec_version": "custom", "transforms": list(SAMPLE_SPEC["transforms"]) + [
-        {"operation": "station-key", "column": "RecordLocation"}]}
+    """Readings cleaned by a spec that mixes a caller-written rule with the built-in ones,
+    run as one ``transform`` stage between reading and writing."""
     readings = _readings(spark, root)
-    return readings.transform(lambda df: apply_rules(df, spec, {"station-key": station_key}))
+    return readings.transform(lambda df: apply_rules(df, CUSTOM_SPEC, {"station-key": station_key}))
 
 
 def sql_over_views(spark: SparkSession, root: str) -> DataFrame:

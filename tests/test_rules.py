@@ -95,3 +95,17 @@ def test_plan_is_one_projection_without_python(readings):
     plan = apply_rules(readings, SAMPLE_SPEC)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_custom_transform_query(spark):
+    from conftest import data_dir
+    from tableshape.functions.text import slugify
+    from tableshape.plans.readings import custom_transform
+    root = data_dir("odd")
+    raw = spark.read.parquet(f"{root}/readings.parquet")
+    got = custom_transform(spark, root)
+    cleaned = apply_rules(raw.withColumn("_key", station_key("RecordLocation")), SAMPLE_SPEC)
+    expected = cleaned.select(*[F.col("_key").alias(c) if c == "RecordLocation" else F.col(c)
+                                for c in got.columns])
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    assert got.where(slugify("RecordLocation") != F.col("RecordLocation")).count() > 0
