@@ -10,13 +10,19 @@ Layout of a store folder::
 
     <store>/docs/run=<n>/      complete documents of the keys run n touched
     <store>/_applied/run=<n>/  the load days run n applied: its commit record
+    <store>/_bases/run=<n>/    commit record of a compaction: run n holds every document
 
 A run writes its documents first and its commit record last. Readers take, per key, the
 document of the latest committed run, so a run that stopped before committing is
 invisible and is redone (under the same run number) by the next one. Load days already in
 a commit record are never applied again, so re-applying a day changes nothing, and a
-restarted job resumes at the first day not yet applied. Nothing is deleted. Days are applied in order and a day is sealed once applied: rows
-loaded on a day earlier than the last applied one are not looked at again.
+restarted job resumes at the first day not yet applied. Nothing is deleted. Days are
+applied in order and a day is sealed once applied: rows loaded on a day earlier than the
+last applied one are not looked at again.
+
+Reading picks the latest document per key across runs, so its cost grows with the number
+of runs. ``compact`` writes every current document as one new run (a base); readers then
+skip all runs before the latest base, which the scan prunes by folder.
 
 A run may take several pending days at once (``days_per_run``), in day order; merging is
 a union of events per key, so the stored table is the same as after applying those days
@@ -43,13 +49,31 @@ def _applied(spark: SparkSession, store: str) -> DataFrame:
     return spark.createDataFrame([], "load_day date, run int")
 
 
+def _bases(spark: SparkSession, store: str) -> DataFrame:
+    path = f"{store}/_bases"
+    if path_exists(spark, path):
+        return spark.read.parquet(path).select("run")
+    return spark.createDataFrame([], "run int")
+
+
+def _committed_runs(spark: SparkSession, store: str) -> DataFrame:
+    return _applied(spark, store).select("run").unionByName(_bases(spark, store)).distinct()
+
+
+def _next_run(spark: SparkSession, store: str) -> int:
+    return _committed_runs(spark, store).agg(F.coalesce(F.max("run") + 1, F.lit(0))).first()[0]
+
+
 def current_documents(spark: SparkSession, store: str) -> DataFrame:
     """The stored documents: for each key, its document from the latest committed run."""
     if not path_exists(spark, f"{store}/docs"):
         return spark.createDataFrame([], ", ".join(
             ["patient_id string", "birth_date date", "gender string", f"events {EVENTS_TYPE}"]))
-    runs = _applied(spark, store).select("run").distinct()
-    docs = spark.read.parquet(f"{store}/docs").join(runs, "run", "left_semi")
+    base = _bases(spark, store).agg(F.max("run")).first()[0]
+    docs = spark.read.parquet(f"{store}/docs")
+    if base is not None:
+        docs = docs.where(F.col("run") >= base)
+    docs = docs.join(_committed_runs(spark, store), "run", "left_semi")
     latest = docs.groupBy(*KEYS).agg(F.max_by(F.col("events"), F.col("run")).alias("events"))
     return latest.select(*KEYS, "events")
 
@@ -78,8 +102,7 @@ def apply_next(spark: SparkSession, patients: DataFrame, diagnoses: DataFrame, s
 
     Returns the number of load days this run applied (0 when nothing was pending).
     """
-    applied = _applied(spark, store)
-    run = applied.agg(F.coalesce(F.max("run") + 1, F.lit(0))).first()[0]
+    run = _next_run(spark, store)
     days = pending_days(spark, diagnoses, store)
     if days_per_run:
         days = days.orderBy("load_day").limit(days_per_run)
@@ -106,23 +129,40 @@ def apply_next(spark: SparkSession, patients: DataFrame, diagnoses: DataFrame, s
     return days.count()
 
 
+def compact(spark: SparkSession, store: str) -> int:
+    """Write every current document as one new run and commit it as a base; returns its
+    run number. Later reads skip the runs before it; nothing is deleted."""
+    run = _next_run(spark, store)
+    current_documents(spark, store).write.mode("overwrite").parquet(f"{store}/docs/run={run}")
+    spark.range(1).select(F.lit(True).alias("base")).write.mode("overwrite").parquet(
+        f"{store}/_bases/run={run}")
+    return run
+
+
 def apply_all(spark: SparkSession, patients: DataFrame, diagnoses: DataFrame, store: str,
-              days_per_run: int | None = 1) -> int:
-    """Apply runs until no load day is pending; returns the number of runs that did work."""
+              days_per_run: int | None = 1, compact_every: int | None = None) -> int:
+    """Apply runs until no load day is pending; returns the number of runs that did work.
+
+    With ``compact_every``, the store is compacted after every that many runs, so each
+    run's read of the current documents stays bounded.
+    """
     runs = 0
     while apply_next(spark, patients, diagnoses, store, days_per_run) > 0:
         runs += 1
+        if compact_every and runs % compact_every == 0:
+            compact(spark, store)
     return runs
 
 
 def upsert_patient_documents(spark: SparkSession, root: str) -> DataFrame:
     """Build the per-patient document table by merging the diagnoses load by load day, a
-    year of pending load days per run, then return the stored table."""
+    year of pending load days per run and a compaction every four runs, then return the
+    stored table."""
     from tableshape.plans._runtime import fresh_folder
     from tableshape.sources.tables import read_table
     store = fresh_folder(spark, "patient_document_store")
     patients = read_table(spark, root, "patients", KEYS)
     diagnoses = read_table(spark, root, "diagnoses",
                            ["patient_id", "date", "icd_version", "icd_code", "loaded_at"])
-    apply_all(spark, patients, diagnoses, store, days_per_run=366)
+    apply_all(spark, patients, diagnoses, store, days_per_run=366, compact_every=4)
     return current_documents(spark, store)

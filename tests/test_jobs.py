@@ -3,6 +3,7 @@
 import glob
 import gzip
 import os
+import re
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -99,6 +100,20 @@ def test_document_store_matches_full_build_and_reapplies_nothing(spark, odd, scr
     assert bag(DS.current_documents(spark, store)) == expected
 
 
+def test_document_store_compaction(spark, odd, scratch_dir):
+    store = f"{scratch_dir}/documents"
+    p, d = odd["patients"], odd["diagnoses"]
+    DS.apply_next(spark, p, d, store, days_per_run=800)
+    DS.apply_next(spark, p, d, store, days_per_run=800)
+    base = DS.compact(spark, store)
+    plan = DS.current_documents(spark, store)._jdf.queryExecution().executedPlan().toString()
+    # Runs before the base are pruned at the scan, by folder.
+    assert re.search(r"PartitionFilters: \[[^\]]*run#\d+ >= " + str(base), plan)
+    DS.apply_all(spark, p, d, store, days_per_run=1500)
+    assert bag(DS.current_documents(spark, store)) == \
+        bag(C.patient_documents(p, d, by_patient=True))
+
+
 def test_validation_job_splits_every_row_once(spark, odd, scratch_dir):
     clean, quarantine = f"{scratch_dir}/clean", f"{scratch_dir}/quarantine"
     validate_diagnoses_job(odd["patients"], odd["diagnoses"], clean, quarantine)
