@@ -107,6 +107,27 @@ def station_spelling_map(readings: DataFrame) -> DataFrame:
         .alias("canonical"))
 
 
+def daylight_radiation(cleaned: DataFrame, recorded: str = "HST_COL1",
+                       sunrise: str = "HST_COL2", sunset: str = "HST_COL3") -> DataFrame:
+    """Per station: distinct readings whose recorded, sunrise and sunset instants all parse,
+    how many fall between sunrise (inclusive) and sunset (exclusive), and the mean radiation
+    by day and by night. Radiation at night is a sign of a faulty or misplaced sensor.
+
+    Takes readings cleaned with the sample spec (epoch seconds of the recorded time, sunrise
+    and sunset on the recorded date) and keys stations by ``station_key`` of the raw name.
+    """
+    day = (F.col(recorded) >= F.col(sunrise)) & (F.col(recorded) < F.col(sunset))
+    r = (cleaned.where(F.col("station").isNotNull() & F.col(recorded).isNotNull()
+                       & F.col(sunrise).isNotNull() & F.col(sunset).isNotNull())
+         .dropDuplicates(["reading_id"])
+         .select("station", day.alias("day"), "Radiation"))
+    return r.groupBy("station").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(F.col("day"), 1)).alias("daylight"),
+        F.avg(F.when(F.col("day"), F.col("Radiation"))).alias("day_radiation"),
+        F.avg(F.when(~F.col("day"), F.col("Radiation"))).alias("night_radiation"))
+
+
 def hourly_radiation_profile(readings: DataFrame) -> DataFrame:
     """Mean and maximum radiation per station and local hour of day over distinct readings."""
     r = (readings.select("reading_id", station_key("RecordLocation").alias("station"),

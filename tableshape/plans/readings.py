@@ -185,6 +185,35 @@ FROM s
 """
 
 
+# The sample spec's time rules alone: recorded time, sunrise and sunset to epoch seconds.
+TIME_SPEC = {"spec_version": SAMPLE_SPEC["spec_version"],
+             "transforms": [r for r in SAMPLE_SPEC["transforms"] if r["operation"] == "hst-to-unix"]}
+
+
+def station_daylight_radiation(spark: SparkSession, root: str) -> DataFrame:
+    """Per station: readings by day and by night (between the day's sunrise and sunset) and
+    the mean radiation of each, to spot sensors that report sunlight in the dark."""
+    r = _readings(spark, root, ["reading_id", "RecordLocation", "RecordedDate", "RecordedTime",
+                                "TimeSunRise", "TimeSunSet", "Radiation"])
+    keyed = r.withColumn("station", station_key("RecordLocation"))
+    return RD.daylight_radiation(apply_rules(keyed, TIME_SPEC))
+
+
+STATION_DAYLIGHT_RADIATION_SQL = f"""
+SELECT station, count(*) AS readings, count(*) FILTER (WHERE day) AS daylight,
+       avg(CASE WHEN day THEN Radiation END) AS day_radiation,
+       avg(CASE WHEN NOT day THEN Radiation END) AS night_radiation
+FROM (SELECT DISTINCT reading_id, station, Radiation, e >= rise AND e < sett AS day
+      FROM (SELECT reading_id, Radiation, {station('RecordLocation')} AS station,
+                   {honolulu_epoch('RecordedDate', 'RecordedTime')} AS e,
+                   {honolulu_epoch('RecordedDate', 'TimeSunRise')} AS rise,
+                   {honolulu_epoch('RecordedDate', 'TimeSunSet')} AS sett
+            FROM readings)
+      WHERE station IS NOT NULL AND e IS NOT NULL AND rise IS NOT NULL AND sett IS NOT NULL)
+GROUP BY 1
+"""
+
+
 def hourly_radiation_profile(spark: SparkSession, root: str) -> DataFrame:
     """Mean solar radiation per station and local hour of day."""
     return RD.hourly_radiation_profile(_readings(spark, root, [
