@@ -28,6 +28,9 @@ DEMOGRAPHICS_SCHEMA = "patient_id string, birth_date string, gender string"
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tableshape", description=__doc__.split("\n")[0])
+    p.add_argument("--checkpoint-dir",
+                   help="shared folder for checkpoints, used when the session names none "
+                        "(spark.checkpoint.dir)")
     sub = p.add_subparsers(dest="job", required=True)
 
     clean = sub.add_parser("clean-csv", help="clean a CSV folder with a JSON rule spec")
@@ -53,6 +56,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv=None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"tableshape-{args.job}").getOrCreate()
+    if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     if args.job == "clean-csv":
         with open(args.spec, encoding="utf-8") as f:
             spec = f.read()
