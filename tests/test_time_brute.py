@@ -1,0 +1,49 @@
+"""Local date and time conversion against Python's datetime on generated text, valid and not."""
+
+import datetime
+import random
+import re
+
+from tableshape import functions as T
+
+HONOLULU = datetime.timezone(datetime.timedelta(hours=-10))
+SHAPE = re.compile(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})")
+
+
+def expected_epoch(date_text, time_text):
+    text = " ".join(p for p in (date_text, time_text) if p is not None)
+    m = SHAPE.fullmatch(text)
+    if not m:
+        return None
+    mo, d, y, h, mi, s = m.groups()
+    year = 2000 + int(y) if len(y) == 2 else int(y)
+    try:
+        return int(datetime.datetime(year, int(mo), int(d), int(h), int(mi), int(s),
+                                     tzinfo=HONOLULU).timestamp())
+    except ValueError:
+        return None
+
+
+def generated_rows(n=3000, seed=11):
+    rnd = random.Random(seed)
+    rows = []
+    for _ in range(n):
+        mo, d = rnd.randint(0, 13), rnd.randint(0, 32)
+        y = rnd.choice([f"{rnd.randint(0, 99):02d}", str(rnd.randint(1990, 2030)), "7"])
+        h, mi, s = rnd.randint(0, 25), rnd.randint(0, 61), rnd.randint(0, 61)
+        date_text = rnd.choice([f"{mo}/{d}/{y}", f"{mo:02d}/{d:02d}/{y}", None,
+                                f"{y}-{mo:02d}-{d:02d}"])
+        time_text = rnd.choice([f"{h}:{mi:02d}:{s:02d}", f"{h:02d}:{mi:02d}:{s:02d}", None, "",
+                                f"{h}:{mi}:{s}"])
+        rows.append((date_text, time_text))
+    return rows
+
+
+def test_local_to_epoch_matches_python(spark):
+    rows = generated_rows()
+    df = spark.createDataFrame(rows, "d string, t string")
+    got = [r[0] for r in df.select(T.local_to_epoch("d", "t")).collect()]
+    expected = [expected_epoch(d, t) for d, t in rows]
+    assert sum(e is not None for e in expected) > 200
+    mismatches = [(r, g, e) for r, g, e in zip(rows, got, expected) if g != e]
+    assert not mismatches, mismatches[:5]
