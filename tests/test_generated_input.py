@@ -1,4 +1,4 @@
-"""Local date and time conversion against Python's datetime on generated text, valid and not."""
+"""Text and time functions against plain Python on generated input, valid and not."""
 
 import datetime
 import random
@@ -47,3 +47,18 @@ def test_local_to_epoch_matches_python(spark):
     assert sum(e is not None for e in expected) > 200
     mismatches = [(r, g, e) for r, g, e in zip(rows, got, expected) if g != e]
     assert not mismatches, mismatches[:5]
+
+
+WS = " \t\n\r\f\x0b"
+
+
+def test_slug_and_station_key_match_python(spark):
+    rnd = random.Random(5)
+    alphabet = list(WS) + [" ", "A", "b", "Ā", "ʻ", ",", "#", "-"]
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 12))) for _ in range(2000)]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [tuple(r) for r in df.select(T.slugify("s"), T.station_key("s")).collect()]
+    expected = [(re.sub(f"[{WS}]+", "-", t.lower()),
+                 re.sub(f"[{WS}]+", " ", t.lower().strip(WS))) for t in texts]
+    mismatches = [(t, g, e) for t, g, e in zip(texts, got, expected) if g != e]
+    assert not mismatches, mismatches[:5]
