@@ -68,3 +68,13 @@ def test_no_python_and_no_unpartitioned_window_over_raw_rows(spark, query):
             if re.match(r"windowspecdefinition\((\w+#\d+L? (ASC|DESC)|specifiedwindowframe)", spec):
                 below = "\n".join(lines[i + 1:i + 8])
                 assert "HashAggregate" in below or "Exchange SinglePartition" in below, line
+
+
+def test_explicit_partition_count_follows_input_size(spark):
+    from tableshape.plans._runtime import partitions_for
+    readings = spark.read.parquet(f"{data_dir('sf0.1')}/readings.parquet")
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = int(str(readings._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    assert partitions_for(readings) == floor
+    assert partitions_for(readings, partition_bytes=64 * 1024) == max(floor, -(-size // (64 * 1024)))
+    assert partitions_for(readings, partition_bytes=64 * 1024) > floor
