@@ -62,3 +62,25 @@ def test_slug_and_station_key_match_python(spark):
                  re.sub(f"[{WS}]+", " ", t.lower().strip(WS))) for t in texts]
     mismatches = [(t, g, e) for t, g, e in zip(texts, got, expected) if g != e]
     assert not mismatches, mismatches[:5]
+
+
+def test_strict_date_matches_python(spark):
+    rnd = random.Random(3)
+    texts = []
+    for _ in range(2000):
+        y, m, d = rnd.randint(1899, 2101), rnd.randint(0, 13), rnd.randint(0, 32)
+        texts.append(rnd.choice([f"{y}-{m:02d}-{d:02d}", f"{y}-{m}-{d}", f"{y}{m:02d}{d:02d}",
+                                 f" {y}-{m:02d}-{d:02d}", f"{y}-{m:02d}-{d:02d}T00:00", None]))
+
+    def expected(t):
+        if t is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", t):
+            return None
+        try:
+            return datetime.date.fromisoformat(t)
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(T.strict_date("s")).collect()]
+    mismatches = [(t, g, expected(t)) for t, g in zip(texts, got) if g != expected(t)]
+    assert not mismatches, mismatches[:5]
