@@ -1,5 +1,7 @@
 """Rule specs applied to readings: golden rows, spec checks and the shape of the plan."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,3 +111,11 @@ def test_custom_transform_query(spark):
                                 for c in got.columns])
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     assert got.where(slugify("RecordLocation") != F.col("RecordLocation")).count() > 0
+
+
+def test_cleaning_projection_is_compiled(spark):
+    from conftest import data_dir
+    raw = spark.read.parquet(f"{data_dir('sf0.001')}/readings.parquet")
+    plan = apply_rules(raw, SAMPLE_SPEC)._jdf.queryExecution().executedPlan().toString()
+    # A leading "*(n)" marks an operator inside a whole-stage generated code block.
+    assert re.search(r"\*\(\d+\) Project", plan), plan
