@@ -52,6 +52,20 @@ def test_filters_reach_the_scan(spark):
     assert "IsNotNull(patient_id)" in plan
 
 
+def single_task_windows_over_raw_rows(plan):
+    """Window operators without PARTITION BY whose input is not an aggregate."""
+    lines = plan.split("\n")
+    bad = []
+    for i, line in enumerate(lines):
+        if re.search(r"Window \[", line) and "windowspecdefinition(" in line:
+            spec = line[line.index("windowspecdefinition("):]
+            if re.match(r"windowspecdefinition\((\w+#\d+L? (ASC|DESC)|specifiedwindowframe)", spec):
+                below = "\n".join(lines[i + 1:i + 8])
+                if "HashAggregate" not in below:
+                    bad.append(line)
+    return bad
+
+
 @pytest.mark.parametrize("query", [
     readings.hourly_radiation_profile, readings.station_reading_gaps,
     readings.reading_quality_report, diagnoses.care_episodes, diagnoses.top_codes_per_year,
@@ -61,13 +75,14 @@ def test_no_python_and_no_unpartitioned_window_over_raw_rows(spark, query):
     plan = plan_of(query(spark, data_dir("sf0.001")))
     assert "Python" not in plan
     # A window without PARTITION BY is only allowed over an aggregate (a value histogram).
-    lines = plan.split("\n")
-    for i, line in enumerate(lines):
-        if re.search(r"Window \[", line) and "windowspecdefinition(" in line:
-            spec = line[line.index("windowspecdefinition("):]
-            if re.match(r"windowspecdefinition\((\w+#\d+L? (ASC|DESC)|specifiedwindowframe)", spec):
-                below = "\n".join(lines[i + 1:i + 8])
-                assert "HashAggregate" in below or "Exchange SinglePartition" in below, line
+    assert not single_task_windows_over_raw_rows(plan)
+
+
+def test_window_check_flags_a_global_rank(spark):
+    from pyspark.sql import Window
+    d = spark.read.parquet(f"{data_dir('sf0.001')}/diagnoses.parquet")
+    ranked = d.select("patient_id", F.rank().over(Window.orderBy("date")).alias("r"))
+    assert single_task_windows_over_raw_rows(plan_of(ranked))
 
 
 def test_explicit_partition_count_follows_input_size(spark):
