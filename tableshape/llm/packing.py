@@ -126,7 +126,7 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, folder: str | None = N
     def pack(lot: pd.DataFrame) -> pd.DataFrame:
         lot = lot.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True])
         sequence, offset = pack_lengths(lot["length"].tolist(), capacity)
-        return lot.assign(sequence_id=(lot["lot"] << 32) + sequence, offset=offset).drop(columns="lot")
+        return lot.assign(sequence_id=(int(lot["lot"].iat[0]) << 32) + sequence, offset=offset).drop(columns="lot")
 
     return (token_pieces(docs, capacity, folder).withColumn("lot", lot_of(docs))
             .groupBy("lot").applyInPandas(
