@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableshape.llm.columns import let
 from tableshape.plans._runtime import fresh_folder
 from tableshape.sources.tables import read_table
 
@@ -21,11 +22,6 @@ SPACES = r"[\x20\x09-\x0D]+"
 BASE_COLUMNS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def _let(value: Column, body) -> Column:
-    """``body`` of a value that is computed once per row."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _repeated_words(hashes: Column) -> Column:
     """Words inside five-word windows that occur twice or more.
 
@@ -34,16 +30,16 @@ def _repeated_words(hashes: Column) -> Column:
     """
     def covered(windows: Column) -> Column:
         pairs = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        places = _let(pairs, lambda s: F.array_sort(F.transform(
+        places = let(pairs, lambda s: F.array_sort(F.transform(
             F.filter(s, lambda p, i: (p["h"] == F.get(s, i - 1)["h"]) | (p["h"] == F.get(s, i + 1)["h"])),
             lambda p: p["i"])))
-        return _let(places, lambda at: F.aggregate(
+        return let(places, lambda at: F.aggregate(
             F.transform(at, lambda p, i: F.least(F.lit(5), F.coalesce(F.get(at, i + 1) - p, F.lit(5)))),
             F.lit(0).cast("long"), lambda total, n: total + n))
 
     windows = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 4, F.lit(0))),
                           lambda _, i: F.xxhash64(*[F.get(hashes, i + k) for k in range(5)]))
-    return _let(windows, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), F.lit(0).cast("long"))
+    return let(windows, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), F.lit(0).cast("long"))
                 .otherwise(covered(w)))
 
 
@@ -56,7 +52,7 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     body = F.coalesce(F.col(text), F.lit(""))
     words = F.filter(F.split(body, SPACES), lambda w: w != "")
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    return docs.withColumn("_text_stats", _let(words, lambda w: _let(
+    return docs.withColumn("_text_stats", let(words, lambda w: let(
         F.transform(w, lambda x: F.xxhash64(x)), lambda h: F.struct(
             F.size(w).cast("long").alias("n_words"),
             F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
@@ -65,7 +61,7 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
                 "n_words": F.col("_text_stats.n_words"),
                 "word_chars": F.col("_text_stats.word_chars"),
                 "n_symbols": F.regexp_count(body, F.lit(r"[#*$%&|<>]")).cast("long"),
-                "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
+                "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
                 "n_repeat_words": F.col("_text_stats.n_repeat_words"),
                 "distinct_words": F.col("_text_stats.distinct_words"),
             }).drop("_text_stats")
