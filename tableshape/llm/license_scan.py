@@ -5,6 +5,7 @@ signature only if it holds the signature's keyword. Where detections overlap, on
 another is dropped; of equal spans the signature with the higher priority stays.
 """
 
+import re
 from functools import reduce
 from operator import or_
 
@@ -66,23 +67,23 @@ LICENSES = {
     "bsl": ("busl 1 1", "business source"),
     "sspl": ("sspl 1 0", "server side public"),
     "elastic": ("elastic 2 0", "elastic"),
-    "cc0": ("cc0 1 0", r"(?:creative commons|cc) zero", r"cc0(?: 1 0)?(?: universal)?"),
-    "cc-by": (r"cc by [1234] [05]", r"(?:creative commons|cc) (?:attribution|by)"),
-    "cc-by-sa": (r"cc by sa [1234] [05]", r"(?:creative commons|cc) (?:attribution sharealike|by sa)"),
-    "cc-by-nd": (r"cc by nd [1234] [05]", r"(?:creative commons|cc) (?:attribution noderivatives|by nd)"),
-    "cc-by-nc": (r"cc by nc [1234] [05]", r"(?:creative commons|cc) (?:attribution noncommercial|by nc)"),
+    "cc0": ("cc0 1 0", "creative commons zero", "cc zero", r"cc0(?: 1 0)?(?: universal)?"),
+    "cc-by": (r"cc by [1234] [05]", r"creative commons attribution", r"cc by"),
+    "cc-by-sa": (r"cc by sa [1234] [05]", r"creative commons attribution sharealike", r"cc by sa"),
+    "cc-by-nd": (r"cc by nd [1234] [05]", r"creative commons attribution noderivatives", r"cc by nd"),
+    "cc-by-nc": (r"cc by nc [1234] [05]", r"creative commons attribution noncommercial", r"cc by nc"),
     "cc-by-nc-sa": (r"cc by nc sa [1234] [05]",
-                    r"(?:creative commons|cc) (?:attribution noncommercial sharealike|by nc sa)"),
+                    r"creative commons attribution noncommercial sharealike", r"cc by nc sa"),
     "cc-by-nc-nd": (r"cc by nc nd [1234] [05]",
-                    r"(?:creative commons|cc) (?:attribution noncommercial noderivatives|by nc nd)"),
+                    r"creative commons attribution noncommercial noderivatives", r"cc by nc nd"),
 }
-# Where a license is named, in order of priority: keyword, pattern around the name, confidence.
+# Where a license is named, in order of priority: pattern around the name, confidence.
 FORMS = [
-    ("spdx", r"spdx license identifier {spdx}", 1.0),
-    ("licen", r"(?:licen[sc]ed|released|distributed|available|published) under (?:the )?(?:terms of )?"
-              r"(?:the )?{name}(?: licen[sc]es?)?(?: v(?:ersion)?)?(?: \d+(?: \d+)?)?", 0.95),
-    ("licen", r"{name} (?:public )?licen[sc]es?(?: v(?:ersion)?)?(?: \d+(?: \d+)?)?", 0.9),
-    ("licen", r"licen[sc]e (?:is )?(?:the )?{name}(?: \d+(?: \d+)?)?", 0.7),
+    (r"spdx license identifier {spdx}", 1.0),
+    (r"(?:licen[sc]ed|released|distributed|available|published) under (?:the )?(?:terms of )?"
+     r"(?:the )?{name}(?: licen[sc]es?)?(?: v(?:ersion)?)?(?: \d+(?: \d+)?)?", 0.95),
+    (r"{name} (?:public )?licen[sc]es?(?: v(?:ersion)?)?(?: \d+(?: \d+)?)?", 0.9),
+    (r"licen[sc]e (?:is )?(?:the )?{name}(?: \d+(?: \d+)?)?", 0.7),
 ]
 # Whole sentences that belong to one license text.
 SENTENCES = [
@@ -100,13 +101,27 @@ SENTENCES = [
 ]
 
 
+# Each signature holds one of these; texts without any are not searched.
+ANCHORS = ["licen", "spdx", "gpl", "bsd", "mozilla", "apache", "creative", "permission",
+           "redistribution", "foundation", "domain", "reserved"]
+
+
+def _keyword(name: str) -> str:
+    """The longest word that every match of ``name`` holds."""
+    fixed = re.sub(r"\((?:[^()]|\([^()]*\))*\)\??|\[[^]]*\]\??|.\?|\\w\+?", " ", name)
+    return max(re.findall("[a-z0-9]+", fixed), key=len)
+
+
 def signatures() -> list[tuple[str, str, str, int, float]]:
     """(label, keyword, pattern, priority, confidence); the smallest priority number wins."""
     rules = [(label, keyword, pattern, confidence) for label, keyword, pattern, confidence in SENTENCES]
-    for keyword, form, confidence in FORMS:
+    for form, confidence in FORMS:
         for label, (spdx, *names) in LICENSES.items():
-            for name in [spdx] if "{spdx}" in form else names:
-                rules.append((label, keyword, form.format(spdx=f"(?:{spdx})", name=f"(?:{name})"), confidence))
+            if "{spdx}" in form:
+                rules.append((label, "spdx", form.format(spdx=f"(?:{spdx})"), confidence))
+            else:
+                rules += [(label, _keyword(name), form.format(name=f"(?:{name})"), confidence)
+                          for name in names]
     return [(label, keyword, rf"(?<= ){pattern}(?= )", k, confidence)
             for k, (label, keyword, pattern, confidence) in enumerate(rules)]
 
@@ -156,9 +171,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     counts as empty. Columns other than doc_id are left behind.
     """
     body = F.coalesce("text", F.lit(""))
-    # In a raw text a keyword's words may stand apart, so its longest word is looked for.
-    anchors = sorted({max(reversed(s[1].split(" ")), key=len) for s in signatures()})
-    held = let(F.lower(body), lambda t: reduce(or_, [F.contains(t, F.lit(a)) for a in anchors]))
+    held = let(F.lower(body), lambda t: reduce(or_, [F.contains(t, F.lit(a)) for a in ANCHORS]))
     lower = F.translate(body, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     normal = F.concat(F.lit(" "), F.btrim(F.regexp_replace(lower, GAPS, " "), F.lit(" ")), F.lit(" "))
     base = let(F.split(F.btrim(F.col("normal"), F.lit(" ")), " "), lambda words: F.flatten(F.array(*[
