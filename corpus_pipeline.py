@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableshape.llm.decision_list import judge_texts
+from tableshape.llm.jaccard_join import similar_sets
+from tableshape.llm.mixing import mix_documents
 from tableshape.llm.packing import pack_documents
 from tableshape.llm.quality_ranking import accepted_texts, fit_ranking
 from tableshape.plans._runtime import fresh_folder
@@ -27,6 +29,21 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
         *[F.col("row")[c].alias(c) for c in docs.columns])
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the least doc_id of each group of near duplicates.
+
+    Near duplicates share 80 % of their five-word shingles, directly or over others.
+    """
+    copies = similar_sets(spark, docs, words=5, percent=80).where("doc_id <> component_id")
+    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Sample documents so that sources, languages and topics meet their target shares."""
+    return mix_documents(spark, docs).where("sampled").select(
+        *[F.col("row")[c].alias(c) for c in docs.columns])
+
+
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the remaining documents into sequences of 2048 tokens."""
     return pack_documents(docs)
@@ -35,6 +52,8 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("quality_classifier", keep_good_quality),
     ("quality_rules", keep_by_rules),
+    ("near_duplicates", drop_near_duplicates),
+    ("source_mixing", mix_sources),
     ("packing", pack),
 ]
 
