@@ -65,8 +65,8 @@ def rake(spark: SparkSession, cells: DataFrame, targets: dict[str, DataFrame],
                       .select(margin, (F.col("target") / F.col("now")).alias("factor")))
             moved = moved.join(factor, margin).withColumns({
                 "weight": F.col("weight") * F.col("factor"),
-                "moved": F.greatest("moved", F.abs(F.col("factor") - 1))})
-        moved = saved(moved.drop("factor"))
+                "moved": F.greatest("moved", F.abs(F.col("factor") - 1))}).drop("factor")
+        moved = saved(moved)
         cells = moved.drop("moved")
         largest, = moved.agg(F.max("moved")).first()
         if round_no and (largest or 0.0) < tolerance:  # the first round also brings sums to 1
