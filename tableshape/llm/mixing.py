@@ -74,7 +74,7 @@ def rake(spark: SparkSession, cells: DataFrame, targets: dict[str, DataFrame],
     return cells
 
 
-def mix_documents(spark: SparkSession, docs: DataFrame, power: float = 0.7, max_boost: float = 4.0,
+def mix_documents(spark: SparkSession, docs: DataFrame, power: float = 0.8, max_boost: float = 1.5,
                   seed: int = 1) -> DataFrame:
     """Each row of ``docs`` (struct ``row``) with its cell, tokens, probability and ``sampled``.
 
