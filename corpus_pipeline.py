@@ -22,11 +22,21 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return accepted_texts(docs, ranking)
 
 
+def _without(spark: SparkSession, docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``docs`` without the ids of ``rejected``, stored first so that Spark knows their size.
+
+    Few ids are then broadcast and many joined by shuffling, as the session's threshold says.
+    """
+    folder = fresh_folder(spark, "corpus-rejected")
+    rejected.select("doc_id").write.parquet(folder)
+    return docs.join(spark.read.parquet(folder), "doc_id", "left_anti").select(docs.columns)
+
+
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the learned decision list rejects."""
     labels = read_table(spark, sf_dir, "labels", ["doc_id", "quality"])
-    return judge_texts(spark, docs, labels, docs.columns).where("kept").select(
-        *[F.col("row")[c].alias(c) for c in docs.columns])
+    rejected = judge_texts(spark, docs, labels).where("not kept")
+    return _without(spark, docs, rejected)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

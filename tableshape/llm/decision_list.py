@@ -183,26 +183,22 @@ def first_rule(rules: list[list[Condition]]) -> Column:
     return found
 
 
-def judge_texts(spark: SparkSession, docs: DataFrame, labels: DataFrame,
-                carry: list[str]) -> DataFrame:
-    """Text statistics, ``base_failed``, ``rule`` and ``kept`` for each row of ``docs``.
-
-    The columns named in ``carry`` come along inside the struct ``row``, so their names are free.
+def judge_texts(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id, text statistics, ``base_failed``, ``rule`` and ``kept`` for each row of ``docs``.
 
     Rules are learned from the documents that ``labels`` (doc_id, quality) marks. Texts of
     fewer than 10 words, or with over a fifth of their words in repeated windows, fail without
     any rule. Documents without a label or id are judged like all others.
     """
     folder = fresh_folder(spark, "text-statistics")
-    rows = docs.select("text", F.struct("doc_id", *[c for c in carry if c != "doc_id"]).alias("row"))
-    (text_statistics(rows).select("row", "distinct_words", *BASE_COLUMNS, (
+    (text_statistics(docs.select("doc_id", "text")).select("doc_id", "distinct_words", *BASE_COLUMNS, (
         (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     ).alias("base_failed")).write.parquet(folder))
     stats = spark.read.parquet(folder)
     marks = (labels.where("doc_id is not null and quality is not null")
              .groupBy("doc_id").agg((F.min("quality") == 0).alias("bad")))
     labelled_folder = fresh_folder(spark, "labelled-statistics")
-    (stats.where(~F.col("base_failed")).select("row.doc_id", "distinct_words", *BASE_COLUMNS)
+    (stats.where(~F.col("base_failed")).select("doc_id", "distinct_words", *BASE_COLUMNS)
      .join(marks, "doc_id").write.parquet(labelled_folder))
     rules = learn_rules(spark.read.parquet(labelled_folder))
     return stats.withColumn("rule", first_rule(rules)).withColumn(
@@ -213,5 +209,5 @@ def document_rules(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of every document and the verdict of the learned decision list."""
     docs = read_table(spark, root, "documents", ["doc_id", "text"])
     labels = read_table(spark, root, "labels", ["doc_id", "quality"])
-    return judge_texts(spark, docs, labels, ["doc_id"]).select(
-        "row.doc_id", *BASE_COLUMNS, "base_failed", "kept", "rule")
+    return judge_texts(spark, docs, labels).select(
+        "doc_id", *BASE_COLUMNS, "base_failed", "kept", "rule")
