@@ -45,7 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Near duplicates share 80 % of their five-word shingles, directly or over others.
     """
     copies = similar_sets(spark, docs, words=5, percent=80).where("doc_id <> component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return _without(spark, docs, copies)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,6 +22,9 @@ from tableshape.llm.text import mix, shingle_hashes, word_hashes
 from tableshape.plans._runtime import fresh_folder
 from tableshape.sources.tables import read_table
 
+# Share of the token space that is counted, as a multiple of the share a similar set may miss. An
+# ordinary text has more tokens of its own in it than that and is settled by the count alone.
+COUNTED = 1.6
 # Tokens per group, which bounds what one task compares.
 GROUP_TOKENS = 100_000
 _COLUMNS = 2048
@@ -148,7 +151,7 @@ def similar_sets(spark: SparkSession, docs: DataFrame, words: int = 5, percent:
     texts without words (NULL too) link with nothing. No link is lost: links within groups are
     thinned only where others connect the same documents.
     """
-    sets = _saved(shingle_sets(docs, words, min(1.0, 2 * (1 - percent / 100))), "shingle-sets")
+    sets = _saved(shingle_sets(docs, words, min(1.0, COUNTED * (1 - percent / 100))), "shingle-sets")
     filled = sets.where("n_shingles > 0")
     candidates = _with_partners(filled, percent)
 
