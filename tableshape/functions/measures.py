@@ -12,8 +12,10 @@ PLAUSIBLE_F_MAX = 140.0
 
 def f_to_c(c) -> Column:
     """Fahrenheit to Celsius, unrounded: ``(F - 32) / 1.8``. Text that is not a number gives NULL."""
-    col = as_column(c).try_cast("double")
-    return (col - F.lit(32.0)) / F.lit(1.8)
+    col = as_column(c)
+    # A cast would read the type suffixes of "50f" and "50d". The type test folds away in the plan.
+    suffixed = (F.typeof(col) == "string") & col.cast("string").rlike(r"[dDfF]\s*\z")
+    return F.when(~suffixed, (col.try_cast("double") - F.lit(32.0)) / F.lit(1.8))
 
 
 def is_plausible_f(c) -> Column:

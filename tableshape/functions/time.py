@@ -15,10 +15,10 @@ from tableshape.functions._util import as_column
 # Pacific/Honolulu keeps UTC-10 all year (no daylight saving since 1947).
 HONOLULU_OFFSET_SECONDS = -10 * 3600
 
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Month, day and hour take one or two digits; the year two (meaning 20yy) or four.
-_LOCAL_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2}|[0-9]{4})$"
-_LOCAL_DATE_TIME = r"^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2}|[0-9]{4}) [0-9]{1,2}:[0-9]{2}:[0-9]{2}$"
+_LOCAL_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2}|[0-9]{4})\z"
+_LOCAL_DATE_TIME = r"^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2}|[0-9]{4}) [0-9]{1,2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def strict_date(c) -> Column:

@@ -157,15 +157,12 @@ def patient_codes(diagnoses: DataFrame) -> DataFrame:
 def _pair_counts(pc: DataFrame) -> DataFrame:
     """``(code_a, code_b, patients)`` for codes co-occurring in a patient, ``code_a < code_b``.
 
-    Each patient's sorted code set is exploded to one row per first code, and those rows
-    are hash-spread by (patient, first code) before the second codes are expanded, so a
-    patient with many codes is paired across many tasks rather than in one. Counts are
-    partially aggregated before the final shuffle by pair.
+    Each patient's sorted code set is expanded where it was built, so no set crosses the
+    network; pairs are counted in the same task and only these partial counts are shuffled.
     """
     sets = pc.groupBy("patient_id").agg(F.sort_array(F.collect_list("code")).alias("codes"))
     firsts = sets.select("patient_id", "codes",
                          F.posexplode("codes").alias("i", "code_a"))
-    firsts = firsts.repartition("patient_id", "code_a")
     pairs = firsts.select(
         "code_a", F.explode(F.slice("codes", F.col("i") + 2, F.size("codes"))).alias("code_b"))
     return pairs.groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("patients"))

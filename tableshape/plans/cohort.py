@@ -184,7 +184,8 @@ def approx_median_age(spark: SparkSession, root: str) -> DataFrame:
 
 def count_valid_patients(spark: SparkSession, root: str) -> DataFrame:
     """Distinct patients with a non-empty birth date and gender and at least one event."""
-    ids = _diagnoses(spark, root, ["patient_id"]).where(F.col("patient_id").isNotNull())
+    # Distinct first: one patient's many events then shrink before the shuffle.
+    ids = _diagnoses(spark, root, ["patient_id"]).where(F.col("patient_id").isNotNull()).distinct()
     p = _patients(spark, root)
     return (C.require_non_empty(p, ["birth_date", "gender"])
             .select("patient_id").join(ids, "patient_id", "left_semi")
@@ -250,7 +251,7 @@ def cohort_statistics(patients: DataFrame, diagnoses: DataFrame) -> DataFrame:
                         (label if label is not None else F.lit(None).cast("string")).alias("label"),
                         value_col.cast("double").alias("value"))
 
-    ids = diagnoses.where(F.col("patient_id").isNotNull()).select("patient_id")
+    ids = diagnoses.where(F.col("patient_id").isNotNull()).select("patient_id").distinct()
     valid = (C.require_non_empty(patients, ["birth_date", "gender"]).select("patient_id")
              .join(ids, "patient_id", "left_semi")
              .agg(F.count_distinct("patient_id").alias("n"))

@@ -46,7 +46,7 @@ def clean_readings_job(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_folder(spark, "clean_readings")
     clean_csv_job(spark, SAMPLE_SPEC, readings, out)
     return read_delimited(spark, out, header=False, schema=cleaned_schema(readings.schema),
-                          null_value=NULL_TEXT)
+                          null_value=NULL_TEXT, multiline=True)
 
 
 def reading_utc_text(spark: SparkSession, root: str) -> DataFrame:

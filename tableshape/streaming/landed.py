@@ -2,18 +2,19 @@
 
 Each micro-batch of landed lines ``(file_name, line_no, line, landed_at)`` is parsed with
 the same parsers as the batch ingest (``tableshape.sources.landed``) into six tables:
-``readings``, ``patients``, ``diagnoses`` and a quarantine of bad lines for each. Files
-loaded by an earlier batch are skipped, so a file delivered again later is loaded once.
+``readings``, ``patients``, ``diagnoses`` and a quarantine of bad lines for each. Lines
+loaded by an earlier batch are skipped, so a file delivered again later is loaded once,
+and a file whose lines arrive in several batches is loaded whole.
 
 Output layout::
 
     <output>/<table>/batch_id=<id>/   rows parsed by one micro-batch
-    <output>/_files/batch_id=<id>/    the files that batch loaded: its commit record
+    <output>/_lines/batch_id=<id>/    the lines that batch loaded: its commit record
 
-A batch writes its tables first and its ``_files`` record last, each folder replaced when
-the batch is replayed after a restart, and readers only see batches with a record. A file
-is assumed to arrive whole within one micro-batch, as it does from a file source that
-lands one file per delivered file.
+A batch writes its tables first and its ``_lines`` record last, each folder replaced when
+the batch is replayed after a restart, and readers only see batches with a record. The
+record keeps the header of each reading file for lines that arrive later; lines that
+arrive before their header are quarantined.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,24 +24,28 @@ from pyspark.sql.streaming import StreamingQuery
 from tableshape.sources import landed as L
 from tableshape.sources.paths import path_exists
 
-LEDGER = "_files"
+LEDGER = "_lines"
 
 
-def _loaded_files(spark: SparkSession, output: str) -> DataFrame:
+def _loaded_lines(spark: SparkSession, output: str) -> DataFrame:
     path = f"{output}/{LEDGER}"
     if path_exists(spark, path):
         return spark.read.parquet(path)
-    return spark.createDataFrame([], "file_name string, batch_id long")
+    return spark.createDataFrame([], "file_name string, line_no long, header string, batch_id long")
 
 
 def ingest_batch(lines: DataFrame, batch_id: int, output: str) -> None:
     """Parse one micro-batch of landed lines and write its tables and commit record."""
     spark = lines.sparkSession
-    earlier = _loaded_files(spark, output).where(F.col("batch_id") < batch_id).select("file_name")
-    fresh = lines.join(earlier, "file_name", "left_anti").persist()
+    earlier = _loaded_lines(spark, output).where(F.col("batch_id") < batch_id)
+    fresh = lines.join(earlier, ["file_name", "line_no"], "left_anti").persist()
+    headers = (earlier.where(F.col("header").isNotNull())
+               .join(fresh.select("file_name").distinct(), "file_name", "left_semi")
+               .select("file_name", "line_no", F.col("header").alias("line")))
+    known = fresh.unionByName(headers, allowMissingColumns=True)
     try:
         for table, (checker, columns) in L.CHECKERS.items():
-            checked = checker(fresh).persist()
+            checked = checker(known).persist()
             try:
                 good, bad = L.split_checked(checked, columns)
                 good.write.mode("overwrite").parquet(f"{output}/{table}/batch_id={batch_id}")
@@ -48,7 +53,9 @@ def ingest_batch(lines: DataFrame, batch_id: int, output: str) -> None:
                     f"{output}/{table}_quarantine/batch_id={batch_id}")
             finally:
                 checked.unpersist()
-        (fresh.select("file_name").distinct()
+        header = F.when((F.col("line_no") == 1) & F.col("file_name").startswith(L.READINGS_PREFIX),
+                        F.col("line"))
+        (fresh.select("file_name", "line_no", header.alias("header"))
          .write.mode("overwrite").parquet(f"{output}/{LEDGER}/batch_id={batch_id}"))
     finally:
         fresh.unpersist()
@@ -70,6 +77,6 @@ def landed_file_ingest_stream(lines: DataFrame, output: str, checkpoint: str,
 
 def read_ingested(spark: SparkSession, output: str, table: str) -> DataFrame:
     """Rows of ``table`` (``readings``, ``patients_quarantine``, ...) from committed batches."""
-    committed = _loaded_files(spark, output).select("batch_id").distinct()
+    committed = _loaded_lines(spark, output).select("batch_id").distinct()
     rows = spark.read.parquet(f"{output}/{table}")
     return rows.join(committed, "batch_id", "left_semi").drop("batch_id")
