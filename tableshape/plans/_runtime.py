@@ -39,4 +39,6 @@ def partitions_for(df: DataFrame, partition_bytes: int = DEFAULT_PARTITION_BYTES
     """
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if size >= 2 ** 62:  # what the optimizer says for rows that come from no file
+        return floor
     return max(floor, math.ceil(size / partition_bytes))
