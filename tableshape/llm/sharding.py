@@ -120,15 +120,25 @@ def equal_text_links(docs: DataFrame, group_limit: int) -> DataFrame:
             .union(heads.join(firsts, ["h1", "h2"]).select("head", "first")).where("a <> b"))
 
 
-def document_shards(spark: SparkSession, root: str, shards: int = 16) -> DataFrame:
-    """All documents in shards with equal row counts, equal texts together. A NULL text has size 1."""
-    text = F.col("text")
-    docs = _saved(read_table(spark, root, "documents", ["doc_id", "text"]).select(
-        F.col("doc_id").alias("id"), (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
+def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
+    """Every row of ``docs`` (doc_id, text; other columns are ignored) in a shard, with its slot.
+
+    Shards hold equal row counts and equal texts go together. Rows are told apart by a number of
+    their own, so repeated rows and rows without a doc_id each get a slot. A NULL text counts as
+    empty, with size 1. No rows give no rows.
+    """
+    text = F.coalesce("text", F.lit(""))
+    rows = _saved(docs.select(
+        F.monotonically_increasing_id().alias("id"), "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2")))
-    links = equal_text_links(docs.select("id", "h1", "h2"), max(1, docs.count() // shards * 4 // 5))
-    placed = balanced_shards(docs.select("id"), links, shards)
-    return docs.join(placed, "id").select(
-        F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("rows").alias("law"), "shard",
-        F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
+    links = equal_text_links(rows.select("id", "h1", "h2"), max(1, rows.count() // shards * 4 // 5))
+    placed = balanced_shards(rows.select("id"), links, shards)
+    return rows.join(placed, "id").select("doc_id", "size", "text_crc32", "shard", F.col("slot").cast("long"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in 16 shards whose row counts differ by one at most."""
+    return shard_documents(read_table(spark, root, "documents", ["doc_id", "text"])).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))

@@ -16,7 +16,7 @@ from tableshape.llm.masked_scoring import fit_masked_model, score_texts
 from tableshape.llm.mixing import mix_documents
 from tableshape.llm.packing import pack_documents, pack_lengths
 from tableshape.llm.quality_ranking import CUT_SCORE, fit_ranking, score_quality
-from tableshape.llm.sharding import balanced_shards
+from tableshape.llm.sharding import balanced_shards, shard_documents
 from tableshape.llm.simhash import compare_with_edits, near_fingerprints
 from tableshape.llm.token_matrix import token_matrix
 
@@ -118,6 +118,18 @@ def test_shards_are_even_and_keep_links_together(spark):
     assert sum(got[k][0] != got[k - k % 4][0] for k in range(60)) <= 6
 
 
+def test_shards_hold_repeated_rows_and_rows_without_id(spark, docs):
+    rows = docs.union(docs).union(docs.selectExpr("cast(null as long)", "text", "lang", "source", "score"))
+    got = shard_documents(rows, 4).collect()
+    ids = Counter(r.doc_id for r in got)
+    assert ids == {None: len(TEXTS), **{k: 2 for k in range(len(TEXTS))}}
+    places = sorted((r.shard, r.slot) for r in got)
+    sizes = Counter(r.shard for r in got)
+    assert places == [(s, k) for s in range(4) for k in range(sizes[s])] and max(sizes.values()) - min(sizes.values()) <= 1
+    assert all(r.size == len((TEXTS[r.doc_id] or "").encode()) + 1 for r in got if r.doc_id is not None)
+    assert shard_documents(docs.limit(0)).count() == 0
+
+
 def test_fingerprints_follow_the_text(spark, docs):
     got = {r.doc_id: r for r in compare_with_edits(spark, docs).collect()}
     assert sorted(got) == list(range(len(TEXTS))) and got[5].fingerprint == got[17].fingerprint
