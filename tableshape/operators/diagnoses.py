@@ -208,8 +208,12 @@ def validate_diagnoses(patients: DataFrame, diagnoses: DataFrame) -> DataFrame:
 
     Checks in order: missing_patient, bad_date, unknown_version (not exactly '9' or '10'),
     missing_code (NULL or only white space), orphan (no patients row with that exact id).
+
+    The distinct ids are dealt anew before the join. Otherwise the join would take over the
+    partitions of ``distinct``, and Spark can split a patient with very many events only where
+    both sides are shuffled for the join itself.
     """
-    known = patients.select("patient_id").distinct().withColumn("_known", F.lit(True))
+    known = patients.select("patient_id").distinct().hint("rebalance").withColumn("_known", F.lit(True))
     d = diagnoses.join(known, "patient_id", "left")
     reason = (F.when(F.col("patient_id").isNull(), "missing_patient")
               .when(strict_date("date").isNull(), "bad_date")

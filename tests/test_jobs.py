@@ -79,12 +79,14 @@ def test_incremental_cleaning_survives_a_half_written_run(spark, odd, scratch_di
     # A run that wrote rows but stopped before committing: its rows must never be read.
     readings.limit(5).transform(lambda df: apply_rules(df, SAMPLE_SPEC)).write.parquet(
         f"{out}/data/batch_id=unfinished")
+    readings.select("source_file").distinct().write.parquet(f"{out}/_claims/batch_id=unfinished")
     INC.run_until_done(spark, readings, out, files_per_run=16)
     got = INC.read_output(spark, out)
     expected = apply_rules(dedup_readings(readings), SAMPLE_SPEC)
     assert got.count() == got.select("reading_id").distinct().count()
     assert bag(got.select(*expected.columns)) == bag(expected)
     assert INC.run_once(spark, readings, out) == 0
+    assert all(len(spark.read.parquet(f).collect()) == 1 for f in glob.glob(f"{out}/_ledger/part-*"))
 
 
 def test_document_store_matches_full_build_and_reapplies_nothing(spark, odd, scratch_dir):

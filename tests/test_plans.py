@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from tableshape.operators.diagnoses import validate_diagnoses
 from tableshape.plans import cohort, diagnoses, readings, reports
 
 
@@ -93,3 +94,27 @@ def test_explicit_partition_count_follows_input_size(spark):
     assert partitions_for(readings) == floor
     assert partitions_for(readings, partition_bytes=64 * 1024) == max(floor, -(-size // (64 * 1024)))
     assert partitions_for(readings, partition_bytes=64 * 1024) > floor
+
+
+def test_validation_splits_a_patient_with_very_many_events(spark):
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    old = {k: spark.conf.get(k, None) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        # Made-up events: every second one is of the same patient.
+        events = spark.range(0, 40_000, 1, 8).selectExpr(
+            "if(id % 2 = 0, 'P0', concat('P', id)) AS patient_id", "'2016-01-01' AS date",
+            "'9' AS icd_version", "cast(id AS string) AS icd_code")
+        patients = spark.range(20_000).selectExpr("concat('P', id) AS patient_id")
+        checked = validate_diagnoses(patients, events)
+        rows = checked.collect()
+        assert len(rows) == 40_000 and sum(r.reason == "orphan" for r in rows) == 10_000
+        assert "skew=true" in plan_of(checked)
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
