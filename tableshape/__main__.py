@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 
 from tableshape.plans.cohort import cohort_statistics, export_patient_documents
 from tableshape.plans.readings import clean_csv_job
-from tableshape.sources.files import read_delimited, write_csv
+from tableshape.sources.files import read_delimited, read_document, write_csv
 
 EVENTS_SCHEMA = "patient_id string, date string, icd_version string, icd_code string"
 DEMOGRAPHICS_SCHEMA = "patient_id string, birth_date string, gender string"
@@ -59,8 +59,7 @@ def main(argv=None, spark: SparkSession | None = None) -> int:
     if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     if args.job == "clean-csv":
-        with open(args.spec, encoding="utf-8") as f:
-            spec = f.read()
+        spec = read_document(spark, args.spec)
         readings = read_delimited(spark, args.input, sep=args.sep)
         clean_csv_job(spark, spec, readings, args.output,
                       compression=None if args.no_gzip else "gzip")

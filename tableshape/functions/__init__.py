@@ -14,6 +14,7 @@ from tableshape.functions.time import (
     epoch_to_utc_text,
     join_date_time,
     local_date,
+    local_day,
     local_hour,
     local_to_epoch,
     local_to_utc_text,
@@ -33,6 +34,7 @@ __all__ = [
     "is_plausible_f",
     "join_date_time",
     "local_date",
+    "local_day",
     "local_hour",
     "local_to_epoch",
     "local_to_utc_text",

@@ -90,6 +90,12 @@ def utc_day(ts) -> Column:
     return F.date_from_unix_date(((s - F.pmod(s, F.lit(86400))) / 86400).cast("int"))
 
 
+def local_day(ts, offset_seconds: int = HONOLULU_OFFSET_SECONDS) -> Column:
+    """Calendar date of an instant on a clock ``offset_seconds`` from UTC (Honolulu by default)."""
+    return F.date_from_unix_date(
+        F.floor((F.unix_seconds(as_column(ts)) + F.lit(offset_seconds)) / 86400).cast("int"))
+
+
 def days_between(end, start) -> Column:
     """Signed calendar days from ``start`` to ``end``."""
     return F.datediff(as_column(end), as_column(start))

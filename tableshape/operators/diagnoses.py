@@ -222,3 +222,20 @@ def validate_diagnoses(patients: DataFrame, diagnoses: DataFrame) -> DataFrame:
                     "missing_code")
               .when(F.col("_known").isNull(), "orphan"))
     return d.select(*[F.col(c) for c in diagnoses.columns], reason.alias("reason"))
+
+
+def follow_up(diagnoses: DataFrame) -> DataFrame:
+    """Per (year of first diagnosis, event year): patients of that cohort with an event in the
+    year, and their share of the whole cohort.
+
+    A patient's years are gathered as a set before the shuffle, so a patient with very many
+    events costs no more than one entry per calendar year.
+    """
+    years = (diagnoses.select("patient_id", F.year(strict_date("date")).alias("year"))
+             .where(F.col("patient_id").isNotNull() & F.col("year").isNotNull())
+             .groupBy("patient_id").agg(F.collect_set("year").alias("years")))
+    counts = (years.select(F.array_min("years").alias("cohort_year"), F.explode("years").alias("event_year"))
+              .groupBy("cohort_year", "event_year").agg(F.count(F.lit(1)).alias("patients")))
+    # Every patient of a cohort has an event in the cohort's own year, so its count is the largest.
+    size = F.max("patients").over(Window.partitionBy("cohort_year"))
+    return counts.withColumn("share", F.col("patients") / size)

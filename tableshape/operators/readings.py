@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tableshape.functions.measures import f_to_c, is_plausible_f
 from tableshape.functions.text import station_key
-from tableshape.functions.time import local_date, local_hour, local_to_epoch, utc_hour
+from tableshape.functions.time import local_date, local_day, local_hour, local_to_epoch, utc_hour
 
 LATE_AFTER_SECONDS = 3600
 
@@ -174,20 +174,23 @@ def station_gaps(readings: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
         F.greatest(F.max("inner_gap"), F.max("cross_gap")).cast("long").alias("max_gap_seconds"))
 
 
-def arrivals_per_hour(readings: DataFrame) -> DataFrame:
-    """Per UTC arrival hour: rows, distinct readings and distinct source files.
+def arrivals_per_hour(readings: DataFrame, after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per UTC arrival hour: rows, distinct readings, distinct source files, and distinct
+    readings ingested more than ``after_seconds`` after they were recorded.
 
     Copies share their arrival time and file, so counting is done in three partial
     aggregations (per reading, per file, per hour) rather than with distinct aggregates.
     """
-    r = readings.select(utc_hour("ingested_at").alias("arrival_hour"), "source_file", "reading_id")
+    late = F.coalesce(lag_micros(recorded_epoch()) > after_seconds * 1000000, F.lit(False))
+    r = readings.select(utc_hour("ingested_at").alias("arrival_hour"), "source_file", "reading_id",
+                        late.cast("int").alias("late"))
     per_reading = r.groupBy("arrival_hour", "source_file", "reading_id").agg(
-        F.count(F.lit(1)).alias("copies"))
+        F.count(F.lit(1)).alias("copies"), F.max("late").alias("late"))
     per_file = per_reading.groupBy("arrival_hour", "source_file").agg(
-        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("readings"))
+        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("readings"), F.sum("late").alias("late"))
     return per_file.groupBy("arrival_hour").agg(
         F.sum("rows").alias("rows"), F.sum("readings").alias("readings"),
-        F.count(F.lit(1)).alias("files"))
+        F.count(F.lit(1)).alias("files"), F.sum("late").alias("late"))
 
 
 def repeated_readings(readings: DataFrame) -> DataFrame:
@@ -209,3 +212,68 @@ def temperature_quantiles(readings: DataFrame, accuracy: int = 10000) -> DataFra
     return (r.groupBy("station").agg(q.alias("q"))
             .select("station", F.col("q")[0].alias("p05"), F.col("q")[1].alias("p50"),
                     F.col("q")[2].alias("p95")))
+
+
+def last_reading_before(readings: DataFrame, reports: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Each report with its station's latest reading recorded at or before ``received_at``.
+
+    One row per report: ``report_id, reading_id, recorded_at, temperature_f, radiation``, all
+    but the first NULL when the station has no earlier reading. Ties go to the largest
+    ``reading_id``; a report or reading without a station never matches.
+
+    Readings and reports are laid on one time line and cut into (station, bucket) windows, so a
+    station holding a large share of the rows is spread over many tasks. What earlier buckets
+    leave behind is one reading per bucket, carried forward in a window over those alone.
+    """
+    bucket = F.floor(F.col("at") / (bucket_seconds * 1000000))
+    epoch = recorded_epoch()
+    recorded = (readings.select(
+        station_key("RecordLocation").alias("station"), (epoch * 1000000).alias("at"),
+        F.lit(None).cast("long").alias("report_id"),
+        F.struct(epoch.alias("t"), "reading_id", "Temperature", "Radiation").alias("reading"))
+        .where(F.col("station").isNotNull() & F.col("at").isNotNull()))
+    received = reports.select(
+        station_key("station.name").alias("station"), F.unix_micros("received_at").alias("at"),
+        "report_id").withColumn("reading", F.lit(None).cast(recorded.schema["reading"].dataType))
+    line = recorded.unionByName(received).withColumn("bucket", bucket)
+    # RANGE frames take equal instants together, so a reading at the report's instant counts.
+    within = (Window.partitionBy("station", "bucket").orderBy("at")
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = (Window.partitionBy("station").orderBy("bucket")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carried = (line.where(F.col("station").isNotNull()).groupBy("station", "bucket")
+               .agg(F.max("reading").alias("latest"))
+               .select("station", "bucket", F.max("latest").over(earlier).alias("carried")))
+    found = (line.withColumn("reading", F.max("reading").over(within))
+             .where(F.col("report_id").isNotNull())
+             .join(carried, ["station", "bucket"], "left")
+             .select("report_id", F.coalesce("reading", "carried").alias("r")))
+    return found.select("report_id", "r.reading_id", F.timestamp_seconds("r.t").alias("recorded_at"),
+                        F.col("r.Temperature").alias("temperature_f"),
+                        F.col("r.Radiation").alias("radiation"))
+
+
+def feed_agreement(readings: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per station and local date: how many plausible temperatures the logger files and the
+    nested reports hold, and the mean Celsius of each feed.
+
+    Both feeds go through one aggregation, so no join is needed and a feed without values on a
+    day gives a count of 0 and a NULL mean.
+    """
+    logged = (readings.select("reading_id", station_key("RecordLocation").alias("station"),
+                              local_date("RecordedDate").alias("local_date"),
+                              F.col("Temperature").alias("f"))
+              .where(F.col("station").isNotNull() & F.col("local_date").isNotNull()
+                     & is_plausible_f(F.col("f")))
+              .dropDuplicates(["reading_id"])
+              .select("station", "local_date", f_to_c("f").alias("reading_c"),
+                      F.lit(None).cast("double").alias("sample_c")))
+    sampled = (reports.select(station_key("station.name").alias("station"),
+                              local_day("received_at").alias("local_date"),
+                              F.explode("samples.temperature_f").alias("f"))
+               .where(F.col("station").isNotNull() & is_plausible_f(F.col("f")))
+               .select("station", "local_date", F.lit(None).cast("double").alias("reading_c"),
+                       f_to_c("f").alias("sample_c")))
+    return logged.unionByName(sampled).groupBy("station", "local_date").agg(
+        F.count("reading_c").alias("readings"), F.count("sample_c").alias("samples"),
+        F.avg("reading_c").alias("readings_c"), F.avg("sample_c").alias("samples_c"))

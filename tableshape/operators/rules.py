@@ -18,9 +18,11 @@ each replacing its column.
 """
 
 import json
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tableshape.functions.measures import f_to_c
 from tableshape.functions.text import slugify
@@ -111,3 +113,50 @@ def apply_rules(df: DataFrame, spec, extra_rules: dict | None = None) -> DataFra
         else:
             exprs[col] = replacing[op](exprs[col])
     return df.select(*[exprs[c].alias(c) for c in df.columns + appended])
+
+
+def apply_rule_list(df: DataFrame, rules: list[tuple[str, str]], times: str = "hst") -> DataFrame:
+    """Apply submitted ``(operation, column)`` rules in order, each to the result so far.
+
+    Unlike ``apply_rules`` this takes specs that users submit: any reading column may be named,
+    as often as they like. ``slugify`` leaves numbers as they are, ``f-to-c`` must name a number
+    column, and the epoch seconds of the ``hst-to-unix`` rules are gathered in order in the list
+    column ``times`` (empty without such rules). The plan stays small however long the list is:
+    slugs of slugs change nothing, repeated conversions run in a loop, and equal times are
+    computed once.
+    """
+    numbers = {f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)}
+    slugs, conversions, wanted = set(), Counter(), []
+
+    def text(name: str, slug: bool) -> Column:
+        return slugify(name) if slug else F.col(name).cast("string")
+
+    for operation, column in rules:
+        if operation == "slugify":
+            slugs |= {column} - numbers
+        elif operation == "f-to-c":
+            if column not in numbers:
+                raise SpecError(f"f-to-c needs a number column, not {column!r}")
+            conversions[column] += 1
+        elif operation == "hst-to-unix":
+            # A converted number is as little a time of day as the number was.
+            wanted.append((DEFAULT_DATE_COLUMN in slugs, column, column in slugs))
+        else:
+            raise SpecError(f"unknown operation {operation!r}")
+
+    def cleaned(name: str) -> Column:
+        if name in slugs:
+            return slugify(name)
+        if conversions[name] == 1:
+            return f_to_c(name)
+        if conversions[name]:
+            return F.aggregate(F.sequence(F.lit(1), F.lit(conversions[name])),
+                               F.col(name).cast("double"), lambda value, _: f_to_c(value))
+        return F.col(name)
+
+    instants = {w: f"{times} {n}" for n, w in enumerate(dict.fromkeys(wanted))}
+    computed = df.select(*[cleaned(c).alias(c) for c in df.columns], *[
+        local_to_epoch(text(DEFAULT_DATE_COLUMN, date_slug), text(column, slug)).alias(name)
+        for (date_slug, column, slug), name in instants.items()])
+    return computed.select(*df.columns, F.array(*[instants[w] for w in wanted])
+                           .cast("array<bigint>").alias(times))

@@ -244,3 +244,17 @@ def approx_patients_per_code(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct patients per normalised code, from mergeable Theta sketches."""
     return D.patients_per_code_estimate(_diagnoses(spark, root, ["patient_id", "icd_code"]))
 
+
+def cohort_follow_up(spark: SparkSession, root: str) -> DataFrame:
+    """How many patients of each first-diagnosis year still have events in each later year."""
+    return D.follow_up(_diagnoses(spark, root, ["patient_id", "date"]))
+
+
+COHORT_FOLLOW_UP_SQL = f"""
+WITH d AS (SELECT DISTINCT patient_id, CAST(year({iso_date('date')}) AS INTEGER) AS y FROM diagnoses
+           WHERE patient_id IS NOT NULL AND {iso_date('date')} IS NOT NULL),
+     c AS (SELECT patient_id, min(y) AS cohort_year FROM d GROUP BY 1)
+SELECT cohort_year, y AS event_year, count(*) AS patients,
+       count(*) / (SELECT count(*) FROM c AS k WHERE k.cohort_year = c.cohort_year)::DOUBLE AS share
+FROM d JOIN c USING (patient_id) GROUP BY 1, 2
+"""

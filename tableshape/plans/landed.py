@@ -3,8 +3,10 @@
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from tableshape.operators.rules import SAMPLE_SPEC, apply_rules, plan_rules
 from tableshape.plans._runtime import fresh_folder
 from tableshape.sources import landed as L
+from tableshape.sources.files import NULL_TEXT, read_delimited, write_csv
 from tableshape.sources.tables import read_table
 
 
@@ -53,6 +55,33 @@ def ingest_diagnosis_files(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root, "diagnoses")
 
 
+def clean_landed_files(lines: DataFrame, spec, output: str, quarantine_path: str) -> None:
+    """Clean landed reading files with a rule spec: raw CSV lines in, gzip CSV without header out.
+
+    The spec is checked before any line is read. Bad lines go to a parquet table with their
+    reason; an existing output of either kind fails the job.
+    """
+    columns = ["file_name", "line_no", *L.READING_COLUMNS]
+    plan_rules(spec, columns)
+    checked = L.check_reading_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good, bad = L.split_checked(checked, L.READING_COLUMNS)
+        write_csv(apply_rules(good, spec), output, compression="gzip")
+        bad.write.parquet(quarantine_path)
+    finally:
+        checked.unpersist()
+
+
+def clean_landed_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """Landed reading files cleaned by the sample spec into a gzip CSV folder; read it back."""
+    base = fresh_folder(spark, "clean_landed_files")
+    clean_landed_files(_lines(spark, root), SAMPLE_SPEC, f"{base}/clean", f"{base}/quarantine")
+    schema = "file_name string, line_no long, " + ", ".join(
+        f"{name} {kind}" for name, kind in [*L.READING_FIELDS, *[(f"HST_COL{n}", "long") for n in (1, 2, 3)]])
+    return read_delimited(spark, f"{base}/clean", header=False, schema=schema, null_value=NULL_TEXT,
+                          multiline=True)
+
+
 def landed_file_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Per landed file: kind, lines, deliveries, header and first arrival."""
     return L.file_inventory(_lines(spark, root))

@@ -257,14 +257,16 @@ GROUP BY 1
 
 
 def readings_per_arrival_hour(spark: SparkSession, root: str) -> DataFrame:
-    """Rows, distinct readings and distinct files arriving in each UTC hour."""
-    return RD.arrivals_per_hour(_readings(spark, root, ["reading_id", "source_file", "ingested_at"]))
+    """Rows, distinct readings, distinct files and late readings arriving in each UTC hour."""
+    return RD.arrivals_per_hour(_readings(spark, root, [
+        "reading_id", "source_file", "ingested_at", "RecordedDate", "RecordedTime"]))
 
 
-READINGS_PER_ARRIVAL_HOUR_SQL = """
+READINGS_PER_ARRIVAL_HOUR_SQL = f"""
 SELECT make_timestamp(epoch_us(ingested_at) // 3600000000 * 3600000000) AS arrival_hour,
-       count(*) AS rows, count(DISTINCT reading_id) AS readings, count(DISTINCT source_file) AS files
-FROM readings GROUP BY 1
+       count(*) AS rows, count(DISTINCT reading_id) AS readings, count(DISTINCT source_file) AS files,
+       count(DISTINCT reading_id) FILTER (WHERE epoch_us(ingested_at) - e * 1000000 > 3600000000) AS late
+FROM (SELECT *, {honolulu_epoch('RecordedDate', 'RecordedTime')} AS e FROM readings) GROUP BY 1
 """
 
 
@@ -351,3 +353,45 @@ def approx_temperature_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate 5th, 50th and 95th percentile Celsius temperature per station."""
     return RD.temperature_quantiles(_readings(spark, root, ["reading_id", "RecordLocation",
                                                             "Temperature"]))
+
+
+def report_last_reading(spark: SparkSession, root: str) -> DataFrame:
+    """Each station report with the station's last logger reading before it."""
+    return RD.last_reading_before(
+        _readings(spark, root, ["reading_id", "RecordLocation", "RecordedDate", "RecordedTime",
+                                "Temperature", "Radiation"]),
+        read_table(spark, root, "sensor_reports", ["report_id", "station", "received_at"]))
+
+
+REPORT_LAST_READING_SQL = f"""
+WITH r AS (SELECT {station('RecordLocation')} AS station,
+                  {honolulu_epoch('RecordedDate', 'RecordedTime')} AS e, max(reading_id) AS reading_id,
+                  arg_max({{'t': Temperature, 'r': Radiation}}, reading_id) AS v
+           FROM readings GROUP BY 1, 2 HAVING e IS NOT NULL),
+     s AS (SELECT report_id, {station('station.name')} AS station, epoch_us(received_at) AS at
+           FROM sensor_reports)
+SELECT s.report_id, r.reading_id, make_timestamp(CAST(r.e AS BIGINT) * 1000000) AS recorded_at,
+       r.v.t AS temperature_f, r.v.r AS radiation
+FROM s ASOF LEFT JOIN r ON s.station = r.station AND s.at >= r.e * 1000000
+"""
+
+
+def station_feed_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean temperature per station from its logger files and from its nested reports."""
+    return RD.feed_agreement(
+        _readings(spark, root, ["reading_id", "RecordLocation", "RecordedDate", "Temperature"]),
+        read_table(spark, root, "sensor_reports", ["station", "samples", "received_at"]))
+
+
+STATION_FEED_AGREEMENT_SQL = f"""
+WITH r AS (SELECT DISTINCT reading_id, {station('RecordLocation')} AS station,
+                  {honolulu_date('RecordedDate')} AS local_date, Temperature AS f FROM readings),
+     s AS (SELECT {station('station.name')} AS station,
+                  CAST(make_timestamp(epoch_us(received_at) - 36000000000) AS DATE) AS local_date,
+                  unnest(samples).temperature_f AS f FROM sensor_reports),
+     u AS (SELECT station, local_date, (f - 32) / 1.8 AS a, NULL AS b FROM r WHERE f BETWEEN -60 AND 140
+           UNION ALL
+           SELECT station, local_date, NULL, (f - 32) / 1.8 FROM s WHERE f BETWEEN -60 AND 140)
+SELECT station, local_date, count(a) AS readings, count(b) AS samples, avg(a) AS readings_c, avg(b) AS samples_c
+FROM u WHERE station IS NOT NULL AND local_date IS NOT NULL GROUP BY 1, 2
+"""

@@ -5,6 +5,7 @@ from tableshape.sources.files import (
     preview,
     query,
     read_delimited,
+    read_document,
     read_json,
     write_csv,
     write_jsonl,
@@ -14,6 +15,7 @@ __all__ = [
     "preview",
     "query",
     "read_delimited",
+    "read_document",
     "read_json",
     "read_table",
     "table_path",
