@@ -72,7 +72,8 @@ def _with_partners(sets: DataFrame, percent: int) -> DataFrame:
     alone = owners.where("key = other").groupBy("key").agg(F.count("*").alias("alone"))
     distinct = sets.groupBy("key", "key2", F.col("n_shingles").alias("n")).agg(F.min("doc_id").alias("id"))
     spare = F.floor(F.col("n") * (100 - percent) / 100)
-    return (distinct.where(spare > 0).join(alone, "key", "left")
+    # The least that differs is one more token: too much for a small set.
+    return (distinct.where(100 * F.col("n") >= percent * (F.col("n") + 1)).join(alone, "key", "left")
             .where(F.coalesce("alone", F.lit(0)) <= spare).select("id", "n"))
 
 

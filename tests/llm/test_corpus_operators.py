@@ -62,6 +62,17 @@ def test_similar_sets_match_brute_force(spark, docs):
     assert got == {k: (len(sets[k]), group[k]) for k in sets}
 
 
+@pytest.mark.parametrize("words,percent", [(3, 90), (5, 80)])
+def test_small_sets_link_when_one_token_more_is_allowed(spark, words, percent):
+    """A text and the same text with one more word, for each length."""
+    rows = [(2 * n + more, " ".join(f"w{n}x{k}" for k in range(n + more))) for n in range(1, 25) for more in (0, 1)]
+    got = {r.doc_id: r.component_id for r in similar_sets(
+        spark, spark.createDataFrame(rows, "doc_id long, text string"), words, percent).collect()}
+    sizes = {n: n - words + 1 for n in range(1, 25)}
+    linked = {n for n, size in sizes.items() if size > 0 and 100 * size >= percent * (size + 1)}
+    assert linked == {n for n in sizes if got[2 * n + 1] == 2 * n} and min(linked) == words - 1 + percent // (100 - percent)
+
+
 def test_text_statistics_match_brute_force(docs):
     for r in text_statistics(docs).collect():
         w = words_of(r.text)
