@@ -11,6 +11,10 @@ also has a reader that returns the job's current result as a batch DataFrame.
 from tableshape.streaming.readings import (
     clean_readings_stream,
     late_reading_quarantine_stream,
+)
+from tableshape.streaming.hourly import (
+    close_open_hours,
+    read_hourly_temperature,
     station_hourly_temperature_stream,
 )
 from tableshape.streaming.diagnoses import code_counts_by_load_day_stream, read_code_counts
@@ -18,10 +22,12 @@ from tableshape.streaming.landed import landed_file_ingest_stream, read_ingested
 
 __all__ = [
     "clean_readings_stream",
+    "close_open_hours",
     "code_counts_by_load_day_stream",
     "landed_file_ingest_stream",
     "late_reading_quarantine_stream",
     "read_code_counts",
+    "read_hourly_temperature",
     "read_ingested",
     "station_hourly_temperature_stream",
 ]

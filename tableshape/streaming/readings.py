@@ -12,20 +12,12 @@ Recorded instants are Honolulu wall-clock text; hours and their closing times ar
 epoch arithmetic and never depend on the session time zone.
 """
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tableshape.functions.measures import f_to_c, is_plausible_f
-from tableshape.functions.text import station_key
-from tableshape.functions.time import local_to_epoch
+from tableshape.operators.readings import recorded_epoch
 from tableshape.operators.rules import SAMPLE_SPEC, apply_rules, plan_rules
-from tableshape.streaming import _hourly_state
-
-# Ship the state function's code with each task, so executors need not have this package.
-cloudpickle.register_pickle_by_value(_hourly_state)
 
 DEFAULT_SLACK = "10 minutes"
 HOUR_SECONDS = 3600
@@ -71,11 +63,6 @@ def clean_readings_stream(readings: DataFrame, output: str, checkpoint: str, spe
     return _start(cleaned, output, checkpoint, "append", trigger, name)
 
 
-def recorded_epoch() -> Column:
-    """Epoch seconds of RecordedDate + RecordedTime on the Honolulu clock, NULL if unusable."""
-    return local_to_epoch(F.col("RecordedDate"), F.col("RecordedTime"))
-
-
 def hour_close_seconds(epoch: Column, close_after: int = CLOSE_AFTER_SECONDS) -> Column:
     """When the UTC hour holding ``epoch`` closes: its end plus ``close_after`` seconds."""
     return epoch - F.pmod(epoch, F.lit(HOUR_SECONDS)) + HOUR_SECONDS + close_after
@@ -100,34 +87,3 @@ def late_reading_quarantine_stream(readings: DataFrame, output: str, checkpoint:
                .select("reading_id", "source_file", "ingested_at", reason.alias("reason"))
                .where(F.col("reason").isNotNull()))
     return _start(deduplicated(flagged), output, checkpoint, "append", trigger, name)
-
-
-def station_hourly_temperature_stream(readings: DataFrame, output: str, checkpoint: str,
-                                      close_after: int = CLOSE_AFTER_SECONDS,
-                                      slack: str = DEFAULT_SLACK, trigger: dict | None = None,
-                                      name: str | None = None) -> StreamingQuery:
-    """Hourly mean Celsius per station, each hour emitted once when it closes.
-
-    A reading counts for the UTC hour holding its recorded instant when it arrives at most
-    ``close_after`` seconds after that hour ends; later arrivals are dropped. Only the
-    running totals ``(readings, sum, count)`` of each open (station, hour) are kept in
-    state, and the hour is written when the arrival-time watermark passes its closing
-    time. Output columns ``station, window_start, readings, avg_c``; ``avg_c`` averages
-    plausible temperatures only and is NULL when there are none.
-    """
-    epoch = recorded_epoch()
-    close = hour_close_seconds(epoch, close_after)
-    rows = (arrival_clock(readings, slack).select(
-        "reading_id", "ingested_at", station_key("RecordLocation").alias("station"),
-        F.timestamp_seconds(epoch - F.pmod(epoch, F.lit(HOUR_SECONDS))).alias("window_start"),
-        (close * 1000).alias("close_ms"),
-        F.when(is_plausible_f(F.col("Temperature")), f_to_c("Temperature")).alias("c"))
-        .where(F.col("station").isNotNull() & F.col("window_start").isNotNull()
-               & (F.unix_micros(F.col("ingested_at")) <= close * 1000000)))
-    totals = (deduplicated(rows)
-              .select("station", "window_start", "ingested_at", "close_ms", "c")
-              .groupBy("station", "window_start")
-              .applyInPandasWithState(_hourly_state.hourly_totals, _hourly_state.OUTPUT_SCHEMA,
-                                      _hourly_state.STATE_SCHEMA, "append",
-                                      GroupStateTimeout.EventTimeTimeout))
-    return _start(totals, output, checkpoint, "append", trigger, name)

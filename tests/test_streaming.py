@@ -15,15 +15,16 @@ from tableshape.operators.rules import SAMPLE_SPEC, apply_rules
 from tableshape.sources import landed as L
 from tableshape.sources.tables import read_table
 from tableshape.streaming import diagnoses as SD
+from tableshape.streaming import hourly as SH
 from tableshape.streaming import landed as SL
 from tableshape.streaming import readings as SR
 
 ONCE = {"availableNow": True}
 
 
-def land_and_run(spark, df, order, folder, start, chunks=3, after=None):
+def land_and_run(spark, df, order, folder, start, chunks=3):
     """Land ``df`` in ``chunks`` files cut at quantiles of ``order``; run ``start(stream)``
-    over the first chunk, stop, land the rest (and ``after``), and run it again."""
+    over the first chunk, stop, land the rest, and run it again."""
     t = order.cast("double")
     cuts = df.select(t.alias("t")).approxQuantile("t", [i / chunks for i in range(1, chunks)], 0.0)
     bounds = [None] + cuts + [None]
@@ -44,8 +45,6 @@ def land_and_run(spark, df, order, folder, start, chunks=3, after=None):
     start(stream()).awaitTermination()
     for i in range(1, chunks):
         land(i)
-    if after:
-        after(landing)
     start(stream()).awaitTermination()
 
 
@@ -84,19 +83,11 @@ def test_quarantine_stream(spark, readings, scratch_dir):
 def test_hourly_temperature_stream(spark, readings, scratch_dir):
     out, cp = f"{scratch_dir}/out", f"{scratch_dir}/cp"
 
-    def end_of_feed(landing):
-        # A made-up arrival a day after the last one, with no station: it only moves the
-        # arrival clock on so that the last hours close.
-        last = readings.agg(F.max("ingested_at")).first()[0]
-        tick = spark.createDataFrame([(-1, "end", last)], "reading_id long, source_file string, "
-                                                          "ingested_at timestamp")
-        (readings.limit(0).unionByName(tick, allowMissingColumns=True).select(*readings.columns)
-         .withColumn("ingested_at", F.col("ingested_at") + F.expr("INTERVAL 1 DAY"))
-         .coalesce(1).write.mode("append").parquet(landing))
-
     land_and_run(spark, readings, arrival(), scratch_dir,
-                 lambda s: SR.station_hourly_temperature_stream(s, out, cp, trigger=ONCE),
-                 after=end_of_feed)
+                 lambda s: SH.station_hourly_temperature_stream(s, out, cp, trigger=ONCE))
+    closed = SH.read_hourly_temperature(spark, out).count()
+    SH.close_open_hours(spark, out)
+    SH.close_open_hours(spark, out)
     e = local_to_epoch("RecordedDate", "RecordedTime")
     start = e - F.pmod(e, F.lit(3600))
     expected = (dedup_readings(readings)
@@ -107,11 +98,34 @@ def test_hourly_temperature_stream(spark, readings, scratch_dir):
                 .where("station IS NOT NULL AND window_start IS NOT NULL AND on_time")
                 .groupBy("station", "window_start")
                 .agg(F.count(F.lit(1)).alias("readings"), F.avg("c").alias("avg_c")))
-    got = spark.read.parquet(out)
-    assert got.count() == got.select("station", "window_start").distinct().count()
+    got = SH.read_hourly_temperature(spark, out)
+    assert 0 < closed <= got.count() == got.select("station", "window_start").distinct().count()
     assert bag(got.collect()) == bag(expected.collect())
 
 
+def test_hours_stay_open_until_they_close_or_the_feed_ends(spark, readings, scratch_dir):
+    """Made-up readings: the second hour's readings arrive while the first has closed."""
+    out, cp, landing = (f"{scratch_dir}/{name}" for name in ("out", "cp", "landing"))
+    rows = [(1, "Reef", 50.0, "1/1/17", "00:10:00", "2017-01-01 10:11:00"),
+            (2, "reef ", 500.0, "1/1/17", "00:20:00", "2017-01-01 12:59:00"),
+            (3, "Reef", 50.0, "1/1/17", "00:30:00", "2017-01-01 13:11:00"),
+            (4, "Reef", 32.0, "1/1/17", "03:00:00", "2017-01-01 13:12:00")]
+    made = (spark.createDataFrame(rows, "reading_id long, RecordLocation string, Temperature double, "
+                                        "RecordedDate string, RecordedTime string, at string")
+            .withColumn("ingested_at", F.col("at").cast("timestamp")).drop("at"))
+    made.coalesce(1).write.parquet(landing)
+    stream = spark.readStream.schema(made.schema).parquet(landing)
+    SH.station_hourly_temperature_stream(stream, out, cp, trigger=ONCE).awaitTermination()
+
+    def hours():
+        return sorted((str(r.window_start), r.readings, r.avg_c) for r in SH.read_hourly_temperature(spark, out).collect())
+
+    first = ("2017-01-01 10:00:00", 2, pytest.approx(10.0))
+    assert hours() == [first]
+    SH.close_open_hours(spark, out)
+    assert hours() == [first, ("2017-01-01 13:00:00", 1, 0.0)]
+
+
 def test_code_counts_stream(spark, scratch_dir):
     diagnoses = read_table(spark, data_dir("odd"), "diagnoses")
     out, cp = f"{scratch_dir}/out", f"{scratch_dir}/cp"
