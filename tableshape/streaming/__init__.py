@@ -11,6 +11,7 @@ also has a reader that returns the job's current result as a batch DataFrame.
 from tableshape.streaming.readings import (
     clean_readings_stream,
     late_reading_quarantine_stream,
+    read_stream_output,
 )
 from tableshape.streaming.hourly import (
     close_open_hours,
@@ -29,5 +30,6 @@ __all__ = [
     "read_code_counts",
     "read_hourly_temperature",
     "read_ingested",
+    "read_stream_output",
     "station_hourly_temperature_stream",
 ]

@@ -8,10 +8,7 @@ Output layout::
 
     <output>/sums/attempt=<id>/    partial sums of one micro-batch
     <output>/hours/attempt=<id>/   the hours that closed with it
-    <output>/_ledger/              one row per finished micro-batch: batch_id, attempt, clock
-
-The one-row ledger file is the commit: readers see only attempts in the ledger, and a batch that
-is replayed after a restart is skipped when it is there, else written anew beside the old attempt.
+    <output>/_ledger/              finished micro-batches and the clock each left (see ``commits``)
 """
 
 import uuid
@@ -24,45 +21,27 @@ from tableshape.functions.measures import f_to_c, is_plausible_f
 from tableshape.functions.text import station_key
 from tableshape.operators.readings import recorded_epoch
 from tableshape.sources.paths import path_exists
-from tableshape.streaming.readings import (
-    CLOSE_AFTER_SECONDS,
-    DEFAULT_SLACK,
-    HOUR_SECONDS,
-    arrival_clock,
-    deduplicated,
-    hour_close_seconds,
-)
+from tableshape.streaming.commits import commit, committed_rows, ledger, progress
+from tableshape.streaming.readings import CLOSE_AFTER_SECONDS, HOUR_SECONDS, hour_close_seconds
 
+# How far out of order readings may arrive. Copies of a reading arrive at the same instant, so
+# telling them apart needs state for this time only.
+DEFAULT_SLACK = "10 minutes"
 _SUMS = "station string, window_start timestamp, closes long, readings long, sum_c double, n_c long, arrived long"
 # The clock, in epoch seconds, once the feed has ended: later than any hour's close.
 _ENDED = 1 << 60
 
 
-def _ledger(spark: SparkSession, output: str) -> DataFrame:
-    schema = "batch_id long, attempt string, clock long"
-    if not path_exists(spark, f"{output}/_ledger"):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{output}/_ledger")
-
-
 def _close_hours(spark: SparkSession, output: str, batch_id: int, attempt: str, since: int, clock: int) -> None:
     """Write the hours that close after ``since`` and by ``clock``, then commit the attempt."""
-    attempts = _ledger(spark, output).select("attempt").union(spark.createDataFrame([(attempt,)], "attempt string"))
+    attempts = ledger(spark, output).select("attempt").union(spark.createDataFrame([(attempt,)], "attempt string"))
     if path_exists(spark, f"{output}/sums"):
         sums = (spark.read.schema(f"{_SUMS}, attempt string").parquet(f"{output}/sums")
                 .where((F.col("closes") > since) & (F.col("closes") <= clock)))
         (sums.join(attempts, "attempt", "left_semi").groupBy("station", "window_start")
          .agg(F.sum("readings").alias("readings"), F.try_divide(F.sum("sum_c"), F.sum("n_c")).alias("avg_c"))
          .write.parquet(f"{output}/hours/attempt={attempt}"))
-    (spark.range(1).coalesce(1).select(F.lit(batch_id).cast("long").alias("batch_id"),
-                                       F.lit(attempt).alias("attempt"), F.lit(clock).cast("long").alias("clock"))
-     .write.mode("append").parquet(f"{output}/_ledger"))
-
-
-def _progress(spark: SparkSession, output: str) -> tuple[int, int]:
-    """The last committed batch and the clock it left."""
-    last, clock = _ledger(spark, output).agg(F.max("batch_id"), F.max("clock")).first()
-    return (-1, 0) if last is None else (last, clock)
+    commit(spark, output, batch_id, attempt, clock)
 
 
 def station_hourly_temperature_stream(readings: DataFrame, output: str, checkpoint: str,
@@ -78,15 +57,16 @@ def station_hourly_temperature_stream(readings: DataFrame, output: str, checkpoi
     """
     epoch = recorded_epoch()
     closes = hour_close_seconds(epoch, close_after)
-    rows = deduplicated(arrival_clock(readings, slack).select(
+    rows = (readings.withWatermark("ingested_at", slack).select(
         "reading_id", "ingested_at", station_key("RecordLocation").alias("station"),
         F.timestamp_seconds(epoch - F.pmod(epoch, F.lit(HOUR_SECONDS))).alias("window_start"),
         closes.alias("closes"),
-        F.when(is_plausible_f(F.col("Temperature")), f_to_c("Temperature")).alias("c")))
+        F.when(is_plausible_f(F.col("Temperature")), f_to_c("Temperature")).alias("c"))
+        .dropDuplicatesWithinWatermark(["reading_id"]))
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        last, since = _progress(spark, output)
+        last, since = progress(spark, output)
         if batch_id <= last:
             return
         attempt = uuid.uuid4().hex
@@ -115,7 +95,7 @@ def close_open_hours(spark: SparkSession, output: str) -> None:
 
     Calling it again changes nothing. Readings that come later count for no hour.
     """
-    last, since = _progress(spark, output)
+    last, since = progress(spark, output)
     if since < _ENDED:
         _close_hours(spark, output, last, uuid.uuid4().hex, since, _ENDED)
 
@@ -125,8 +105,5 @@ def read_hourly_temperature(spark: SparkSession, output: str) -> DataFrame:
 
     ``avg_c`` averages plausible temperatures only and is NULL when there are none.
     """
-    schema = "station string, window_start timestamp, readings long, avg_c double"
-    if not path_exists(spark, f"{output}/hours"):
-        return spark.createDataFrame([], schema)
-    hours = spark.read.schema(f"{schema}, attempt string").parquet(f"{output}/hours")
-    return hours.join(_ledger(spark, output).select("attempt"), "attempt", "left_semi").drop("attempt")
+    return committed_rows(spark, output, "hours",
+                          "station string, window_start timestamp, readings long, avg_c double")

@@ -61,7 +61,7 @@ def test_clean_stream(spark, readings, scratch_dir):
     out, cp = f"{scratch_dir}/out", f"{scratch_dir}/cp"
     land_and_run(spark, readings, arrival(), scratch_dir,
                  lambda s: SR.clean_readings_stream(s, out, cp, trigger=ONCE))
-    assert bag(spark.read.parquet(out).collect()) == \
+    assert bag(SR.read_stream_output(spark, out).collect()) == \
         bag(apply_rules(dedup_readings(readings), SAMPLE_SPEC).collect())
 
 
@@ -75,11 +75,24 @@ def test_quarantine_stream(spark, readings, scratch_dir):
     expected = (dedup_readings(readings)
                 .select("reading_id", "source_file", "ingested_at", reason.alias("reason"))
                 .where("reason IS NOT NULL"))
-    got = spark.read.parquet(out)
+    got = SR.read_stream_output(spark, out)
     assert {r.reason for r in got.collect()} == {"no_instant", "late"}
     assert bag(got.collect()) == bag(expected.collect())
 
 
+def test_no_reading_is_too_late_for_the_clean_stream(spark, readings, scratch_dir):
+    """The newest readings land first, the others and copies of all days later."""
+    out, cp, landing = (f"{scratch_dir}/{name}" for name in ("out", "cp", "landing"))
+    cut = F.lit("2017-01-01").cast("timestamp")
+    for part in (readings.where(F.col("ingested_at") >= cut), readings):
+        assert part.count()
+        part.write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(readings.schema).parquet(landing)
+        SR.clean_readings_stream(stream, out, cp, trigger=ONCE).awaitTermination()
+    assert bag(SR.read_stream_output(spark, out).collect()) == \
+        bag(apply_rules(dedup_readings(readings), SAMPLE_SPEC).collect())
+
+
 def test_hourly_temperature_stream(spark, readings, scratch_dir):
     out, cp = f"{scratch_dir}/out", f"{scratch_dir}/cp"
 
