@@ -339,10 +339,14 @@ def patient_documents_by_patient_job(spark: SparkSession, root: str) -> DataFram
 
 
 def flatten_patient_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Per-patient documents flattened back to one row per event."""
+    """Per-patient documents flattened back to one row per event.
+
+    A patient's events are nested in parts, so that no row has to hold a whole long history.
+    """
     from tableshape.operators.nested import flatten
-    docs = C.patient_documents(_patients(spark, root), _diagnoses(spark, root), by_patient=True)
-    return flatten(docs)
+    events = C.valid_patient_events(_patients(spark, root), _diagnoses(spark, root), distinct_patients=True)
+    parts = events.withColumn("part", F.pmod(F.xxhash64("date", "system", "code"), F.lit(256)))
+    return flatten(C.nest_events(parts, ["patient_id", "birth_date", "gender", "part"]).drop("part"))
 
 
 FLATTEN_PATIENT_DOCUMENTS_SQL = f"""
