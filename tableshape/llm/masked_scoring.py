@@ -15,15 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableshape.llm.text import mix, word_hashes
+from tableshape.llm.text import word_hashes
 from tableshape.sources.tables import read_table
 
 VOCABULARY = 1 << 16
 CLASSES = 64
 WIDTH = 24
 SIDES = (-2, -1, 1, 2)
-# One of so many positions trains the network; a trainer learns from about so many positions.
-TRAIN_EVERY = 32
+# A trainer learns from about so many positions.
 TRAINER_POSITIONS = 400_000
 _SLICE = 1 << 15
 _PAD = CLASSES
@@ -122,14 +121,14 @@ class MaskedModel:
 
 
 def fit_masked_model(docs: DataFrame, rounds: int = 2) -> MaskedModel:
-    """Count all texts, then train on one of ``TRAIN_EVERY`` positions of every text.
+    """Count all texts, then train on every position of every text.
 
     Trainers work side by side, each on its lot of positions, from the same weights; the mean of
     their results starts the next round. More text means more trainers, not larger ones.
     """
     counts = token_counts(docs)
     model = MaskedModel(counts)
-    trainers = math.ceil(counts.sum() / TRAIN_EVERY / TRAINER_POSITIONS) or 1
+    trainers = math.ceil(counts.sum() / TRAINER_POSITIONS) or 1
     classes = model.classes
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,12 +136,8 @@ def fit_masked_model(docs: DataFrame, rounds: int = 2) -> MaskedModel:
             for at in range(0, batch.num_rows, 200):
                 rows = []
                 for text in batch["text"].slice(at, 200):
-                    tokens = _tokens(text.as_py())
-                    own = classes[tokens]
-                    place = mix(tokens.astype(np.uint64) * np.uint64(len(tokens) + 1)
-                                + np.arange(len(tokens), dtype=np.uint64))
-                    chosen = np.flatnonzero(place % np.uint64(TRAIN_EVERY) == 0)
-                    rows.append(np.column_stack([own[chosen], _neighbours(own)[chosen]]))
+                    own = classes[_tokens(text.as_py())]
+                    rows.append(np.column_stack([own, _neighbours(own)]))
                 found = np.concatenate(rows).astype(np.uint8)
                 lot = int(found.sum(dtype=np.int64)) % trainers
                 yield pa.record_batch({"trainer": pa.array([lot]), "windows": pa.array([found.tobytes()])})

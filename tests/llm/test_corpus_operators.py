@@ -180,6 +180,14 @@ def test_shuffled_text_is_less_likely(spark):
     assert (got[3].n_tokens, got[3].log_probability, got[3].mean_log_probability) == (0, 0.0, None)
 
 
+def test_every_position_trains_and_words_have_places_of_their_own(spark):
+    """Two pairs of equally frequent words, each pair only met side by side, in texts of two words."""
+    train = spark.createDataFrame([(k, ("sun moon", "salt pepper")[k % 2]) for k in range(6000)], "doc_id long, text string")
+    model = fit_masked_model(train)
+    fit, swapped = (model.log_probability(t)[1] for t in ("sun moon", "sun pepper"))
+    assert fit > swapped + 2
+
+
 def test_mixture_meets_its_margins(spark, docs):
     rows = mix_documents(spark, docs).collect()
     assert len(rows) == len(TEXTS) and all(0 < r.probability <= 1 for r in rows)
