@@ -1,9 +1,11 @@
 """Masked pseudo-likelihood of whole texts.
 
-A small network sees the words on both sides of a position, not the word itself, and predicts it.
-The sum of the log-probabilities of all words, each given its neighbours, scores a document: text
-unlike the corpus scores low. Words are hashed to ``VOCABULARY`` tokens. The network predicts one
-of ``CLASSES`` classes of equal mass; within a class, corpus counts give the token's share.
+A network sees the words on both sides of a position, not the word itself, and predicts it. The
+sum of the log-probabilities of all words, each given its neighbours, scores a document: text
+unlike the corpus scores low. The vocabulary is counted over all texts and grows with them. Words
+are the leaves of a binary tree with frequent words near the root, and the network decides on each
+branch of the way to a word. The probabilities of all words so add up to one, and a prediction
+takes about as many steps as the word has bits of information.
 """
 
 import math
@@ -12,149 +14,228 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableshape.llm.text import word_hashes
+from tableshape.plans._runtime import fresh_folder
 from tableshape.sources.tables import read_table
 
-VOCABULARY = 1 << 16
-CLASSES = 64
-WIDTH = 24
-SIDES = (-2, -1, 1, 2)
+WIDTH = 16
+SIDES = np.array([-2, -1, 1, 2])
+# Words met less often have too few neighbours to learn from alone: about RARE_FORMS of them share a leaf.
+OWN_LEAF = 20
+RARE_FORMS = 16
 # A trainer learns from about so many positions.
-TRAINER_POSITIONS = 400_000
-_SLICE = 1 << 15
-_PAD = CLASSES
-_SHAPES = [(len(SIDES), CLASSES + 1, WIDTH), (WIDTH,), (WIDTH, CLASSES), (CLASSES,)]
+TRAINER_POSITIONS = 8_000_000
+_BATCH = 2048
+# Rows of weights that are averaged together.
+_BLOCK = 1 << 14
 
 
-def _tokens(text: str | None) -> np.ndarray:
-    return (word_hashes(text)[0] % np.uint64(VOCABULARY)).astype(np.int64)
-
-
-def _unpack(flat: np.ndarray) -> list[np.ndarray]:
-    ends = np.cumsum([math.prod(s) for s in _SHAPES])
-    return [part.reshape(s) for part, s in zip(np.split(flat.astype(np.float32), ends[:-1]), _SHAPES)]
-
-
-def first_weights() -> np.ndarray:
-    """The common start of all trainers."""
-    size = sum(math.prod(s) for s in _SHAPES)
-    return np.random.default_rng(11).normal(0, 0.1, size).astype(np.float32)
-
-
-def _forward(weights: list[np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden values and log-probabilities of all classes for rows of neighbour classes."""
-    inputs, bias, outputs, shift = weights
-    hidden = np.tanh(sum(inputs[k][around[:, k]] for k in range(len(SIDES))) + bias)
-    scores = hidden @ outputs + shift
-    scores -= scores.max(1, keepdims=True)
-    return hidden, scores - np.log(np.exp(scores).sum(1, keepdims=True))
-
-
-def _neighbours(classes: np.ndarray) -> np.ndarray:
-    padded = np.concatenate([[_PAD] * 2, classes, [_PAD] * 2])
-    return np.stack([padded[2 + s:2 + s + len(classes)] for s in SIDES], 1)
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """(word, n) for every word form of all texts, by hash."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counted() -> pa.RecordBatch:
+            words, n = np.unique(np.concatenate(held), return_counts=True)
+            return pa.record_batch({"word": pa.array(words.view(np.int64)), "n": pa.array(n, pa.int64())})
 
+        held, size = [np.empty(0, np.uint64)], 0
+        for batch in batches:
+            for text in batch["text"]:
+                held.append(word_hashes(text.as_py())[0])
+                size += len(held[-1])
+                if size > 4_000_000:
+                    yield counted()
+                    held, size = [np.empty(0, np.uint64)], 0
+        yield counted()
 
-def train(flat: np.ndarray, windows: np.ndarray, epochs: int = 3, rate: float = 0.5) -> np.ndarray:
-    """Weights after gradient descent on rows of (class, neighbour classes)."""
-    weights = [w.copy() for w in _unpack(flat)]
-    inputs, bias, outputs, shift = weights
-    order = np.random.default_rng(5)
-    for epoch in range(epochs):
-        rows = windows[order.permutation(len(windows))]
-        for batch in np.array_split(rows, math.ceil(len(rows) / 256)) if len(rows) else []:
-            target, around = batch[:, 0], batch[:, 1:]
-            hidden, logs = _forward(weights, around)
-            slope = np.exp(logs)
-            slope[np.arange(len(batch)), target] -= 1
-            slope *= rate / (1 + epoch) / len(batch)
-            back = (slope @ outputs.T) * (1 - hidden ** 2)
-            outputs -= hidden.T @ slope
-            shift -= slope.sum(0)
-            bias -= back.sum(0)
-            for k in range(len(SIDES)):
-                np.subtract.at(inputs[k], around[:, k], back)
-    return np.concatenate([w.ravel() for w in weights])
+    return (docs.select("text").mapInArrow(count, "word long, n long")
+            .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def token_counts(docs: DataFrame) -> np.ndarray:
-    """How often each token occurs in all texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(VOCABULARY, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                np.add.at(total, _tokens(text.as_py()), 1)
-        seen = np.flatnonzero(total)
-        yield pa.record_batch({"token": pa.array(seen), "n": pa.array(total[seen])})
+def _tree(mass: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Ways from the root to each leaf, where every branch halves the mass as well as it can.
 
-    counts = np.zeros(VOCABULARY, np.int64)
-    found = (docs.select("text").mapInArrow(count, "token long, n long")
-             .groupBy("token").agg(F.sum("n").alias("n")).toPandas())
-    counts[found["token"].to_numpy(int)] = found["n"]
-    return counts
+    Returns where each leaf's way starts, its branches, whether it goes right there, and the log
+    odds of going right by mass alone. A branch is named by the first leaf on its right.
+    """
+    ends = np.concatenate([[0.0], np.cumsum(mass)])
+    leaf = np.arange(len(mass))
+    low, high = np.zeros(len(mass), np.int64), np.full(len(mass), len(mass))
+    odds = np.zeros(len(mass), np.float32)
+    steps = []
+    while len(leaf := leaf[high[leaf] - low[leaf] > 1]):
+        a, b = low[leaf], high[leaf]
+        middle = np.clip(np.searchsorted(ends, (ends[a] + ends[b]) / 2), a + 1, b - 1)
+        odds[middle] = np.log((ends[b] - ends[middle]) / (ends[middle] - ends[a]))
+        right = leaf >= middle
+        low[leaf], high[leaf] = np.where(right, middle, a), np.where(right, b, middle)
+        steps.append((leaf, middle, right))
+    if not steps:
+        return np.zeros(len(mass) + 1, np.int64), np.empty(0, np.int32), np.empty(0, bool), odds
+    leaves, branches, rights = map(np.concatenate, zip(*steps))
+    order = np.argsort(leaves, kind="stable")
+    starts = np.concatenate([[0], np.cumsum(np.bincount(leaves, minlength=len(mass)))])
+    return starts, branches[order].astype(np.int32), rights[order], odds
+
+
+def _sums(rows: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """Sums of runs of rows; column by column, which is several times faster."""
+    return np.add.reduceat(np.ascontiguousarray(rows.T), begin, axis=1).T
 
 
 class MaskedModel:
-    """Token classes, shares within classes and network weights."""
+    """Vocabulary, its tree and the network's weights.
 
-    def __init__(self, counts: np.ndarray):
-        mass = counts + 1.0
-        by_count = np.argsort(-mass, kind="stable")
-        before = np.cumsum(mass[by_count]) - mass[by_count]
-        self.classes = np.empty(VOCABULARY, np.int64)
-        self.classes[by_count] = before * CLASSES // mass.sum()
-        self.share = np.log(mass / np.bincount(self.classes, mass, CLASSES)[self.classes])
-        self.weights = first_weights()
+    ``words`` and ``counts`` are the words with a leaf of their own; ``rare_forms`` other words
+    make up ``rare_total`` positions.
+    """
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray, rare_forms: int, rare_total: int):
+        by_count = np.lexsort((words, -counts))
+        self.words = np.sort(words)
+        self.leaves = np.empty(len(words), np.int32)
+        self.leaves[np.searchsorted(self.words, words[by_count])] = np.arange(len(words))
+        # One more form stands for all words that the corpus does not hold.
+        self.rare = math.ceil((rare_forms + 1) / RARE_FORMS)
+        self.rare_share = math.log(self.rare / (rare_forms + 1))
+        mass = np.concatenate([counts[by_count], np.full(self.rare, (rare_total + 1) / self.rare)])
+        self.size = len(mass)
+        self.starts, self.branches, self.rights, self.odds = _tree(mass)
+        # Rows: word vectors and one for the outside of a text, branch vectors, the layer between, its shift.
+        self.weights = np.zeros((2 * self.size + 1 + len(SIDES) * WIDTH + 1, WIDTH), np.float32)
+        random = np.random.default_rng(11)
+        self.weights[:self.size] = random.normal(0, 0.3, (self.size, WIDTH))
+        self.weights[2 * self.size + 1:-1] = random.normal(0, 0.3, (len(SIDES) * WIDTH, WIDTH))
+
+    def tokens(self, text: str | None) -> np.ndarray:
+        """The leaf of each word of a text."""
+        hashes = word_hashes(text)[0]
+        rare = (len(self.words) + hashes % np.uint64(self.rare)).astype(np.int32)
+        if not len(self.words):
+            return rare
+        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        return np.where(self.words[at] == hashes, self.leaves[at], rare)
+
+    def padded(self, tokens: np.ndarray) -> np.ndarray:
+        """Tokens with the outside of the text on both sides."""
+        return np.pad(tokens, 2, constant_values=self.size).astype(np.int32)
+
+    def ways(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Branches on the ways to leaves, end to end: place of the leaf, branch, right; and each way's start."""
+        first = self.starts[leaves]
+        lengths = self.starts[leaves + 1] - first
+        begin = np.cumsum(lengths) - lengths
+        at = np.arange(int(lengths.sum())) + np.repeat(first - begin, lengths)
+        return np.repeat(np.arange(len(leaves)), lengths), self.branches.take(at), self.rights.take(at), begin
+
+    def forward(self, weights: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Neighbours' vectors side by side and the hidden values."""
+        inputs = weights.take(around, 0).reshape(len(around), -1)
+        return inputs, np.tanh(inputs @ weights[2 * self.size + 1:-1] + weights[-1])
 
     def log_probability(self, text: str | None) -> tuple[int, float]:
         """Number of words and the sum of their log-probabilities given both sides."""
-        tokens = _tokens(text)
-        classes, total = self.classes[tokens], float(self.share[tokens].sum())
-        around, weights = _neighbours(classes), _unpack(self.weights)
-        for at in range(0, len(tokens), _SLICE):
-            logs = _forward(weights, around[at:at + _SLICE])[1]
-            total += float(logs[np.arange(len(logs)), classes[at:at + _SLICE]].sum(dtype=float))
+        tokens = self.tokens(text)
+        stream = self.padded(tokens)
+        total = self.rare_share * int((tokens >= len(self.words)).sum())
+        for at in range(0, len(tokens) if self.size > 1 else 0, _BATCH):
+            some = tokens[at:at + _BATCH]
+            hidden = self.forward(self.weights, stream[np.arange(at, at + len(some))[:, None] + 2 + SIDES])[1]
+            place, branch, right, _ = self.ways(some)
+            score = self.odds.take(branch) + np.einsum(
+                "ij,ij->i", self.weights.take(self.size + 1 + branch, 0), hidden.take(place, 0))
+            wrong = np.where(right, -score, score)
+            total -= float((np.maximum(wrong, 0) + np.log(1 + np.exp(-np.abs(wrong)))).sum(dtype=float))
         return len(tokens), total
 
+    def train(self, stream: np.ndarray, rate: float = 0.1) -> np.ndarray:
+        """Weights after one pass over all positions of padded texts, in random order."""
+        weights = self.weights.copy()
+        squares = np.full(len(weights), 1e-6, np.float32)
+
+        def climb(rows: np.ndarray, slopes: np.ndarray) -> None:
+            """Add up the slopes of each row and step by them, in less and less wide steps (Adagrad)."""
+            order = np.argsort(rows)
+            ordered = rows.take(order)
+            begin = np.flatnonzero(np.diff(ordered, prepend=-1))
+            own = ordered.take(begin)
+            total = _sums(slopes.take(order, 0), begin)
+            squares[own] += (total ** 2).mean(1)
+            weights[own] += rate * total / np.sqrt(squares[own])[:, None]
+
+        places = np.random.default_rng(5).permutation(np.flatnonzero(stream != self.size))
+        middle = np.arange(2 * self.size + 1, len(weights))
+        for at in range(0, len(places) if self.size > 1 else 0, _BATCH):
+            some = places[at:at + _BATCH]
+            around = stream[some[:, None] + SIDES]
+            inputs, hidden = self.forward(weights, around)
+            place, branch, right, begin = self.ways(stream[some])
+            vectors, reached = weights.take(self.size + 1 + branch, 0), hidden.take(place, 0)
+            score = self.odds.take(branch) + np.einsum("ij,ij->i", vectors, reached)
+            slope = (right - 1 / (1 + np.exp(-score))).astype(np.float32)[:, None]
+            back = _sums(slope * vectors, begin) * (1 - hidden ** 2)
+            to_inputs = (back @ weights[middle[:-1]].T).reshape(-1, WIDTH)
+            climb(self.size + 1 + branch, slope * reached)
+            climb(around.ravel(), to_inputs)
+            climb(middle, np.concatenate([inputs.T @ back, back.sum(0)[None]]))
+        return weights
+
 
 def fit_masked_model(docs: DataFrame, rounds: int = 2) -> MaskedModel:
-    """Count all texts, then train on every position of every text.
+    """Count all words, then train on every position of every text, once per round.
 
-    Trainers work side by side, each on its lot of positions, from the same weights; the mean of
-    their results starts the next round. More text means more trainers, not larger ones.
+    Trainers work side by side, each on its lot of texts, from the same weights; the mean of their
+    changes to each row starts the next round. More text means more trainers, not larger ones.
     """
-    counts = token_counts(docs)
-    model = MaskedModel(counts)
-    trainers = math.ceil(counts.sum() / TRAINER_POSITIONS) or 1
-    classes = model.classes
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    spark = docs.sparkSession
+    folder = fresh_folder(spark, "word-counts")
+    _word_counts(docs).write.parquet(folder)
+    counts = spark.read.parquet(folder)
+    own = counts.where(F.col("n") >= OWN_LEAF).toPandas()
+    forms, positions = counts.where(F.col("n") < OWN_LEAF).agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    model = MaskedModel(own["word"].to_numpy(np.int64).view(np.uint64), own["n"].to_numpy(np.int64), forms, positions)
+    trainers = math.ceil((int(own["n"].sum()) + positions) / TRAINER_POSITIONS) or 1
+    shared = spark.sparkContext.broadcast(model)
+
+    def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lot, start = TaskContext.get().partitionId(), shared.value
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                rows = []
-                for text in batch["text"].slice(at, 200):
-                    own = classes[_tokens(text.as_py())]
-                    rows.append(np.column_stack([own, _neighbours(own)]))
-                found = np.concatenate(rows).astype(np.uint8)
-                lot = int(found.sum(dtype=np.int64)) % trainers
-                yield pa.record_batch({"trainer": pa.array([lot]), "windows": pa.array([found.tobytes()])})
-
-    lots = docs.select("text").mapInArrow(windows, "trainer long, windows binary")
+            for at in range(0, batch.num_rows, 100):
+                found = np.concatenate([start.padded(start.tokens(t.as_py())) for t in batch["text"].slice(at, 100)])
+                lot += 1
+                yield pa.record_batch({"trainer": pa.array([lot % trainers]), "stream": pa.array([found.tobytes()])})
+
+    folder = fresh_folder(spark, "word-streams")
+    docs.select("text").mapInArrow(streams, "trainer long, stream binary").write.parquet(folder)
+    lots = spark.read.parquet(folder)
     for _ in range(rounds):
-        start = model.weights
+        current = spark.sparkContext.broadcast(model)
 
         def learn(lot: pd.DataFrame) -> pd.DataFrame:
-            rows = np.frombuffer(b"".join(sorted(lot["windows"])), np.uint8).reshape(-1, 1 + len(SIDES))
-            return pd.DataFrame({"weights": [train(start, rows.astype(np.int64))]})
-
-        mean = (lots.groupBy("trainer").applyInPandas(learn, "weights array<float>")
-                .select(F.posexplode("weights").alias("k", "w")).groupBy("k").agg(F.avg("w").alias("w"))
-                .toPandas().sort_values("k"))
-        if len(mean):
-            model.weights = mean["w"].to_numpy(np.float32)
+            start = current.value
+            change = start.train(np.frombuffer(b"".join(sorted(lot["stream"])), np.int32)) - start.weights
+            blocks = range(0, len(change), _BLOCK)
+            return pd.DataFrame({"block": blocks, "change": [
+                change[k:k + _BLOCK].astype(np.float16).tobytes() for k in blocks]})
+
+        def mean(block: pd.DataFrame) -> pd.DataFrame:
+            total, changed = 0, 0
+            for raw in block["change"]:
+                change = np.frombuffer(raw, np.float16).reshape(-1, WIDTH).astype(np.float32)
+                total, changed = total + change, changed + change.any(1)
+            return pd.DataFrame({"block": block["block"][:1], "change": [
+                (total / np.maximum(changed, 1)[:, None]).astype(np.float32).tobytes()]})
+
+        changes = (lots.groupBy("trainer").applyInPandas(learn, "block long, change binary")
+                   .groupBy("block").applyInPandas(mean, "block long, change binary"))
+        weights = model.weights.copy()
+        for block, change in changes.toLocalIterator():
+            rows = np.frombuffer(change, np.float32).reshape(-1, WIDTH)
+            weights[block:block + len(rows)] += rows
+        model.weights = weights
     return model
 
 
@@ -163,9 +244,11 @@ def score_texts(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     A text without words, NULL too, has no tokens, the sum 0 and no mean.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.log_probability(t.as_py()) for t in batch["text"]]
+            found = [shared.value.log_probability(t.as_py()) for t in batch["text"]]
             yield pa.record_batch({
                 "doc_id": batch["doc_id"], "n_tokens": pa.array([n for n, _ in found], pa.int64()),
                 "log_probability": pa.array([s for _, s in found], pa.float64()),

@@ -188,6 +188,16 @@ def test_every_position_trains_and_words_have_places_of_their_own(spark):
     assert fit > swapped + 2
 
 
+def test_word_probabilities_add_up_to_one(spark):
+    words = [f"w{k}" for k in range(40)]
+    texts = [" ".join(RNG.choice(words[:30], 50)) for _ in range(40)] + [" ".join(words[30:])]
+    model = fit_masked_model(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert len(model.words) == 30 and len({*model.tokens(" ".join(words[:30]))}) == 30
+    # A single word has no neighbours; one form more stands for unknown words.
+    alone = [np.exp(model.log_probability(w)[1]) for w in [*words, "unknown"]]
+    assert sum(alone) == pytest.approx(1, abs=1e-4)
+
+
 def test_mixture_meets_its_margins(spark, docs):
     rows = mix_documents(spark, docs).collect()
     assert len(rows) == len(TEXTS) and all(0 < r.probability <= 1 for r in rows)
