@@ -101,9 +101,11 @@ SENTENCES = [
 ]
 
 
-# Each signature holds one of these; texts without any are not searched.
+# Each signature holds one of these or ``GRANT``; texts without any are not searched.
 ANCHORS = ["licen", "spdx", "gpl", "bsd", "mozilla", "apache", "creative", "permission",
            "redistribution", "foundation", "domain", "reserved"]
+# How a license is named without the word itself, as in "available under CC BY 4.0".
+GRANT = rf"(?:released|distributed|available|published){GAPS}under"
 
 
 def _keyword(name: str) -> str:
@@ -171,7 +173,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     counts as empty. Columns other than doc_id are left behind.
     """
     body = F.coalesce("text", F.lit(""))
-    held = let(F.lower(body), lambda t: reduce(or_, [F.contains(t, F.lit(a)) for a in ANCHORS]))
+    held = let(F.lower(body), lambda t: reduce(or_, [F.contains(t, F.lit(a)) for a in ANCHORS]) | (
+        F.contains(t, F.lit("under")) & t.rlike(GRANT)))
     lower = F.translate(body, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     normal = F.concat(F.lit(" "), F.btrim(F.regexp_replace(lower, GAPS, " "), F.lit(" ")), F.lit(" "))
     base = let(F.split(F.btrim(F.col("normal"), F.lit(" ")), " "), lambda words: F.flatten(F.array(*[

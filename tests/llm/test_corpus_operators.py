@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tableshape.llm.decision_list import text_statistics
 from tableshape.llm.jaccard_join import similar_sets
-from tableshape.llm.license_scan import scan_licenses
+from tableshape.llm.license_scan import scan_licenses, signatures
 from tableshape.llm.masked_scoring import fit_masked_model, score_texts
 from tableshape.llm.mixing import mix_documents
 from tableshape.llm.packing import pack_documents, pack_lengths
@@ -158,6 +158,25 @@ def test_license_phrases_and_signatures(docs):
     assert got[0].n_words == 0 and got[0].labels == [] and got[0].score == 0
 
 
+def example_of(pattern, k):
+    """A text that a signature matches, with the k-th choice wherever it has several."""
+    text = pattern.replace("(?<= )", "").replace("(?= )", "")
+    while "(" in text:
+        text = re.sub(r"\(\?:([^()]*)\)(\??)", lambda m: "" if m[2] else (c := m[1].split("|"))[k % len(c)], text)
+    text = re.sub(r"\\w\+?", "x", re.sub(r"\\d\+?", "1", text))
+    return re.sub(r".\?", "", re.sub(r"\[(.)[^]]*\][+?]?", r"\1", text))
+
+
+def test_an_example_of_every_license_signature_is_found(spark):
+    texts = sorted({example_of(pattern, k) for _, _, pattern, _, _ in signatures() for k in range(5)})
+    assert "available under cc by" in texts and "released under mit" in texts
+    assert all(any(re.search(s[2], f" {t} ") for s in signatures()) for t in texts)
+    # Line ends and capitals as in real notices.
+    rows = [(k, t.upper().replace(" ", "\n ")) for k, t in enumerate(texts)]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [texts[r.doc_id] for r in found if not r.score] == []
+
+
 def test_quality_ranking_tells_held_out_noise_from_prose(spark):
     good = [" ".join(RNG.choice(WORDS, 50)) + "." for _ in range(60)]
     bad = [" ".join(w + "###" for w in RNG.choice(WORDS, 50)) for _ in range(60)]
