@@ -22,30 +22,55 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return accepted_texts(docs, ranking)
 
 
-def _without(spark: SparkSession, docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the ids of ``rejected``, stored first so that Spark knows their size.
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs``, read from parquet files, with a number of its own for each row in ``row_key``.
 
-    Few ids are then broadcast and many joined by shuffling, as the session's threshold says.
+    File and place in the file name a row, so each read gives it the same number, whatever its
+    doc_id is and however often that occurs.
+    """
+    placed = docs.withColumns({"_file": F.col("_metadata.file_path"), "_place": F.col("_metadata.row_index")})
+    files = sorted(r[0] for r in placed.select("_file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(
+        [(path, k << 40) for k, path in enumerate(files)], "_file string, _first long")
+    return (placed.join(F.broadcast(numbers), "_file")
+            .select(*docs.columns, (F.col("_first") + F.col("_place")).alias("row_key")))
+
+
+def _without(spark: SparkSession, keyed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``keyed`` without the row keys of ``rejected``, stored first so that Spark knows their size.
+
+    Few keys are then broadcast and many joined by shuffling, as the session's threshold says.
     """
     folder = fresh_folder(spark, "corpus-rejected")
-    rejected.select("doc_id").write.parquet(folder)
-    return docs.join(spark.read.parquet(folder), "doc_id", "left_anti").select(docs.columns)
+    rejected.select("row_key").write.parquet(folder)
+    return keyed.join(spark.read.parquet(folder), "row_key", "left_anti").drop("row_key")
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the learned decision list rejects."""
     labels = read_table(spark, sf_dir, "labels", ["doc_id", "quality"])
-    rejected = judge_texts(spark, docs, labels).where("not kept")
-    return _without(spark, docs, rejected)
+    keyed = _with_row_key(docs)
+    rejected = judge_texts(spark, keyed, labels, keys=("row_key",)).where("not kept")
+    return _without(spark, keyed, rejected)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least doc_id of each group of near duplicates.
+    """Keep one row of each group of near duplicates, the one with the least doc_id.
 
-    Near duplicates share 80 % of their five-word shingles, directly or over others.
+    Near duplicates share 80 % of their five-word shingles, directly or over others. Rows without
+    a doc_id come last; among rows with the same doc_id the first stays.
     """
-    copies = similar_sets(spark, docs, words=5, percent=80).where("doc_id <> component_id")
-    return _without(spark, docs, copies)
+    keyed = _with_row_key(docs)
+    folder = fresh_folder(spark, "corpus-groups")
+    (similar_sets(spark, keyed.select(F.col("row_key").alias("doc_id"), "text"), words=5, percent=80)
+     .select(F.col("doc_id").alias("row_key"), "component_id").write.parquet(folder))
+    groups = spark.read.parquet(folder)
+    shared = groups.where("row_key <> component_id").select("component_id").distinct()
+    members = groups.join(shared, "component_id").join(keyed.select("row_key", "doc_id"), "row_key")
+    first = members.groupBy("component_id").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("kept"))
+    copies = members.join(first, "component_id").where("row_key <> kept.row_key")
+    return _without(spark, keyed, copies)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -183,15 +183,17 @@ def first_rule(rules: list[list[Condition]]) -> Column:
     return found
 
 
-def judge_texts(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
+def judge_texts(spark: SparkSession, docs: DataFrame, labels: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """doc_id, text statistics, ``base_failed``, ``rule`` and ``kept`` for each row of ``docs``.
 
+    The columns ``keys`` of ``docs`` stay too.
+
     Rules are learned from the documents that ``labels`` (doc_id, quality) marks. Texts of
     fewer than 10 words, or with over a fifth of their words in repeated windows, fail without
     any rule. Documents without a label or id are judged like all others.
     """
     folder = fresh_folder(spark, "text-statistics")
-    (text_statistics(docs.select("doc_id", "text")).select("doc_id", "distinct_words", *BASE_COLUMNS, (
+    (text_statistics(docs.select("doc_id", "text", *keys)).select("doc_id", *keys, "distinct_words", *BASE_COLUMNS, (
         (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     ).alias("base_failed")).write.parquet(folder))
     stats = spark.read.parquet(folder)
