@@ -210,6 +210,8 @@ def fit_masked_model(docs: DataFrame, rounds: int = 2) -> MaskedModel:
 
     folder = fresh_folder(spark, "word-streams")
     docs.select("text").mapInArrow(streams, "trainer long, stream binary").write.parquet(folder)
+    # Each executor keeps copies of a model that is sent to it on disk, until it is destroyed.
+    shared.destroy()
     lots = spark.read.parquet(folder)
     for _ in range(rounds):
         current = spark.sparkContext.broadcast(model)
@@ -236,6 +238,7 @@ def fit_masked_model(docs: DataFrame, rounds: int = 2) -> MaskedModel:
             rows = np.frombuffer(change, np.float32).reshape(-1, WIDTH)
             weights[block:block + len(rows)] += rows
         model.weights = weights
+        current.destroy()
     return model
 
 
