@@ -2,13 +2,12 @@
 
 Two words are alike when they share subsequences of three letters; a subsequence weighs less the
 more letters lie between its own. Inserted letters and signs therefore cost an insult little of its
-likeness. Sentences are compared by the likeness of their words. The machine does not compare
-with all training sentences but with a few landmark words (Nyström's method), so scoring a text
-takes time in proportion to its length.
+likeness. The machine does not compare with all training words but with a few landmarks (Nyström's
+method), so scoring a text takes time in proportion to its length.
 
-Labels say which texts are toxic, not which sentences. In a toxic text the sentence nearest to the
-landmarks counts as toxic; in a clean text every sentence is clean. A text is as toxic as its worst
-sentence.
+Labels say which texts are toxic, not which words. Words near those that toxic texts hold much more
+often than clean ones are learned as toxic where the text is labelled so, and as clean elsewhere. The
+toxic words of a sentence add up, and a text is as toxic as its worst sentence.
 """
 
 import re
@@ -25,9 +24,13 @@ from tableshape.sources.tables import read_table
 # Weight of a subsequence for each letter it spans, and the most letters it may span.
 DECAY, SPAN = 0.8, 7
 # Likeness is raised to this power, so that only close words count.
-SHARPNESS = 4
+SHARPNESS = 3
+# Words less alike than this count as unlike.
+LEAST = 0.3
 # Landmarks that mark toxic texts, and frequent words of clean texts.
 TOXIC_MARKS, CLEAN_MARKS = 32, 16
+# Words of each labelled text that the machine learns from; those of a toxic text must be so like a mark.
+NEAREST, NEAR = 5, 0.3
 # A sentence without an end is cut after so many words.
 SENTENCE_WORDS = 40
 # Words whose scores a task remembers, and words that are compared at once.
@@ -46,8 +49,8 @@ def _letters(word: str) -> str:
     return word if word.isalpha() else "".join(filter(str.isalpha, word))
 
 
-def _subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of all subsequences (letters x steps, 0: none), and first letter and norm of each word."""
+def _subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all subsequences (letters x steps, 0: none), and the first letter of each word."""
     joined = "".join("\0" + w for w in words)
     points = np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
     codes = np.where((points >= 97) & (points < 123), points - 96, 28 + points % 36)
@@ -59,8 +62,20 @@ def _subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     keys = np.zeros((len(codes), len(_STEPS)), np.int64)
     for column, (j, k) in enumerate(_STEPS):
         keys[:, column] = np.where(at + k < ends, (codes * 64 + padded[at + j]) * 64 + padded[at + k], 0)
-    norms = np.sqrt(np.add.reduceat(((keys > 0) * _WEIGHTS ** 2).sum(1), first)) if len(first) else np.zeros(0)
-    return keys, first, np.maximum(norms, 1e-9)
+    return keys, first
+
+
+def _norms(keys: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Length of each word's vector of subsequence weights; a repeated subsequence adds up."""
+    owner = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(keys))))
+    marked = np.where(keys > 0, owner[:, None] * 64 ** 3 + keys, -1).ravel()
+    order = np.argsort(marked, kind="stable")
+    order = order[np.searchsorted(marked[order], 0):]
+    heads = np.flatnonzero(np.diff(marked[order], prepend=-1))
+    if not len(heads):
+        return np.ones(len(first))
+    sums = np.add.reduceat(_WEIGHTS[order % len(_STEPS)], heads)
+    return np.sqrt(np.maximum(np.bincount(marked[order[heads]] // 64 ** 3, sums.astype(float) ** 2, len(first)), 1e-9))
 
 
 class Landmarks:
@@ -68,21 +83,21 @@ class Landmarks:
 
     def __init__(self, words: list[str]):
         self.words = words
-        keys, first, norms = _subsequences(words)
+        keys, first = _subsequences(words)
         known = np.unique(keys)
         known = known[known > 0]
         self.place = np.zeros(64 ** 3, np.int32)
         self.place[known] = np.arange(1, len(known) + 1)
         self.table = np.zeros((len(known) + 1, len(words)), np.float32)
         owner = np.repeat(np.arange(len(words)), np.diff(np.append(first, len(keys))))
-        np.add.at(self.table, (self.place[keys], owner[:, None]), _WEIGHTS / norms[owner, None])
+        np.add.at(self.table, (self.place[keys], owner[:, None]), _WEIGHTS / _norms(keys, first)[owner, None])
         self.table[0] = 0
 
     def likeness(self, words: list[str]) -> np.ndarray:
-        """Words x landmarks, near 0 to 1."""
+        """Words x landmarks, 0 to 1: the cosine of the subsequence weights, 0 if below ``LEAST``, sharpened."""
         out = np.zeros((len(words), len(self.words)), np.float32)
         for start in range(0, len(words), _AT_ONCE):
-            keys, first, norms = _subsequences([_letters(w) for w in words[start:start + _AT_ONCE]])
+            keys, first = _subsequences([_letters(w) for w in words[start:start + _AT_ONCE]])
             places = self.place[keys]
             rows, steps = np.nonzero(places)
             if not len(rows):
@@ -90,7 +105,16 @@ class Landmarks:
             owner = np.searchsorted(first, rows, "right") - 1
             heads = np.flatnonzero(np.diff(owner, prepend=-1))
             shared = np.add.reduceat(self.table[places[rows, steps]] * _WEIGHTS[steps, None], heads)
-            out[start + owner[heads]] = shared / norms[owner[heads], None]
+            # Without repeats the length follows from the number of subsequences; repeats only add to it.
+            least = np.sqrt(np.add.reduceat((keys > 0) @ _WEIGHTS ** 2, first))[owner[heads]]
+            close = shared.max(1) >= LEAST * least
+            near, shared = owner[heads][close], shared[close]
+            if len(near):
+                lengths = np.diff(np.append(first, len(keys)))[near]
+                begins = np.cumsum(lengths) - lengths
+                at = np.arange(lengths.sum()) + np.repeat(first[near] - begins, lengths)
+                shared /= _norms(keys[at], begins)[:, None]
+                out[start + near] = np.where(shared >= LEAST, shared, 0)
         return out ** SHARPNESS
 
 
@@ -125,7 +149,7 @@ class ToxicityModel:
         self.known: dict[str, float] = {}
 
     def margins(self, texts: Iterable[str | None]) -> np.ndarray:
-        """The margin of each text's worst sentence; that of no words for an empty text."""
+        """What the toxic words of each text's worst sentence add up to; 0 for a text without any."""
         out = []
         for some in _groups(texts):
             parts = [list(sentences(text)) for text in some]
@@ -133,9 +157,9 @@ class ToxicityModel:
             if len(self.known) + len(words) > _REMEMBERED:
                 self.known = {}
             new = [w for w in words if w not in self.known]
-            self.known.update(zip(new, (self.landmarks.likeness(new) @ self.weights).tolist()))
+            self.known.update(zip(new, np.maximum(0, self.landmarks.likeness(new) @ self.weights + self.bias).tolist()))
             score = self.known.__getitem__
-            out += [self.bias + max((sum(map(score, sentence)) for sentence in text), default=0.0) for text in parts]
+            out += [max((sum(map(score, sentence)) for sentence in text), default=0.0) for text in parts]
         return np.array(out)
 
     def scores(self, texts: Iterable[str | None]) -> np.ndarray:
@@ -183,7 +207,7 @@ def _marking_words(labelled: DataFrame) -> tuple[list, list]:
     counts = (labelled.select("toxic", F.explode(words).alias("word")).where("length(word) between 2 and 40")
               .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")))
     expected = F.col("clean") * (n_toxic / n_clean) + 1
-    marks = counts.select("word", ((F.col("toxic") - expected) / F.sqrt(expected)).alias("excess")).where("excess > 0")
+    marks = counts.select("word", ((F.col("toxic") - expected) / F.sqrt(expected)).alias("excess")).where("excess >= 3")
     return ([tuple(r) for r in marks.orderBy(F.desc("excess"), "word").limit(3000).collect()],
             [tuple(r) for r in counts.select("word", "clean").orderBy(F.desc("clean"), "word").limit(300).collect()])
 
@@ -192,7 +216,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 6_000)
     """Fit on at most ``max_labelled`` labelled documents, chosen by a hash of their id.
 
     ``docs`` has doc_id and text; ``labels`` has doc_id and toxic (0 or 1). Rows with a NULL in one of
-    these are left out. Driver and broadcasts hold the chosen labels and three sentences of each text.
+    these are left out. Driver and broadcasts hold the chosen labels and a few words' likeness for each text.
     """
     chosen = (labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
               .where("doc_id is not null and toxic in (0, 1)")
@@ -204,28 +228,31 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 6_000)
     if not marks:
         return ToxicityModel()
     landmarks = Landmarks(marks + [w for w in choose_landmarks(clean_words, CLEAN_MARKS) if w not in marks])
-    n_marks = len(marks)
+    excess = {_letters(word): value for word, value in reversed(toxic_words)}
+    strength = np.array([excess[w] for w in marks])
 
-    def nearest_sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def nearest_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The likeness to all landmarks of the words of each text that are nearest to the toxic marks."""
         for batch in batches:
-            label, rows = [], []
-            for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
-                parts = [words for words in sentences(text.as_py()) if words]
-                if not parts:
-                    continue
-                starts = np.cumsum([0, *map(len, parts[:-1])])
-                sums = np.add.reduceat(landmarks.likeness([w for words in parts for w in words]), starts)
-                nearest = np.argsort(-sums[:, :n_marks].max(1), kind="stable")[:1 if toxic else 3]
-                label += [toxic] * len(nearest)
-                rows += sums[nearest].tolist()
-            yield pa.record_batch({"toxic": pa.array(label, pa.int32()), "features": pa.array(rows, pa.list_(pa.float32()))})
-
-    rows = labelled.mapInArrow(nearest_sentences, "toxic int, features array<float>").toPandas()
+            rows = []
+            for text in batch["text"]:
+                like = landmarks.likeness(sorted({w for words in sentences(text.as_py()) for w in words}) or [""])
+                nearest = np.argsort(-(like[:, :len(marks)] * strength).max(1), kind="stable")[:NEAREST]
+                rows.append(like[nearest].ravel().tolist())
+            yield pa.record_batch({"toxic": batch["toxic"], "features": pa.array(rows, pa.list_(pa.float32()))})
+
+    rows = labelled.mapInArrow(nearest_words, "toxic int, features array<float>").toPandas()
     rows = rows.sort_values(["toxic", "features"], key=lambda c: c.map(str))
+    words = np.concatenate([np.reshape(f, (-1, len(landmarks.words))) for f in rows["features"]])
+    toxic = np.repeat(rows["toxic"] == 1, rows["features"].map(len) // len(landmarks.words)).to_numpy()
+    known = ~toxic | (words[:, :len(marks)].max(1) >= NEAR)
+    # Marks with a letter put in, half as many as words met in toxic texts, so that such words count too.
+    altered = landmarks.likeness([w[:k] + "x" + w[k:] for w in marks for k in range(1, len(w))])
+    altered = np.resize(altered, (int(toxic[known].sum()) // 2, altered.shape[1]))
     # Nyström: whitening by the landmarks' own likeness makes a plain dot product of the kernel.
     values, vectors = np.linalg.eigh(landmarks.likeness(landmarks.words).astype(float))
-    whiten = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
-    weights, bias = fit_machine(np.stack(rows["features"]) @ whiten, rows["toxic"].to_numpy() == 1)
+    whiten = vectors / np.sqrt(np.maximum(values, 1e-2)) @ vectors.T
+    weights, bias = fit_machine(np.concatenate([words[known], altered]) @ whiten, np.append(toxic[known], [True] * len(altered)))
     model = ToxicityModel(landmarks, (whiten @ weights).astype(np.float32), bias)
 
     def margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,11 +261,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 6_000)
 
     found = labelled.mapInArrow(margins, "toxic int, margin double").toPandas().sort_values(["margin", "toxic"])
     margin, toxic = found["margin"].to_numpy(), found["toxic"].to_numpy() == 1
-    # Wrong verdicts for a cut below each text, and above all of them.
+    # Wrong verdicts for a cut below each text, and above all of them. Of the best cuts the lowest is taken,
+    # and nearer to the clean text below it: altered insults score less than those that texts hold.
     wrong = np.append(0, np.cumsum(toxic)) + np.append(np.cumsum(~toxic[::-1])[::-1], 0)
-    best = np.flatnonzero(wrong == wrong.min())
-    best = int(best[len(best) // 2])
-    model.cut = float(margin[max(0, best - 1):best + 1].mean())
+    best = int(wrong.argmin())
+    below, above = margin[max(0, best - 1)], margin[min(best, len(margin) - 1)]
+    model.cut = float(below + (above - below) / 4)
     model.scale = 4 / max(1e-6, float(np.median(margin[toxic])) - float(np.median(margin[~toxic])))
     model.known = {}
     return model

@@ -42,7 +42,7 @@ class Forest:
     def build(cls, vectors: np.ndarray, parts: int) -> "Forest":
         """``vectors``: whole numbers, vectors x components."""
         n, width = len(vectors), vectors.shape[1] // parts
-        points = vectors.reshape(n, parts, width).transpose(1, 0, 2).reshape(n * parts, width)
+        points = vectors.reshape(n, parts, width).transpose(1, 0, 2).reshape(n * parts, width).copy()
         order = np.tile(np.arange(n), parts)
         starts = np.arange(parts) * n
         centre = points[starts]
