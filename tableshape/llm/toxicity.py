@@ -33,15 +33,15 @@ TOXIC_MARKS, CLEAN_MARKS = 32, 16
 NEAREST, NEAR = 5, 0.3
 # A sentence without an end is cut after so many words.
 SENTENCE_WORDS = 40
-# Words whose scores a task remembers, and words that are compared at once.
-_REMEMBERED, _AT_ONCE = 400_000, 4096
+# Words whose scores a task remembers, and pairs of a word and a landmark that are compared at once.
+_REMEMBERED, _AT_ONCE = 400_000, 200_000
 # Letters of texts whose words are looked up together.
 _GROUP_CHARS = 500_000
 
 _STEPS = [(j, k) for k in range(2, SPAN) for j in range(1, k)]
 _WEIGHTS = np.array([DECAY ** (k + 1) for _, k in _STEPS], np.float32)
 _START = 27
-_SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
+_SENTENCE_END = re.compile(r"[.!?]+\s+|\n+")
 _SPELLED_OUT = re.compile(r"(?<!\S)(?:\S\s){2,}\S(?!\S)")
 
 
@@ -96,8 +96,9 @@ class Landmarks:
     def likeness(self, words: list[str]) -> np.ndarray:
         """Words x landmarks, 0 to 1: the cosine of the subsequence weights, 0 if below ``LEAST``, sharpened."""
         out = np.zeros((len(words), len(self.words)), np.float32)
-        for start in range(0, len(words), _AT_ONCE):
-            keys, first = _subsequences([_letters(w) for w in words[start:start + _AT_ONCE]])
+        step = max(1, _AT_ONCE // max(1, len(self.words)))
+        for start in range(0, len(words), step):
+            keys, first = _subsequences([_letters(w) for w in words[start:start + step]])
             places = self.place[keys]
             rows, steps = np.nonzero(places)
             if not len(rows):
@@ -120,7 +121,7 @@ class Landmarks:
 
 def sentences(text: str | None) -> Iterator[list[str]]:
     """The words of each sentence, in lower case; letters set apart by spaces make one word."""
-    text = _SPELLED_OUT.sub(lambda m: re.sub(r"\s", "", m[0]), (text or "").lower())
+    text = _SPELLED_OUT.sub(lambda m: re.sub(r"\s", "", m[0]), (text or "").lower().replace(",", ""))
     for sentence in _SENTENCE_END.split(text):
         words = sentence.split()
         for start in range(0, len(words), SENTENCE_WORDS):
@@ -208,7 +209,7 @@ def _marking_words(labelled: DataFrame) -> tuple[list, list]:
               .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")))
     expected = F.col("clean") * (n_toxic / n_clean) + 1
     marks = counts.select("word", ((F.col("toxic") - expected) / F.sqrt(expected)).alias("excess")).where("excess >= 3")
-    return ([tuple(r) for r in marks.orderBy(F.desc("excess"), "word").limit(3000).collect()],
+    return ([tuple(r) for r in marks.orderBy(F.desc("excess"), "word").limit(600).collect()],
             [tuple(r) for r in counts.select("word", "clean").orderBy(F.desc("clean"), "word").limit(300).collect()])
 
 
