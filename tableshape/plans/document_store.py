@@ -1,32 +1,21 @@
 """A stored table of per-patient event documents, kept current one load day at a time.
 
-Diagnoses arrive in daily loads (the UTC calendar day of ``loaded_at``). Applying a load
-day pairs its rows with the demographics, nests them per (patient_id, birth_date, gender)
-and merges them into the stored documents: a new key gets a document, a key that gained
-events gets its document replaced by the old events plus the new ones, and every other
-document is left alone.
-
-Layout of a store folder::
-
-    <store>/docs/run=<n>/      complete documents of the keys run n touched
-    <store>/_applied/run=<n>/  the load days run n applied: its commit record
-    <store>/_bases/run=<n>/    commit record of a compaction: run n holds every document
-
-A run writes its documents first and its commit record last. Readers take, per key, the
-document of the latest committed run, so a run that stopped before committing is
-invisible and is redone (under the same run number) by the next one. Load days already in
-a commit record are never applied again, so re-applying a day changes nothing, and a
-restarted job resumes at the first day not yet applied. Nothing is deleted. Days are
-applied in order and a day is sealed once applied: rows loaded on a day earlier than the
-last applied one are not looked at again.
-
-Reading picks the latest document per key across runs, so its cost grows with the number
-of runs. ``compact`` writes every current document as one new run (a base); readers then
-skip all runs before the latest base, which the scan prunes by folder.
-
-A run may take several pending days at once (``days_per_run``), in day order; merging is
-a union of events per key, so the stored table is the same as after applying those days
-one by one.
+Diagnoses arrive in daily loads (the UTC calendar day of ``loaded_at``). Applying a load day pairs its
+rows with the demographics, nests them per (patient_id, birth_date, gender) and merges them into the
+stored documents: a new key gets a document, a key that gained events gets the old events plus the new
+ones, and every other document stays.
+
+The table is plain parquet, partitioned by a hash of the patient id, so any Spark job can read it. A run
+rewrites only the partitions that its patients fall in, by dynamic partition overwrite::
+
+    <store>/documents/bucket=<b>/   the documents
+    <store>/merged/bucket=<b>/      what the latest run puts there
+    <store>/batch/                  its load days, written when ``merged`` is complete
+    <store>/applied/                the load days applied so far
+
+A run that stopped before ``batch`` was written has changed nothing and is done again. One that stopped
+later is completed from ``merged``, however far it came. Days are applied in order; rows loaded on a day
+before the last applied one are not looked at again, so re-applying a day changes nothing.
 """
 
 import datetime
@@ -36,46 +25,23 @@ from pyspark.sql import functions as F
 
 from tableshape.functions.time import utc_day
 from tableshape.operators.cohort import nest_events, valid_patient_events
+from tableshape.plans._runtime import fresh_folder
 from tableshape.sources.paths import path_exists
+from tableshape.sources.tables import read_table
 
 KEYS = ["patient_id", "birth_date", "gender"]
 EVENTS_TYPE = "array<struct<date:date,system:string,code:string>>"
+DOCUMENTS = f"patient_id string, birth_date date, gender string, events {EVENTS_TYPE}, bucket int"
 
 
-def _applied(spark: SparkSession, store: str) -> DataFrame:
-    path = f"{store}/_applied"
-    if path_exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], "load_day date, run int")
-
-
-def _bases(spark: SparkSession, store: str) -> DataFrame:
-    path = f"{store}/_bases"
-    if path_exists(spark, path):
-        return spark.read.parquet(path).select("run")
-    return spark.createDataFrame([], "run int")
-
-
-def _committed_runs(spark: SparkSession, store: str) -> DataFrame:
-    return _applied(spark, store).select("run").unionByName(_bases(spark, store)).distinct()
-
-
-def _next_run(spark: SparkSession, store: str) -> int:
-    return _committed_runs(spark, store).agg(F.coalesce(F.max("run") + 1, F.lit(0))).first()[0]
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The parquet table at ``path``, empty where nothing was written yet."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def current_documents(spark: SparkSession, store: str) -> DataFrame:
-    """The stored documents: for each key, its document from the latest committed run."""
-    if not path_exists(spark, f"{store}/docs"):
-        return spark.createDataFrame([], ", ".join(
-            ["patient_id string", "birth_date date", "gender string", f"events {EVENTS_TYPE}"]))
-    base = _bases(spark, store).agg(F.max("run")).first()[0]
-    docs = spark.read.parquet(f"{store}/docs")
-    if base is not None:
-        docs = docs.where(F.col("run") >= base)
-    docs = docs.join(_committed_runs(spark, store), "run", "left_semi")
-    latest = docs.groupBy(*KEYS).agg(F.max_by(F.col("events"), F.col("run")).alias("events"))
-    return latest.select(*KEYS, "events")
+    """The stored documents, one row per (patient_id, birth_date, gender)."""
+    return _stored(spark, f"{store}/documents", DOCUMENTS).select(*KEYS, "events")
 
 
 def _day_start(day) -> Column:
@@ -84,85 +50,70 @@ def _day_start(day) -> Column:
 
 
 def pending_days(spark: SparkSession, diagnoses: DataFrame, store: str) -> DataFrame:
-    """``load_day`` values present in ``diagnoses`` and later than every applied day.
+    """``load_day`` values of ``diagnoses`` later than every applied day.
 
-    Days are applied in order and a day is sealed once applied, so only rows loaded after
-    the last applied day are looked at; the bound on ``loaded_at`` is pushed down to the
-    scan, which skips the row groups of days already applied.
+    The bound on ``loaded_at`` is pushed down to the scan, which skips the row groups of applied days.
     """
-    last = _applied(spark, store).agg(F.max("load_day")).first()[0]
+    last = _stored(spark, f"{store}/applied", "load_day date").agg(F.max("load_day")).first()[0]
     rows = diagnoses if last is None else diagnoses.where(
         F.col("loaded_at") >= _day_start(last + datetime.timedelta(days=1)))
-    return rows.select(utc_day("loaded_at").alias("load_day")).distinct()
+    return rows.where("loaded_at is not null").select(utc_day("loaded_at").alias("load_day")).distinct()
+
+
+def _publish(spark: SparkSession, store: str) -> int:
+    """Put the merged documents of the latest batch in place unless that was done; returns its days."""
+    batch = _stored(spark, f"{store}/batch", "load_day date")
+    days = batch.join(_stored(spark, f"{store}/applied", "load_day date"), "load_day", "left_anti").count()
+    if days:
+        (_stored(spark, f"{store}/merged", DOCUMENTS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(f"{store}/documents"))
+        batch.coalesce(1).write.mode("append").parquet(f"{store}/applied")
+    return days
 
 
 def apply_next(spark: SparkSession, patients: DataFrame, diagnoses: DataFrame, store: str,
-               days_per_run: int | None = 1) -> int:
+               days_per_run: int | None = 1, buckets: int = 64) -> int:
     """Apply the earliest pending load days (at most ``days_per_run``; all when None).
 
-    Returns the number of load days this run applied (0 when nothing was pending).
+    Returns how many load days were applied (0 when nothing was pending); completing a run that had
+    stopped counts as a run of its own. ``buckets``, the number of partitions, must stay the same for a
+    store; choose it so that a partition fits a few tasks.
     """
-    run = _next_run(spark, store)
-    days = pending_days(spark, diagnoses, store)
-    if days_per_run:
-        days = days.orderBy("load_day").limit(days_per_run)
-    claim = f"{store}/_claims/run={run}"
-    days.write.mode("overwrite").parquet(claim)
-    days = spark.read.parquet(claim)
-    first, last = days.agg(F.min("load_day"), F.max("load_day")).first()
-    if first is None:
+    finished = _publish(spark, store)
+    if finished:
+        return finished
+    days = pending_days(spark, diagnoses, store).orderBy("load_day")
+    days = [r.load_day for r in (days.limit(days_per_run) if days_per_run else days).collect()]
+    if not days:
         return 0
-    # The run's days as a range the scan can prune on, then exactly: one row per calendar
-    # day, at most ``days_per_run`` of them, small enough to broadcast.
-    in_range = ((F.col("loaded_at") >= _day_start(first))
-                & (F.col("loaded_at") < _day_start(last + datetime.timedelta(days=1))))
-    batch = (diagnoses.where(in_range).withColumn("load_day", utc_day("loaded_at"))
-             .join(F.broadcast(days), "load_day", "left_semi"))
-    fresh = nest_events(valid_patient_events(patients, batch, distinct_patients=True), KEYS)
-    old = (current_documents(spark, store).join(fresh.select(*KEYS), KEYS, "left_semi")
-           .withColumnRenamed("events", "old_events"))
-    merged = (fresh.join(old, KEYS, "left")
-              .select(*KEYS, F.sort_array(F.concat(
-                  F.coalesce("old_events", F.array().cast(EVENTS_TYPE)), "events")).alias("events")))
-    merged.write.mode("overwrite").parquet(f"{store}/docs/run={run}")
-    days.write.mode("overwrite").parquet(f"{store}/_applied/run={run}")
-    return days.count()
-
-
-def compact(spark: SparkSession, store: str) -> int:
-    """Write every current document as one new run and commit it as a base; returns its
-    run number. Later reads skip the runs before it; nothing is deleted."""
-    run = _next_run(spark, store)
-    current_documents(spark, store).write.mode("overwrite").parquet(f"{store}/docs/run={run}")
-    spark.range(1).select(F.lit(True).alias("base")).write.mode("overwrite").parquet(
-        f"{store}/_bases/run={run}")
-    return run
+    batch = diagnoses.where((F.col("loaded_at") >= _day_start(days[0]))
+                            & (F.col("loaded_at") < _day_start(days[-1] + datetime.timedelta(days=1))))
+    events = valid_patient_events(patients, batch, distinct_patients=True)
+    bucket = F.pmod(F.hash("patient_id"), F.lit(buckets)).alias("bucket")
+    touched = [r.bucket for r in events.select(bucket).distinct().collect()]
+    old = _stored(spark, f"{store}/documents", DOCUMENTS).where(F.col("bucket").isin(touched))
+    together = old.select(*KEYS, F.explode("events").alias("event")).select(*KEYS, "event.*").unionByName(events)
+    (nest_events(together, KEYS).withColumn("bucket", bucket).repartition("bucket")
+     .write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/merged"))
+    spark.createDataFrame([(d,) for d in days], "load_day date").coalesce(1).write.mode("overwrite").parquet(f"{store}/batch")
+    return _publish(spark, store)
 
 
 def apply_all(spark: SparkSession, patients: DataFrame, diagnoses: DataFrame, store: str,
-              days_per_run: int | None = 1, compact_every: int | None = None) -> int:
-    """Apply runs until no load day is pending; returns the number of runs that did work.
-
-    With ``compact_every``, the store is compacted after every that many runs, so each
-    run's read of the current documents stays bounded.
-    """
+              days_per_run: int | None = 1, buckets: int = 64) -> int:
+    """Apply runs until no load day is pending; returns the number of runs that did work."""
     runs = 0
-    while apply_next(spark, patients, diagnoses, store, days_per_run) > 0:
+    while apply_next(spark, patients, diagnoses, store, days_per_run, buckets) > 0:
         runs += 1
-        if compact_every and runs % compact_every == 0:
-            compact(spark, store)
     return runs
 
 
 def upsert_patient_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Build the per-patient document table by merging the diagnoses load by load day, a
-    year of pending load days per run and a compaction every four runs, then return the
-    stored table."""
-    from tableshape.plans._runtime import fresh_folder
-    from tableshape.sources.tables import read_table
+    """Build the per-patient document table by merging the diagnoses load by load day, a year of
+    pending load days per run, then return the stored table."""
     store = fresh_folder(spark, "patient_document_store")
     patients = read_table(spark, root, "patients", KEYS)
     diagnoses = read_table(spark, root, "diagnoses",
                            ["patient_id", "date", "icd_version", "icd_code", "loaded_at"])
-    apply_all(spark, patients, diagnoses, store, days_per_run=366, compact_every=4)
+    apply_all(spark, patients, diagnoses, store, days_per_run=366, buckets=16)
     return current_documents(spark, store)

@@ -3,7 +3,6 @@
 import glob
 import gzip
 import os
-import re
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -93,8 +92,9 @@ def test_document_store_matches_full_build_and_reapplies_nothing(spark, odd, scr
     store = f"{scratch_dir}/documents"
     p, d = odd["patients"], odd["diagnoses"]
     assert DS.apply_next(spark, p, d, store, days_per_run=200) == 200
-    # A run that wrote documents and stopped before its commit record.
-    C.patient_documents(p, d.limit(3), by_patient=True).write.parquet(f"{store}/docs/run=1")
+    # A run that stopped while it wrote merged documents: nothing of it counts.
+    C.patient_documents(p, d.limit(3), by_patient=True).withColumn("bucket", F.lit(1)).write.mode("overwrite").partitionBy(
+        "bucket").parquet(f"{store}/merged")
     DS.apply_all(spark, p, d, store, days_per_run=1500)
     expected = bag(C.patient_documents(p, d, by_patient=True))
     assert bag(DS.current_documents(spark, store)) == expected
@@ -102,18 +102,34 @@ def test_document_store_matches_full_build_and_reapplies_nothing(spark, odd, scr
     assert bag(DS.current_documents(spark, store)) == expected
 
 
-def test_document_store_compaction(spark, odd, scratch_dir):
+def test_document_store_completes_a_run_that_stopped_while_publishing(spark, odd, scratch_dir, monkeypatch):
     store = f"{scratch_dir}/documents"
     p, d = odd["patients"], odd["diagnoses"]
     DS.apply_next(spark, p, d, store, days_per_run=800)
-    DS.apply_next(spark, p, d, store, days_per_run=800)
-    base = DS.compact(spark, store)
-    plan = DS.current_documents(spark, store)._jdf.queryExecution().executedPlan().toString()
-    # Runs before the base are pruned at the scan, by folder.
-    assert re.search(r"PartitionFilters: \[[^\]]*run#\d+ >= " + str(base), plan)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(DS, "_publish", lambda *_: 0)
+        DS.apply_next(spark, p, d, store, days_per_run=300)
+    # Some partitions were lost on the way.
+    DS.current_documents(spark, store).limit(0).withColumn("bucket", F.lit(0)).write.mode("append").partitionBy(
+        "bucket").parquet(f"{store}/documents")
+    lost = spark.read.parquet(f"{store}/merged").select(F.min("bucket")).first()[0]
+    for part in glob.glob(f"{store}/documents/bucket={lost}/*.parquet"):
+        os.remove(part)
+    assert DS.apply_next(spark, p, d, store) == 300
     DS.apply_all(spark, p, d, store, days_per_run=1500)
-    assert bag(DS.current_documents(spark, store)) == \
-        bag(C.patient_documents(p, d, by_patient=True))
+    assert bag(DS.current_documents(spark, store)) == bag(C.patient_documents(p, d, by_patient=True))
+
+
+def test_document_store_rewrites_only_partitions_of_new_events(spark, odd, scratch_dir):
+    store = f"{scratch_dir}/documents"
+    p, d = odd["patients"], odd["diagnoses"]
+    DS.apply_all(spark, p, d, store, days_per_run=None)
+    before = set(glob.glob(f"{store}/documents/bucket=*/*.parquet"))
+    some = DS.current_documents(spark, store).first().patient_id
+    late = d.where(F.col("patient_id") == some).limit(1).withColumn("loaded_at", F.lit("2031-01-01").cast("timestamp"))
+    assert DS.apply_next(spark, p, d.unionByName(late), store) == 1
+    assert len(before - set(glob.glob(f"{store}/documents/bucket=*/*.parquet"))) == 1
+    assert bag(DS.current_documents(spark, store)) == bag(C.patient_documents(p, d.unionByName(late), by_patient=True))
 
 
 def test_validation_job_splits_every_row_once(spark, odd, scratch_dir):
