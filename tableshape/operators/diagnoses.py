@@ -1,5 +1,8 @@
 """Diagnosis-event summaries: code frequencies, episodes, code pairs, validation."""
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -239,3 +242,74 @@ def follow_up(diagnoses: DataFrame) -> DataFrame:
     # Every patient of a cohort has an event in the cohort's own year, so its count is the largest.
     size = F.max("patients").over(Window.partitionBy("cohort_year"))
     return counts.withColumn("share", F.col("patients") / size)
+
+
+def return_survival(diagnoses: DataFrame, gap_days: int = 180) -> DataFrame:
+    """Share of patients without a second care episode by days since the end of their first.
+
+    An episode ends before a gap of more than ``gap_days`` between distinct event dates. Patients who
+    never return are watched until the latest date of all events and then leave the estimate
+    (Kaplan-Meier). One row per ``day`` on which patients return: ``at_risk``, ``returned`` and
+    ``survival``. The last window runs over a histogram with one row per number of days.
+    """
+    days = (diagnoses.select("patient_id", strict_date("date").alias("d"))
+            .where(F.col("patient_id").isNotNull() & F.col("d").isNotNull()).distinct())
+    following = F.lead("d").over(Window.partitionBy("patient_id").orderBy("d"))
+    gap = F.when(F.datediff("next", "d") > gap_days, F.struct("d", "next"))
+    patients = (days.withColumn("next", following).groupBy("patient_id")
+                .agg(F.min(gap).alias("gap"), F.max("d").alias("last")))
+    until = F.coalesce("gap.next", days.agg(F.max("d")).scalar())
+    watched = (patients.select(F.datediff(until, F.coalesce("gap.d", "last")).alias("day"), F.col("gap.next").alias("back"))
+               .groupBy("day").agg(F.count(F.lit(1)).alias("patients"), F.count("back").alias("returned")))
+    later, earlier = Window.orderBy(F.desc("day")), Window.orderBy("day")
+    at_risk = watched.withColumn("at_risk", F.sum("patients").over(later)).where("returned > 0")
+    return at_risk.select("day", "at_risk", "returned",
+                          F.product(1 - F.col("returned") / F.col("at_risk")).over(earlier).alias("survival"))
+
+
+def code_starts(diagnoses: DataFrame) -> DataFrame:
+    """``(patient_id, code, start)``: the first valid date of each normalised code of a patient."""
+    return (diagnoses.select("patient_id", normalize_code("icd_code").alias("code"), strict_date("date").alias("d"))
+            .where(F.col("patient_id").isNotNull() & F.col("code").isNotNull() & F.col("d").isNotNull())
+            .groupBy("patient_id", "code").agg(F.min("d").alias("start")))
+
+
+def frequent_paths(diagnoses: DataFrame, least_percent: float, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Orders in which codes first appear in at least ``least_percent`` of the patients.
+
+    Returns ``path`` (two or more codes, each starting on a later day than the one before), ``patients``
+    and ``share``. Paths grow code by code. A path can only be frequent if it is so without its first and
+    without its last code, so a longer path is looked for only where both exist, and only in patients who
+    followed the shorter one. A patient has one row for each of their frequent codes at first, which
+    bounds the work for a patient with very many events.
+
+    ``store`` writes a table and reads it back; each length is stored once.
+    """
+    starts = store(code_starts(diagnoses))
+    total = starts.select("patient_id").distinct().count()
+    least = F.lit(total * least_percent / 100)
+    common = starts.groupBy("code").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
+    starts = store(starts.join(common, "code", "left_semi"))
+    followed = starts.select("patient_id", F.array("code").alias("path"), "start")
+    found = []
+    while True:
+        following = starts.select("patient_id", "code", F.col("start").alias("then"))
+        if found:
+            # The end of one frequent path may follow another if all codes between are the same.
+            known = found[-1].select("path")
+            longer = known.join(known.select(F.slice("path", 1, F.size("path") - 1).alias("middle"),
+                                             F.element_at("path", -1).alias("code")),
+                                F.slice("path", 2, F.size("path") - 1) == F.col("middle")).select("path", "code")
+            steps = followed.join(longer, "path").join(following, ["patient_id", "code"])
+        else:
+            steps = followed.join(following, "patient_id")
+        steps = store(steps.where("then > start").select(
+            "patient_id", F.concat("path", F.array("code")).alias("path"), F.col("then").alias("start")))
+        frequent = store(steps.groupBy("path").agg(F.count(F.lit(1)).alias("patients")).where(F.col("patients") >= least))
+        if found and frequent.isEmpty():
+            break
+        found.append(frequent)
+        if frequent.isEmpty():
+            break
+        followed = steps.join(frequent, "path", "left_semi")
+    return reduce(DataFrame.union, found).withColumn("share", F.col("patients") / total)

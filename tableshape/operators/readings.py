@@ -6,6 +6,8 @@ aggregates over distinct readings first reduce to one row per ``reading_id`` (a
 shuffle on that id, which spreads even a station holding a large share of the rows).
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -277,3 +279,106 @@ def feed_agreement(readings: DataFrame, reports: DataFrame) -> DataFrame:
     return logged.unionByName(sampled).groupBy("station", "local_date").agg(
         F.count("reading_c").alias("readings"), F.count("sample_c").alias("samples"),
         F.avg("reading_c").alias("readings_c"), F.avg("sample_c").alias("samples_c"))
+
+
+def _local_date_of(epoch: Column) -> Column:
+    """The Honolulu calendar day of an instant in epoch seconds."""
+    return F.date_from_unix_date(F.floor((epoch - 36000) / 86400).cast("int"))
+
+
+def daily_insolation(readings: DataFrame, longest_gap: int = 3600) -> DataFrame:
+    """Solar energy received per station and local day, by the trapezoid rule.
+
+    Readings of one station at one instant count as one with their mean. Consecutive instants are joined
+    when at most ``longest_gap`` seconds apart; ``covered_seconds`` says how much of the day that is.
+    Windows hold one station's instants of one day.
+    """
+    at = (readings.select("reading_id", station_key("RecordLocation").alias("station"), recorded_epoch().alias("t"), "Radiation")
+          .where("station is not null and t is not null and Radiation is not null").dropDuplicates(["reading_id"])
+          .groupBy("station", "t").agg(F.avg("Radiation").alias("radiation"))
+          .withColumn("local_date", _local_date_of(F.col("t"))))
+    before = Window.partitionBy("station", "local_date").orderBy("t")
+    gap = F.col("t") - F.lag("t").over(before)
+    mean = (F.col("radiation") + F.lag("radiation").over(before)) / 2
+    joined = at.withColumns({"gap": gap, "mean": mean}).withColumn("gap", F.when(F.col("gap") <= longest_gap, F.col("gap")))
+    return joined.groupBy("station", "local_date").agg(
+        F.count(F.lit(1)).alias("instants"), F.coalesce(F.sum("gap"), F.lit(0)).cast("long").alias("covered_seconds"),
+        F.coalesce(F.sum(F.col("mean") * F.col("gap") / 3600), F.lit(0.0)).alias("energy_wh"))
+
+
+def report_outages(reports: DataFrame, longest_hours: int = 24) -> DataFrame:
+    """``(station, outage_start, outage_end)`` where a station sent no report for over ``longest_hours``.
+
+    Reports are first reduced to the first and last of each station and bucket of that many hours: an
+    outage always lies between two buckets. The window then holds one row per bucket.
+    """
+    width = longest_hours * 3600 * 1000000
+    micros = F.unix_micros("received_at")
+    ends = (reports.select(station_key("station.name").alias("station"), micros.alias("at"))
+            .where("station is not null and at is not null")
+            .groupBy("station", F.floor(F.col("at") / width).alias("bucket"))
+            .agg(F.min("at").alias("first"), F.max("at").alias("last")))
+    before = F.lag("last").over(Window.partitionBy("station").orderBy("bucket"))
+    return (ends.withColumn("before", before).where(F.col("first") - F.col("before") > width)
+            .select("station", F.timestamp_micros("before").alias("outage_start"), F.timestamp_micros("first").alias("outage_end")))
+
+
+def readings_in_outages(readings: DataFrame, outages: DataFrame) -> DataFrame:
+    """What each station's logger recorded during each of its outages; outages without readings stay.
+
+    Outages and readings meet by station and UTC day, so a long outage, or a station with a large share of
+    the readings, is spread over many tasks; sums are taken before the results come together.
+    """
+    day = 86400
+    start, end = F.unix_micros("outage_start"), F.unix_micros("outage_end")
+    days = outages.select("station", start.alias("start"), end.alias("end"), F.explode(F.sequence(
+        F.floor(start / 1000000 / day), F.floor(end / 1000000 / day))).alias("day"))
+    recorded = (readings.select("reading_id", station_key("RecordLocation").alias("station"), recorded_epoch().alias("t"),
+                                "Temperature", "Radiation")
+                .where("station is not null and t is not null").withColumn("day", F.floor(F.col("t") / day)))
+    inside = (recorded.join(days, ["station", "day"])
+              .where((F.col("t") * 1000000 > F.col("start")) & (F.col("t") * 1000000 < F.col("end")))
+              .dropDuplicates(["reading_id"]))
+    found = inside.groupBy("station", "start").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg(F.when(is_plausible_f(F.col("Temperature")), f_to_c("Temperature"))).alias("avg_c"),
+        F.avg("Radiation").alias("avg_radiation"))
+    return (outages.withColumn("start", start).join(found, ["station", "start"], "left")
+            .select("station", "outage_start", "outage_end", F.coalesce("readings", F.lit(0)).alias("readings"),
+                    "avg_c", "avg_radiation"))
+
+
+SEASONAL_FIELDS = ("Temperature", "Radiation", "Pressure", "Humidity", "Speed")
+
+
+def seasonal_outliers(readings: DataFrame, store: Callable[[DataFrame], DataFrame], fields=SEASONAL_FIELDS,
+                      times: float = 6, least: int = 10) -> DataFrame:
+    """Values farther from normal than ``times`` the usual distance, by station, month and local hour.
+
+    Normal is the median of a group, the usual distance (``spread``) the median distance from it; both are
+    exact and not moved by the outliers themselves. Groups with fewer than ``least`` values or no spread
+    are left out. Returns ``reading_id, field, value, normal, spread``.
+
+    All fields share one pass for the medians and one for the spreads, over value counts that are summed
+    before the shuffle; the groups are few (288 per station) and joined back to the readings. ``store``
+    writes a table and reads it back, so that readings are parsed once and Spark knows the sizes.
+    """
+    t = recorded_epoch()
+    group = ["station", "month", "hour"]
+    rows = store(readings.select(
+        "reading_id", station_key("RecordLocation").alias("station"), F.month(_local_date_of(t)).alias("month"),
+        local_hour(t).alias("hour"), *[F.col(f).cast("double").alias(f) for f in fields])
+        .where("station is not null and hour is not null").dropDuplicates(["reading_id"]))
+
+    def median(value: str) -> Column:
+        return F.expr(f"percentile_disc(0.5) within group (order by {value})")
+
+    normal = store(rows.groupBy(*group).agg(*[median(f).alias(f"{f}_normal") for f in fields],
+                                            *[F.count(f).alias(f"{f}_count") for f in fields]))
+    placed = rows.join(normal, group)
+    spread = store(placed.groupBy(*group).agg(*[median(f"abs({f} - {f}_normal)").alias(f"{f}_spread") for f in fields]))
+    found = [F.when((F.col(f"{f}_count") >= least) & (F.col(f"{f}_spread") > 0)
+                    & (F.abs(F.col(f) - F.col(f"{f}_normal")) > times * F.col(f"{f}_spread") + 1e-6),
+                    F.struct(F.lit(f).alias("field"), F.col(f).alias("value"), F.col(f"{f}_normal").alias("normal"),
+                             F.col(f"{f}_spread").alias("spread"))) for f in fields]
+    return placed.join(spread, group).select("reading_id", F.inline(F.array_compact(F.array(*found))))

@@ -258,3 +258,32 @@ SELECT cohort_year, y AS event_year, count(*) AS patients,
        count(*) / (SELECT count(*) FROM c AS k WHERE k.cohort_year = c.cohort_year)::DOUBLE AS share
 FROM d JOIN c USING (patient_id) GROUP BY 1, 2
 """
+
+
+def next_episode_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Share of patients still free of a second care episode, by days since the end of the first."""
+    return D.return_survival(_diagnoses(spark, root, ["patient_id", "date"]))
+
+
+NEXT_EPISODE_SURVIVAL_SQL = f"""
+WITH d AS (SELECT DISTINCT patient_id, {iso_date('date')} AS d FROM diagnoses
+           WHERE patient_id IS NOT NULL AND {iso_date('date')} IS NOT NULL),
+     n AS (SELECT *, lead(d) OVER (PARTITION BY patient_id ORDER BY d) AS nxt FROM d),
+     p AS (SELECT patient_id, min(CASE WHEN nxt - d > 180 THEN d END) AS gap_end,
+                  min(CASE WHEN nxt - d > 180 THEN nxt END) AS back, max(d) AS last FROM n GROUP BY 1),
+     w AS (SELECT coalesce(back, (SELECT max(d) FROM d)) - coalesce(gap_end, last) AS day, back FROM p),
+     r AS (SELECT day, count(*) AS returned FROM w WHERE back IS NOT NULL GROUP BY 1),
+     a AS (SELECT day, (SELECT count(*) FROM w WHERE w.day >= r.day) AS at_risk, returned FROM r)
+SELECT day::INTEGER AS day, at_risk, returned,
+       product(1 - returned / at_risk::DOUBLE) OVER (ORDER BY day) AS survival FROM a
+"""
+
+
+def frequent_diagnosis_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Orders in which diagnoses first appear in at least one patient in a hundred."""
+    def store(df: DataFrame) -> DataFrame:
+        folder = fresh_folder(spark, "diagnosis-paths")
+        df.write.parquet(folder)
+        return spark.read.parquet(folder)
+
+    return D.frequent_paths(_diagnoses(spark, root, ["patient_id", "date", "icd_code"]), 1, store)

@@ -395,3 +395,72 @@ WITH r AS (SELECT DISTINCT reading_id, {station('RecordLocation')} AS station,
 SELECT station, local_date, count(a) AS readings, count(b) AS samples, avg(a) AS readings_c, avg(b) AS samples_c
 FROM u WHERE station IS NOT NULL AND local_date IS NOT NULL GROUP BY 1, 2
 """
+
+
+def station_daily_insolation(spark: SparkSession, root: str) -> DataFrame:
+    """Solar energy per station and local day, from the radiation readings."""
+    return RD.daily_insolation(_readings(
+        spark, root, ["reading_id", "RecordLocation", "RecordedDate", "RecordedTime", "Radiation"]))
+
+
+_RECORDED_SQL = f"""
+SELECT DISTINCT reading_id, {station('RecordLocation')} AS station, {honolulu_epoch('RecordedDate', 'RecordedTime')} AS t,
+       Temperature, Radiation, Pressure, Humidity, Speed FROM readings
+WHERE RecordLocation IS NOT NULL AND {honolulu_epoch('RecordedDate', 'RecordedTime')} IS NOT NULL
+"""
+
+STATION_DAILY_INSOLATION_SQL = f"""
+WITH i AS (SELECT station, t, avg(Radiation) AS r FROM ({_RECORDED_SQL}) WHERE Radiation IS NOT NULL GROUP BY 1, 2),
+     d AS (SELECT *, DATE '1970-01-01' + ((t - 36000) // 86400)::INTEGER AS local_date FROM i),
+     g AS (SELECT *, t - lag(t) OVER w AS gap, (r + lag(r) OVER w) / 2 AS mean FROM d
+           WINDOW w AS (PARTITION BY station, local_date ORDER BY t))
+SELECT station, local_date, count(*) AS instants,
+       coalesce(sum(gap) FILTER (gap <= 3600), 0)::BIGINT AS covered_seconds,
+       coalesce(sum(mean * gap / 3600) FILTER (gap <= 3600), 0) AS energy_wh
+FROM g GROUP BY 1, 2
+"""
+
+
+def report_outage_readings(spark: SparkSession, root: str) -> DataFrame:
+    """For each silence of more than a day in a station's reports, what its logger recorded meanwhile."""
+    return RD.readings_in_outages(
+        _readings(spark, root, ["reading_id", "RecordLocation", "RecordedDate", "RecordedTime", "Temperature", "Radiation"]),
+        RD.report_outages(read_table(spark, root, "sensor_reports", ["station", "received_at"])))
+
+
+REPORT_OUTAGE_READINGS_SQL = f"""
+WITH s AS (SELECT DISTINCT {station('station.name')} AS station, received_at FROM sensor_reports
+           WHERE station.name IS NOT NULL),
+     l AS (SELECT station, lag(received_at) OVER (PARTITION BY station ORDER BY received_at) AS outage_start,
+                  received_at AS outage_end FROM s),
+     o AS (SELECT * FROM l WHERE epoch_us(outage_end) - epoch_us(outage_start) > 86400000000)
+SELECT o.station, outage_start, outage_end, count(t) AS readings,
+       avg((Temperature - 32) / 1.8) FILTER (Temperature BETWEEN -60 AND 140) AS avg_c, avg(Radiation) AS avg_radiation
+FROM o LEFT JOIN ({_RECORDED_SQL}) AS r ON r.station = o.station
+     AND t * 1000000 > epoch_us(outage_start) AND t * 1000000 < epoch_us(outage_end)
+GROUP BY 1, 2, 3
+"""
+
+
+def seasonal_sensor_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Measured values far from what the station normally shows in that month and hour."""
+    def store(df: DataFrame) -> DataFrame:
+        folder = fresh_folder(spark, "seasonal-outliers")
+        df.write.parquet(folder)
+        return spark.read.parquet(folder)
+
+    return RD.seasonal_outliers(_readings(
+        spark, root, ["reading_id", "RecordLocation", "RecordedDate", "RecordedTime", *RD.SEASONAL_FIELDS]), store)
+
+
+SEASONAL_SENSOR_OUTLIERS_SQL = f"""
+WITH u AS (UNPIVOT (SELECT reading_id, station, month(DATE '1970-01-01' + ((t - 36000) // 86400)::INTEGER) AS month,
+                           (t - 36000) % 86400 // 3600 AS hour, Temperature, Radiation, Pressure,
+                           Humidity::DOUBLE AS Humidity, Speed FROM ({_RECORDED_SQL}))
+           ON Temperature, Radiation, Pressure, Humidity, Speed INTO NAME field VALUE value),
+     n AS (SELECT station, month, hour, field, quantile_disc(value, 0.5) AS normal, count(*) AS n FROM u GROUP BY ALL),
+     d AS (SELECT *, abs(value - normal) AS distance FROM u JOIN n USING (station, month, hour, field)),
+     s AS (SELECT station, month, hour, field, quantile_disc(distance, 0.5) AS spread FROM d GROUP BY ALL)
+SELECT reading_id, field, value, normal, spread FROM d JOIN s USING (station, month, hour, field)
+WHERE n >= 10 AND spread > 0 AND distance > 6 * spread + 0.000001
+"""
