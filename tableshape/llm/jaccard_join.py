@@ -25,8 +25,8 @@ from tableshape.sources.tables import read_table
 # Share of the token space that is counted, as a multiple of the share a similar set may miss. An
 # ordinary text has more tokens of its own in it than that and is settled by the count alone.
 COUNTED = 1.6
-# Tokens per group, which bounds what one task compares.
-GROUP_TOKENS = 100_000
+# Tokens and sets per group, which bound what one task compares.
+GROUP_TOKENS, GROUP_SETS = 100_000, 2_000
 _COLUMNS = 2048
 
 
@@ -44,6 +44,16 @@ def _saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+def _keys(tokens: np.ndarray) -> list[int]:
+    """A 128-bit name of a set."""
+    return [int(mix(tokens + np.uint64(k)).sum(dtype=np.uint64).view(np.int64)) for k in (1, 2)]
+
+
+def _rows(docs: DataFrame) -> DataFrame:
+    """doc_id and text with a name for the row that does not rest on the id, which may repeat or be NULL."""
+    return docs.select(F.col("doc_id").cast("long"), "text").withColumn("row", F.xxhash64("doc_id", "text"))
+
+
 def shingle_sets(docs: DataFrame, words: int, share: float) -> DataFrame:
     """Per document the size and a 128-bit key of its set, and its tokens in the lowest ``share``."""
     limit = np.uint64(min(int(share * 2 ** 64), 2 ** 64 - 1))
@@ -54,27 +64,25 @@ def shingle_sets(docs: DataFrame, words: int, share: float) -> DataFrame:
                 some, rows = batch.slice(at, 1000), []
                 for text in some["text"]:
                     tokens = _token_set(text.as_py(), words)
-                    keys = [int(mix(tokens + np.uint64(k)).sum(dtype=np.uint64).view(np.int64)) for k in (1, 2)]
-                    rows.append((len(tokens), *keys, _signed(tokens[tokens <= limit])))
+                    rows.append((len(tokens), *_keys(tokens), _signed(tokens[tokens <= limit])))
                 size, key, key2, low = zip(*rows)
-                yield pa.record_batch({"doc_id": some["doc_id"], "n_shingles": pa.array(size, pa.int64()),
+                yield pa.record_batch({"doc_id": some["doc_id"], "row": some["row"], "n_shingles": pa.array(size, pa.int64()),
                                        "key": pa.array(key, pa.int64()), "key2": pa.array(key2, pa.int64()),
                                        "low": pa.array(low, pa.list_(pa.int64()))})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sets, "doc_id long, n_shingles long, key long, key2 long, low array<long>")
+    return _rows(docs).mapInArrow(sets, "doc_id long, row long, n_shingles long, key long, key2 long, low array<long>")
 
 
 def _with_partners(sets: DataFrame, percent: int) -> DataFrame:
-    """One row per distinct set (id, n) that may be similar to another set."""
+    """One row per distinct set (id, n, key) that may be similar to another set; id names a row that holds it."""
     owners = sets.select("key", F.explode("low").alias("token")).groupBy("token").agg(
         F.min("key").alias("key"), F.max("key").alias("other"))
     alone = owners.where("key = other").groupBy("key").agg(F.count("*").alias("alone"))
-    distinct = sets.groupBy("key", "key2", F.col("n_shingles").alias("n")).agg(F.min("doc_id").alias("id"))
+    distinct = sets.groupBy("key", "key2", F.col("n_shingles").alias("n")).agg(F.min("row").alias("id"))
     spare = F.floor(F.col("n") * (100 - percent) / 100)
     # The least that differs is one more token: too much for a small set.
     return (distinct.where(100 * F.col("n") >= percent * (F.col("n") + 1)).join(alone, "key", "left")
-            .where(F.coalesce("alone", F.lit(0)) <= spare).select("id", "n"))
+            .where(F.coalesce("alone", F.lit(0)) <= spare).select("id", "n", "key"))
 
 
 def _group_pairs(sets: DataFrame, percent: int) -> DataFrame:
@@ -150,7 +158,8 @@ def similar_sets(spark: SparkSession, docs: DataFrame, words: int = 5, percent:
     Two documents link when ``100 * intersection >= percent * union``. Returns doc_id, n_shingles
     and component_id, the least doc_id that links reach. Texts with fewer words are one shingle;
     texts without words (NULL too) link with nothing. No link is lost: links within groups are
-    thinned only where others connect the same documents.
+    thinned only where others connect the same documents. Rows are told apart by id and text: ids may
+    repeat, also with unlike texts. A group of rows without ids has a NULL component_id.
     """
     sets = _saved(shingle_sets(docs, words, min(1.0, COUNTED * (1 - percent / 100))), "shingle-sets")
     filled = sets.where("n_shingles > 0")
@@ -160,16 +169,20 @@ def similar_sets(spark: SparkSession, docs: DataFrame, words: int = 5, percent:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 some = batch.slice(at, 1000)
-                found = [_signed(_token_set(t.as_py(), words)) for t in some["text"]]
-                found = [np.sort(t) for t in found]
+                found = [_token_set(t.as_py(), words) for t in some["text"]]
+                # Two rows may share a name by chance; only one of them holds the set.
+                right = [len(t) > 0 and _keys(t)[0] == key for t, key in zip(found, some["key"].to_pylist())]
+                found = [np.sort(_signed(t)) for t, held in zip(found, right) if held]
+                some = some.filter(pa.array(right, pa.bool_()))
                 yield pa.record_batch({"id": some["id"], "n": some["n"],
                                        "least": pa.array([t[0] for t in found], pa.int64()),
                                        "tokens": pa.array(found, pa.list_(pa.int64()))})
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(candidates, "id")
-    left = _saved(texts.select("id", "n", "text").mapInArrow(
-        tokens, "id long, n long, least long, tokens array<long>"), "candidate-sets")
-    parts = left.groupBy("least").agg(F.ceil(F.sum("n") / GROUP_TOKENS).alias("parts"))
+    texts = _rows(docs).select(F.col("row").alias("id"), "text").join(candidates, "id")
+    # A row that is there twice is fetched twice.
+    left = _saved(texts.select("id", "n", "key", "text").mapInArrow(
+        tokens, "id long, n long, least long, tokens array<long>").dropDuplicates(["id"]), "candidate-sets")
+    parts = left.groupBy("least").agg(F.ceil(F.greatest(F.sum("n") / GROUP_TOKENS, F.count("*") / GROUP_SETS)).alias("parts"))
     grouped = left.join(parts, "least").select("id", "n", "tokens", F.xxhash64(
         "least", F.pmod(F.xxhash64("id"), "parts")).alias("g"))
     pairs = _saved(_group_pairs(grouped, percent), "group-pairs")
@@ -184,9 +197,12 @@ def similar_sets(spark: SparkSession, docs: DataFrame, words: int = 5, percent:
         *[F.col(c).alias(c) for c in ("g", "h", "id", "n", "tokens")]).groupBy("g", "h") for name in ("g", "h")]
     links = sides[0].cogroup(sides[1]).applyInPandas(compare, "a long, b long")
     components = connected_components(spark, links).withColumnRenamed("node", "id")
-    classes = (filled.groupBy("key", "key2").agg(F.min("doc_id").alias("id"))
-               .join(components, "id", "left")
-               .select("key", "key2", F.coalesce("component", "id").alias("component_id")))
+    classes = _saved(filled.groupBy("key", "key2").agg(F.min("row").alias("id"), F.min("doc_id").alias("least"))
+                     .join(components, "id", "left"), "set-classes")
+    named = classes.where("component is not null").groupBy("component").agg(F.min("least").alias("component_id"))
+    # Stored, so that a set with very many copies is split over tasks in the last join.
+    classes = _saved(classes.join(named, "component", "left").select(
+        "key", "key2", F.coalesce("component_id", "least").alias("component_id")), "set-components")
     return (filled.select("doc_id", "n_shingles", "key", "key2").join(classes, ["key", "key2"])
             .select("doc_id", "n_shingles", "component_id")
             .union(sets.where("n_shingles = 0").select("doc_id", "n_shingles", "doc_id")))

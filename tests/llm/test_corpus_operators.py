@@ -62,6 +62,22 @@ def test_similar_sets_match_brute_force(spark, docs):
     assert got == {k: (len(sets[k]), group[k]) for k in sets}
 
 
+def test_ids_may_repeat_or_be_missing(spark):
+    """An id with unlike texts or none merges nothing; rows without an id link all the same."""
+    a, b, c = PROSE[:3]
+    rows = [(1, a), (1, None), (1, b), (2, b + " end"), (3, a + " end"), (3, a + " end"), (None, c), (None, c + " end"), (9, c), (None, PROSE[4])]
+    got = similar_sets(spark, spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()
+    key = lambda r: (str(r[0]), r[1], str(r[2]))
+    assert sorted((tuple(r) for r in got), key=key) == sorted(
+        [(1, 56, 1), (1, 0, 1), (1, 56, 1), (2, 57, 1), (3, 57, 1), (3, 57, 1), (None, 56, 9), (None, 57, 9), (9, 56, 9), (None, 56, None)], key=key)
+
+
+def test_many_short_texts_that_differ_in_a_word_are_one_group(spark):
+    rows = [(k, f"your code for shop number seven on the main street is {k} please keep it") for k in range(5000)]
+    got = similar_sets(spark, spark.createDataFrame(rows, "doc_id long, text string"), 1, 80).select("component_id").distinct().collect()
+    assert [r.component_id for r in got] == [0]
+
+
 @pytest.mark.parametrize("words,percent", [(3, 90), (5, 80)])
 def test_small_sets_link_when_one_token_more_is_allowed(spark, words, percent):
     """A text and the same text with one more word, for each length."""
