@@ -129,26 +129,40 @@ def signatures() -> list[tuple[str, str, str, int, float]]:
 
 
 def _matches(text: Column, rule: Column) -> Column:
-    """Spans of all matches of a rule: what lies between them and their own lengths add up."""
-    between = F.split(text, rule["pattern"], -1)
+    """Spans of all matches of a rule in words. Matches are whole words; a mark before each shows its place."""
+    marked = F.split(F.regexp_replace(text, rule["pattern"], F.lit("\x01$0")), " ")
+    starts = F.array_compact(F.transform(marked, lambda word, k: F.when(F.startswith(word, F.lit("\x01")), k)))
     found = F.regexp_extract_all(text, rule["pattern"], F.lit(0))
-    lengths = F.transform(found, lambda m: F.length(m))
+    return F.zip_with(starts, found, lambda start, match: F.struct(
+        start.alias("start"), (start + F.regexp_count(match, F.lit(" ")) + 1).alias("stop"),
+        rule["priority"].alias("priority"), rule["label"].alias("label"), rule["confidence"].alias("confidence")))
 
-    def spans(gaps: Column, sizes: Column) -> Column:
-        return F.aggregate(sizes, F.struct(F.lit(0).alias("at"), F.lit(0).alias("k"), F.expr(
-            "cast(array() as array<struct<start:int,stop:int,priority:int,label:string,confidence:double>>)"
-        ).alias("spans")), lambda acc, n: let(acc["at"] + F.length(F.get(gaps, acc["k"])), lambda start: F.struct(
-            (start + n).alias("at"), (acc["k"] + 1).alias("k"), F.concat(acc["spans"], F.array(F.struct(
-                start.alias("start"), (start + n).alias("stop"), rule["priority"].alias("priority"),
-                rule["label"].alias("label"), rule["confidence"].alias("confidence")))).alias("spans"))))["spans"]
 
-    return let(between, lambda gaps: let(lengths, lambda sizes: spans(gaps, sizes)))
+def _outermost(ordered: Column) -> Column:
+    """Spans that reach farther than all before them.
+
+    Kept spans are gathered in blocks, since an array is copied whenever it grows.
+    """
+    block = 256
+    none = F.slice(ordered, 1, 0)
+
+    def keep(state: Column, span: Column) -> Column:
+        return F.when(span["stop"] <= state["reach"], state).otherwise(F.struct(
+            span["stop"].alias("reach"), F.concat(state["kept"], F.array(span)).alias("kept")))
+
+    def keep_block(state: Column, at: Column) -> Column:
+        return let(F.aggregate(F.slice(ordered, at, block), F.struct(state["reach"].alias("reach"), none.alias("kept")), keep),
+                   lambda new: F.struct(new["reach"].alias("reach"), F.concat(state["blocks"], F.array(new["kept"])).alias("blocks")))
+
+    places = F.sequence(F.lit(1), F.greatest(F.size(ordered), F.lit(1)), F.lit(block))
+    return F.flatten(F.aggregate(places, F.struct(F.lit(-1).alias("reach"), F.slice(F.array(none), 1, 0).alias("blocks")),
+                                 keep_block)["blocks"])
 
 
 def detect_licenses(text: Column) -> Column:
     """Detections in a normalised text (single spaces, also at both ends), none inside another.
 
-    An array of (start, stop, priority, label, confidence), by position in characters.
+    An array of (start, stop, priority, label, confidence), by position in words.
     """
     rules = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(keyword).alias("keyword"),
                                F.lit(pattern).alias("pattern"), F.lit(priority).alias("priority"),
@@ -160,9 +174,7 @@ def detect_licenses(text: Column) -> Column:
     ordered = F.transform(F.sort_array(F.transform(found, lambda d: F.struct(
         d["start"].alias("start"), (-d["stop"]).alias("back"), d["priority"].alias("priority"),
         d.alias("detection")))), lambda s: s["detection"])
-    return F.aggregate(ordered, F.struct(F.lit(-1).alias("reach"), F.slice(found, 1, 0).alias("kept")),
-                       lambda acc, d: F.when(d["stop"] <= acc["reach"], acc).otherwise(F.struct(
-                           d["stop"].alias("reach"), F.concat(acc["kept"], F.array(d)).alias("kept"))))["kept"]
+    return let(ordered, _outermost)
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -205,7 +217,7 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """License phrases and labels of every document."""
     found = scan_licenses(read_table(spark, root, "documents", ["doc_id", "text"]))
     return found.select(
-        "doc_id", "n_words", F.coalesce(F.size("base"), F.lit(0)).cast("long").alias("n_base"),
+        "doc_id", "n_words", F.when(F.col("base").isNull(), 0).otherwise(F.size("base")).cast("long").alias("n_base"),
         F.array_min("base.word").cast("long").alias("first_word"),
         F.array_max("base.word").cast("long").alias("last_word"),
         F.coalesce(F.array_join(F.array_sort(F.array_distinct("base.label")), ","), F.lit("")).alias("base_labels"),

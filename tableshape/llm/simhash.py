@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableshape.llm.text import mix, shingle_hashes, word_hashes
@@ -54,12 +54,13 @@ def near_fingerprints(queries: DataFrame, prints: DataFrame, radius: int = 15) -
     def table(df: DataFrame, name: str) -> DataFrame:
         blocks = F.posexplode(F.array(*[F.substring(name, 1 + k * width, width)
                                         for k in range(radius + 1)])).alias("block", "value")
-        return df.select(F.col("fingerprint").alias(name)).dropna().distinct().select(name, blocks)
+        return df.select(F.col("fingerprint").alias(name)).dropna().distinct().select(F.unhex(name).alias(name), blocks)
 
     distance = sum(F.bit_count(F.conv(F.substring("query", k, 8), 16, 10).cast("long").bitwiseXOR(
         F.conv(F.substring("fingerprint", k, 8), 16, 10).cast("long")))
         for k in range(1, BITS // 4, 8))
     return (table(queries, "query").join(table(prints, "fingerprint"), ["block", "value"])
+            .select(F.lower(F.hex("query")).alias("query"), F.lower(F.hex("fingerprint")).alias("fingerprint"))
             .select("query", "fingerprint", distance.alias("distance"))
             .where(F.col("distance") <= radius).distinct())
 
@@ -138,6 +139,24 @@ def compare_with_edits(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return done.where("edge is null").select(names[:7]).unionByName(edges)
 
 
+def with_near_prints(compared: DataFrame, searched: Column, radius: int = 7) -> DataFrame:
+    """``compared`` with near_prints: how many other fingerprints of the table lie within ``radius`` bits.
+
+    Only rows that ``searched`` holds for look for them; others get NULL. Rows without a doc_id stay.
+    """
+    searched = F.coalesce(searched, F.lit(False))
+    queries = compared.where(searched)
+    near = (near_fingerprints(queries, compared, radius).where("distance > 0").groupBy("query")
+            .agg(F.count("*").alias("near_prints")))
+    found = queries.join(near, F.col("fingerprint") == F.col("query"), "left").withColumn(
+        "near_prints", F.coalesce("near_prints", F.lit(0)).cast("long")).drop("query")
+    return found.unionByName(compared.where(~searched).withColumn("near_prints", F.lit(None).cast("long")))
+
+
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of all documents, held against their edited texts and their neighbours."""
-    return compare_with_edits(spark, read_table(spark, root, "documents", ["doc_id", "text"]))
+    """Fingerprints of all documents, held against their edited texts and their neighbours.
+
+    Documents whose id is divisible by 20 are also searched for near fingerprints among all others.
+    """
+    compared = compare_with_edits(spark, read_table(spark, root, "documents", ["doc_id", "text"]))
+    return with_near_prints(compared, F.col("doc_id") % 20 == 0)

@@ -1,5 +1,6 @@
 """Corpus operators on small odd input against brute force. All texts here are made up."""
 
+import hashlib
 import os
 import re
 import zlib
@@ -7,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tableshape.llm.decision_list import text_statistics
@@ -17,7 +19,7 @@ from tableshape.llm.mixing import mix_documents
 from tableshape.llm.packing import pack_documents, pack_lengths
 from tableshape.llm.quality_ranking import CUT_SCORE, fit_ranking, score_quality
 from tableshape.llm.sharding import balanced_shards, shard_documents
-from tableshape.llm.simhash import compare_with_edits, near_fingerprints
+from tableshape.llm.simhash import compare_with_edits, fingerprint, near_fingerprints, with_near_prints
 from tableshape.llm.token_matrix import token_matrix
 
 RNG = np.random.default_rng(3)
@@ -167,6 +169,46 @@ def test_fingerprints_follow_the_text(spark, docs):
     assert {(r.fingerprint, r.distance) for r in near} == {("0" * 64, 0), ("0" * 63 + "7", 3)}
 
 
+def test_edits_and_neighbours_follow_the_order_of_ids(spark, docs):
+    texts = [t or "" for t in TEXTS]
+    got = {r.doc_id: r for r in compare_with_edits(spark, docs).collect()}
+    for k, text in enumerate(texts):
+        following, third = texts[k - 1], len(text) // 3
+        edited = text[:len(text) - third] + following[:third]
+        assert got[k].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        bits = [int.from_bytes(fingerprint(t)) for t in (text, following)]
+        assert got[k].near_next == 1 - (bits[0] ^ bits[1]).bit_count() / 256
+
+
+@pytest.mark.parametrize("radius", [3, 7, 15])
+def test_near_fingerprints_equal_a_plain_search(spark, radius):
+    base = [int.from_bytes(RNG.bytes(32)) for _ in range(20)]
+    prints = [b ^ sum(1 << int(k) for k in RNG.choice(256, n, replace=False)) for b in base for n in (0, 0, 2, 5, 9, 14)] + [0]
+    rows = [(k if k % 7 else None, f"{p:064x}") for k, p in enumerate(prints)] + [(900, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, fingerprint string")
+    want = {k: len({q for q in prints if 0 < (p ^ q).bit_count() <= radius}) if k and k % 3 == 0 else None
+            for k, p in ((row[0], q) for row, q in zip(rows, prints)) if k}
+    got = {r.doc_id: r.near_prints for r in with_near_prints(frame, F.col("doc_id") % 3 == 0, radius).collect() if r.doc_id}
+    assert got == want | {900: 0} and any(want.values())
+
+
+def plain_detections(text):
+    """Matches of all signatures, without those inside another, as (label, first word, word after)."""
+    text = " " + re.sub(r"[^a-z0-9]+", " ", text.lower()).strip() + " "
+    found = sorted((text[:m.start()].count(" "), -(text[:m.end()].count(" ") + 1), priority, label)
+                   for label, _, pattern, priority, _ in signatures() for m in re.finditer(pattern, text))
+    return [(d[3], d[0], -d[1]) for k, d in enumerate(found) if all(-e[1] < -d[1] for e in found[:k])]
+
+
+def test_license_detections_equal_a_plain_search(spark):
+    parts = ["Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: MIT", "released under the MIT license",
+             "available under CC BY 4.0", "GNU General Public License v3", "All rights reserved", "plain words", "BSD 3-Clause License"]
+    texts = [". ".join(RNG.choice(parts, n)) for n in (1, 2, 3, 5, 8, 13, 400)]
+    got = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for r in got:
+        assert [(d.label, d.start, d.stop) for d in r.detections or []] == plain_detections(texts[r.doc_id])
+
+
 def test_license_phrases_and_signatures(docs):
     got = {r.doc_id: r for r in scan_licenses(docs).collect()}
     found = got[TEXTS.index("Under the MIT\nLicense. mit license")]
