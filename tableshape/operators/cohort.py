@@ -10,11 +10,13 @@ of events to patients are plain equi-joins that adaptive execution may split whe
 key dominates a partition.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableshape.functions.codes import code_system
-from tableshape.functions.time import age_years, days_between, strict_date
+from tableshape.functions.time import age_years, days_between, strict_date, utc_day
 
 
 def require_not_null(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -119,6 +121,103 @@ def patient_documents(patients: DataFrame, diagnoses: DataFrame,
     return nest_events(ev, keys)
 
 
+# Characters of a birth date that stay at each level, from day to decade, and what follows them.
+BIRTH_LEVELS = [(10, ""), (7, ""), (4, ""), (3, "0s")]
+
+
+def coarsened_births(records: DataFrame, at_least: int = 5) -> DataFrame:
+    """``records`` (patient_id, birth_date text, gender) with ``birth``, shared by enough patients.
+
+    ``birth`` is the day if ``at_least`` patients share it and the gender, else the month, year or
+    decade, counted each time over the records that are still left. Records without enough
+    company in their decade are left out.
+    """
+    released, left = [], records
+    for kept, end in BIRTH_LEVELS:
+        named = left.withColumn("birth", F.concat(F.substring("birth_date", 1, kept), F.lit(end)))
+        groups = named.groupBy("birth", "gender").agg(F.count_distinct("patient_id").alias("sharing"))
+        # Each level reads the one before twice, so its rows are stored.
+        named = named.join(groups, ["birth", "gender"]).checkpoint()
+        released.append(named.where(F.col("sharing") >= at_least).drop("sharing"))
+        left = named.where(F.col("sharing") < at_least).drop("sharing", "birth")
+    return reduce(DataFrame.unionByName, released)
+
+
+def deidentified_documents(patients: DataFrame, diagnoses: DataFrame, at_least: int = 5) -> DataFrame:
+    """``(birth, gender, events)`` per releasable patient record, without ids or exact event dates.
+
+    Takes distinct patients rows with a real birth date, a gender and at least one diagnoses row.
+    ``events`` holds (year, system, code) of each diagnoses row, sorted, NULLs first.
+    """
+    diagnosed = diagnoses.select("patient_id").distinct()
+    records = (patients.select("patient_id", "birth_date", "gender")
+               .where(strict_date("birth_date").isNotNull() & F.col("gender").isNotNull())
+               .distinct().join(diagnosed, "patient_id", "left_semi"))
+    events = diagnoses.select("patient_id", F.struct(
+        F.year(strict_date("date")).alias("year"), code_system("icd_version").alias("system"),
+        F.col("icd_code").alias("code")).alias("event"))
+    return (events.join(coarsened_births(records, at_least), "patient_id")
+            .groupBy("patient_id", "birth_date", "gender", "birth")
+            .agg(F.sort_array(F.collect_list("event")).alias("events"))
+            .select("birth", "gender", "events"))
+
+
+def _month_number(day) -> Column:
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def _monthly_summary(states: DataFrame, value: str, last_month: Column) -> DataFrame:
+    """``(month, rows, min, max, median)`` of the values that hold in each month.
+
+    ``states`` (value, month, until) says from which month a value holds and when it ends. Starts
+    and ends are summed for each value and month first, so what follows grows with the months and
+    the distinct values, not with the patients.
+    """
+    steps = (states.where(F.col(value).isNotNull()).select(value, F.inline(F.array(
+        F.struct(F.col("month"), F.lit(1).alias("n")), F.struct(F.col("until").alias("month"), F.lit(-1).alias("n")))))
+        .where("month is not null").groupBy(value, "month").agg(F.sum("n").alias("n")))
+    order = Window.partitionBy(value).orderBy("month")
+    held = (steps.select(value, F.sum("n").over(order).alias("rows"), "month",
+                         F.coalesce(F.lead("month").over(order) - 1, last_month).alias("end"))
+            .where("rows > 0").select(value, "rows", F.explode(F.sequence("month", "end")).alias("month")))
+    month = Window.partitionBy("month")
+    upto = month.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    return (held.select("month", value, "rows", F.sum("rows").over(upto).alias("cum"), F.sum("rows").over(month).alias("total"))
+            .groupBy("month").agg(
+                F.sum("rows").alias("rows"), F.min(value).alias("min"), F.max(value).alias("max"),
+                F.min(F.when(F.col("cum") * 2 >= F.col("total"), F.col(value))).alias("median")))
+
+
+def report_history(patients: DataFrame, diagnoses: DataFrame) -> DataFrame:
+    """What the timeline and age figures of the cohort report were at the end of each load month.
+
+    A row for every UTC month from the first to the last ``loaded_at`` of ``diagnoses``, over the rows
+    loaded by its end and all of ``patients``. Figures without values are NULL. A patient counts with
+    a new timeline only from months that load some of their events, so no month is computed anew.
+    """
+    loaded = diagnoses.select("patient_id", _month_number(utc_day("loaded_at")).alias("month"),
+                              strict_date("date").alias("day"))
+    last_month = loaded.agg(F.max("month")).scalar()
+    so_far = Window.partitionBy("patient_id").orderBy("month")
+    states = (loaded.where("patient_id is not null and month is not null and day is not null")
+              .groupBy("patient_id", "month").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+              .select("patient_id", "month", F.lead("month").over(so_far).alias("until"),
+                      F.min("first").over(so_far).alias("first"), F.max("last").over(so_far).alias("last")))
+    lengths = states.select("month", "until", days_between("last", "first").alias("length"))
+    records = patients.select("patient_id", "birth_date", "gender").distinct()
+    ages = states.join(records, "patient_id").select(
+        "month", "until", age_years(days_between("last", strict_date("birth_date"))).alias("age"))
+    months = loaded.agg(F.min("month").alias("a"), F.max("month").alias("b")).select(
+        F.explode(F.sequence("a", "b")).alias("month"))
+    timeline = _monthly_summary(lengths, "length", last_month).select("month", F.col("rows").alias("timelines"), *[
+        F.col(c).alias(f"timeline_{c}") for c in ("min", "max", "median")])
+    age = _monthly_summary(ages, "age", last_month).select("month", *[
+        F.col(c).alias(f"age_{c}") for c in ("min", "max", "median")])
+    return (months.join(timeline, "month", "left").join(age, "month", "left")
+            .withColumn("timelines", F.coalesce("timelines", F.lit(0)).cast("long"))
+            .withColumn("month", F.make_date(F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1))))
+
+
 def rows_to_json(df: DataFrame, name: str = "value") -> DataFrame:
     """Each row as compact JSON text, NULL fields omitted."""
     return df.select(F.to_json(F.struct(*df.columns)).alias(name))

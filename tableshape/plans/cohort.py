@@ -357,3 +357,60 @@ FROM diagnoses d JOIN (SELECT DISTINCT patient_id, birth_date, gender FROM patie
   ON d.patient_id = p.patient_id
 WHERE {iso_date('p.birth_date')} IS NOT NULL AND p.gender IS NOT NULL
 """
+
+
+def export_deidentified_documents(patients: DataFrame, diagnoses: DataFrame, output: str, at_least: int = 5) -> None:
+    """Write documents fit for release as gzip JSON lines, replacing earlier output.
+
+    No patient id is written, and each birth and gender value stands for ``at_least`` patients.
+    """
+    docs = C.deidentified_documents(patients, diagnoses, at_least)
+    write_jsonl(docs, output, mode="overwrite", compression="gzip")
+
+
+def deidentified_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    """Patients' diagnosis documents for research, without ids and with coarsened birth dates."""
+    out = fresh_folder(spark, "deidentified_documents")
+    export_deidentified_documents(_patients(spark, root), _diagnoses(spark, root), out)
+    return spark.read.schema(
+        "birth string, gender string, events array<struct<year:int,system:string,code:string>>").json(out)
+
+
+def _sharing_sql(birth: str, rows: str) -> str:
+    return (f"SELECT patient_id, birth_date, gender, {birth} AS birth, "
+            f"count(DISTINCT patient_id) OVER (PARTITION BY {birth}, gender) AS n FROM {rows}")
+
+
+DEIDENTIFIED_DOCUMENTS_JOB_SQL = f"""
+WITH r AS (SELECT DISTINCT patient_id, birth_date, gender FROM patients
+           WHERE {iso_date('birth_date')} IS NOT NULL AND gender IS NOT NULL
+             AND patient_id IN (SELECT patient_id FROM diagnoses WHERE patient_id IS NOT NULL)),
+     days AS ({_sharing_sql("birth_date", "r")}),
+     months AS ({_sharing_sql("birth_date[:7]", "days WHERE n < 5")}),
+     years AS ({_sharing_sql("birth_date[:4]", "months WHERE n < 5")}),
+     decades AS ({_sharing_sql("birth_date[:3] || '0s'", "years WHERE n < 5")}),
+     released AS (FROM days UNION ALL FROM months UNION ALL FROM years UNION ALL FROM decades),
+     e AS (SELECT patient_id, year({iso_date('date')}) AS y, {icd_system('icd_version')} AS s, icd_code AS c FROM diagnoses)
+SELECT birth, gender, list({{'year': y, 'system': s, 'code': c}} ORDER BY y NULLS FIRST, s, c NULLS FIRST) AS events
+FROM released JOIN e USING (patient_id) WHERE n >= 5 GROUP BY patient_id, birth_date, birth, gender
+"""
+
+
+def cohort_report_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Timeline and age figures of the cohort report as they stood at the end of each load month."""
+    return C.report_history(_patients(spark, root), _diagnoses(spark, root, ["patient_id", "date", "loaded_at"]))
+
+
+COHORT_REPORT_HISTORY_JOB_SQL = f"""
+WITH d AS (SELECT patient_id, {iso_date('date')} AS d, loaded_at FROM diagnoses),
+     m AS (SELECT unnest(generate_series(date_trunc('month', min(loaded_at)), max(loaded_at), INTERVAL 1 MONTH)) AS m FROM d),
+     t AS (SELECT m, patient_id, max(d) AS last, CAST(max(d) - min(d) AS INTEGER) AS length
+           FROM m JOIN d ON loaded_at < m + INTERVAL 1 MONTH WHERE patient_id IS NOT NULL AND d IS NOT NULL GROUP BY ALL),
+     a AS (SELECT m, round(CAST(last - {iso_date('birth_date')} AS DOUBLE) / 365.0) AS age
+           FROM t JOIN (SELECT DISTINCT patient_id, birth_date, gender FROM patients) USING (patient_id)
+           WHERE {iso_date('birth_date')} IS NOT NULL)
+SELECT CAST(m AS DATE) AS month, coalesce(timelines, 0), l0, l1, l2, a0, a1, a2 FROM m
+LEFT JOIN (SELECT m, count(*) AS timelines, min(length) AS l0, max(length) AS l1, quantile_disc(length, 0.5) AS l2
+           FROM t GROUP BY m) USING (m)
+LEFT JOIN (SELECT m, min(age) AS a0, max(age) AS a1, quantile_disc(age, 0.5) AS a2 FROM a GROUP BY m) USING (m)
+"""
