@@ -1,6 +1,6 @@
 """Balanced label propagation: shards of equal size that keep linked documents together.
 
-Labels are shards. Linked documents start with the shard that their least neighbour's id names,
+Labels are shards. Linked documents start together with their least neighbour, large groups first,
 then move round by round to the shard most of their neighbours are in, as far as that shard's
 quota allows. Documents without links fill what is left, so shards differ by one row at most.
 """
@@ -35,22 +35,55 @@ def _numbered(rows: DataFrame, keys: list[str], buckets: int, name: str) -> Data
             .withColumn(name, F.col("_before") + F.col("_row") - 1).drop("_bucket", "_before", "_row"))
 
 
-def _admit(moves: DataFrame, room: list[int]) -> Column:
-    """Which moves (seed, shard) fit into the room of their shards.
+def _bucket(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(ORDER)).cast("int")
 
-    Whole buckets of seeds enter in order, so neighbours with one seed enter or wait together.
+
+def _first_shards(linked: DataFrame, quota: list[int]) -> Column:
+    """Where seeds start: whole buckets, the largest first, each in the shard with the most room."""
+    room, start = list(quota), [0] * ORDER
+    counts = linked.groupBy(_bucket("seed").alias("bucket")).count().collect()
+    for bucket, n in sorted(counts, key=lambda c: (-c[1], c[0])):
+        start[bucket] = room.index(max(room))
+        room[start[bucket]] -= n
+    return F.get(F.array(*map(F.lit, start)), _bucket("seed"))
+
+
+def _fitting(counts: list[tuple[int, int, int]], room: list[int]) -> dict[int, list[int]]:
+    """Buckets by shard that fit into ``room``, the largest first; what they take leaves ``room``."""
+    entered: dict[int, list[int]] = {}
+    for shard, bucket, n in sorted(counts, key=lambda c: (c[0], -c[2], c[1])):
+        if n <= room[shard]:
+            room[shard] -= n
+            entered.setdefault(shard, []).append(bucket)
+    return entered
+
+
+def _admit(moves: DataFrame, room: list[int], tear: int) -> Column:
+    """Which moves (id, own, seed, shard) fit into the room of their shards.
+
+    Whole buckets of seeds enter, so neighbours with one seed enter or wait together. A waiting bucket
+    of over ``tear`` rows holds a group that may fit nowhere, so as many of its rows enter as fit.
     """
-    bucket = F.pmod(F.xxhash64("seed"), F.lit(ORDER))
-    counts = moves.where("shard is not null").groupBy("shard", bucket.alias("bucket")).count().collect()
+    room = list(room)
+    moves = moves.where("shard is not null")
+    counts = [tuple(c) for c in moves.groupBy("shard", _bucket("seed").alias("bucket")).count().collect()]
+    whole = _fitting(counts, room)
     entered = F.lit(False)
-    for shard, left in enumerate(room):
-        fitting = []
-        for _, k, n in sorted(c for c in counts if c[0] == shard):
-            if n <= left:
-                left -= n
-                fitting.append(k)
-        if fitting:
-            entered = entered | ((F.col("shard") == shard) & bucket.isin(fitting))
+    for shard, buckets in whole.items():
+        entered = entered | ((F.col("shard") == shard) & _bucket("seed").isin(buckets))
+    torn: dict[int, int] = {}
+    for shard, bucket, n in sorted(counts, key=lambda c: c[2]):
+        if n > tear and room[shard] and bucket not in whole.get(shard, []):
+            torn[shard] = bucket
+    if torn:
+        part = F.lit(False)
+        for shard, bucket in torn.items():
+            part = part | ((F.col("shard") == shard) & (_bucket("seed") == bucket))
+        part = part & F.col("own").isNull()
+        pieces = moves.where(part).groupBy("shard", _bucket("id").alias("piece")).count().collect()
+        for shard, fitting in _fitting([tuple(c) for c in pieces], room).items():
+            entered = entered | (part & (F.col("shard") == shard) & _bucket("id").isin(fitting))
     return entered
 
 
@@ -65,9 +98,10 @@ def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int, rounds: int
     both = _saved(links.where("a <> b").select("a", "b").union(
         links.where("a <> b").select("b", "a")).distinct())
     linked = both.groupBy(F.col("a").alias("id")).agg(F.least("a", F.min("b")).alias("seed"))
-    state = linked.withColumn("shard", F.pmod(F.xxhash64("seed"), F.lit(shards)).cast("int"))
-    state = _saved(state)
-    state = _saved(state.withColumn("shard", F.when(_admit(state, quota), F.col("shard"))))
+    linked = _saved(linked.withColumn("own", F.lit(None).cast("int")))
+    state = _saved(linked.withColumn("shard", _first_shards(linked, quota)))
+    tear = max(quota) // 4
+    state = _saved(state.select("id", "seed", F.when(_admit(state, quota, tear), F.col("shard")).alias("shard")))
     for k in range(rounds):
         sizes = dict(state.where("shard is not null").groupBy("shard").count().collect())
         room = [quota[s] - sizes.get(s, 0) for s in range(shards)]
@@ -89,7 +123,7 @@ def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int, rounds: int
         # Half of the placed documents may move at a time, or pairs would swap for ever.
         moving = wishes.where(F.col("own").isNull() | (F.pmod(F.xxhash64("id", F.lit(k)), F.lit(2)) == 0))
         moving = moving.where("shard is not null and not (own <=> shard)")
-        state = _saved(wishes.join(moving.where(_admit(moving, room)).select("id", F.col("shard").alias("new")),
+        state = _saved(wishes.join(moving.where(_admit(moving, room, tear)).select("id", F.col("shard").alias("new")),
                                    "id", "left")
                        .select("id", "seed", F.coalesce("new", "own").alias("shard")))
     placed = state.where("shard is not null").select("id", "shard")
@@ -111,10 +145,11 @@ def equal_text_links(docs: DataFrame, group_limit: int) -> DataFrame:
     Groups are cut into parts of at most about ``group_limit`` rows. Rows link with the least id of
     their part and parts with the least of the first, so no group yields all its pairs.
     """
-    groups = docs.groupBy("h1", "h2").agg(F.count("*").alias("n")).where("n > 1")
-    parts = docs.join(groups, ["h1", "h2"]).withColumn(
-        "part", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / group_limit)))
-    heads = parts.groupBy("h1", "h2", "part").agg(F.min("id").alias("head"))
+    # Stored before each join: Spark splits a hot key only where no aggregate shares the join's shuffle.
+    groups = _saved(docs.groupBy("h1", "h2").agg(F.count("*").alias("n")).where("n > 1"))
+    parts = _saved(docs.join(groups, ["h1", "h2"]).withColumn(
+        "part", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / group_limit))))
+    heads = _saved(parts.groupBy("h1", "h2", "part").agg(F.min("id").alias("head")))
     firsts = heads.groupBy("h1", "h2").agg(F.min("head").alias("first"))
     return (parts.join(heads, ["h1", "h2", "part"]).select(F.col("id").alias("a"), F.col("head").alias("b"))
             .union(heads.join(firsts, ["h1", "h2"]).select("head", "first")).where("a <> b"))
@@ -132,7 +167,7 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
         F.monotonically_increasing_id().alias("id"), "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2")))
-    links = equal_text_links(rows.select("id", "h1", "h2"), max(1, rows.count() // shards * 4 // 5))
+    links = equal_text_links(rows.select("id", "h1", "h2"), max(1, rows.count() // shards * 19 // 20))
     placed = balanced_shards(rows.select("id"), links, shards)
     return rows.join(placed, "id").select("doc_id", "size", "text_crc32", "shard", F.col("slot").cast("long"))
 

@@ -147,6 +147,15 @@ def test_shards_are_even_and_keep_links_together(spark):
     assert sum(got[k][0] != got[k - k % 4][0] for k in range(60)) <= 6
 
 
+@pytest.mark.parametrize("copies,expected", [(2000, 6), (3000, 9), (6000, 16)])
+def test_a_large_group_fills_few_shards(spark, copies, expected):
+    rows = spark.range(6000).selectExpr("id as doc_id", f"if(id * 7 % 6000 < {copies}, 'same', concat('text ', id div 2)) as text")
+    got = shard_documents(rows, 16).join(rows, "doc_id").groupBy("shard").agg(
+        F.count("*").alias("rows"), F.count_if(F.col("text") == "same").alias("same")).collect()
+    assert sorted(r.rows for r in got) == [375] * 16
+    assert sum(sorted((r.same for r in got), reverse=True)[:expected]) >= 0.98 * copies
+
+
 def test_shards_hold_repeated_rows_and_rows_without_id(spark, docs):
     rows = docs.union(docs).union(docs.selectExpr("cast(null as long)", "text", "lang", "source", "score"))
     got = shard_documents(rows, 4).collect()
