@@ -134,12 +134,11 @@ def _best_condition(rows: DataFrame, cuts: dict[str, list[float]], min_bad: int)
     return Condition(name, above, cut), bad, good
 
 
-def learn_rules(labelled: DataFrame, max_rules: int = 8, max_conditions: int = 3,
-                bins: int = 64, min_worth: float = 0.9) -> list[list[Condition]]:
+def learn_rules(labelled: DataFrame, max_conditions: int = 3, bins: int = 64, min_worth: float = 0.9) -> list[list[Condition]]:
     """Ordered rules that reject bad texts, from rows of text statistics and ``bad``.
 
     A rule must reject ``max(3, 1 % of the bad texts)`` bad texts and be at least
-    ``min_worth`` pure; where no such rule is left, or one label is missing, the list ends.
+    ``min_worth`` pure; where no such rule is left, or one label is missing, the list ends. So it holds 100 rules at most.
     """
     rows = labelled.where("bad is not null")
     total_bad, total_good = _counts(rows)
@@ -153,7 +152,7 @@ def learn_rules(labelled: DataFrame, max_rules: int = 8, max_conditions: int = 3
                                           for k, v in inputs.items()]).collect()
     cuts = {name: sorted({x for q in quantiles for x in q[name]}) for name in inputs}
     rules: list[list[Condition]] = []
-    while len(rules) < max_rules:
+    while True:
         left, rule, steps = rows, [], []
         for _ in range(max_conditions):
             best = _best_condition(left, cuts, min_bad)
@@ -186,7 +185,7 @@ def first_rule(rules: list[list[Condition]]) -> Column:
 def judge_texts(spark: SparkSession, docs: DataFrame, labels: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """doc_id, text statistics, ``base_failed``, ``rule`` and ``kept`` for each row of ``docs``.
 
-    The columns ``keys`` of ``docs`` stay too.
+    The columns ``keys`` of ``docs`` stay too; other columns are ignored, whatever their names.
 
     Rules are learned from the documents that ``labels`` (doc_id, quality) marks. Texts of
     fewer than 10 words, or with over a fifth of their words in repeated windows, fail without

@@ -44,6 +44,19 @@ def margin_targets(cells: DataFrame, margin: str, power: float, max_boost: float
     return wanted.withColumn("target", F.col("target") / (total or 1.0))
 
 
+def given_targets(spark: SparkSession, cells: DataFrame, margin: str, shares: dict[str, float]) -> DataFrame:
+    """The caller's ``shares`` of a margin, scaled to add up to 1 over the values that ``cells`` hold.
+
+    Values that are not listed get nothing. Raises ``ValueError`` where nothing would be left.
+    """
+    wanted = spark.createDataFrame([(k, float(v)) for k, v in shares.items()], f"{margin} string, target double")
+    found = cells.select(margin).distinct().join(wanted, margin, "left").fillna(0.0, ["target"])
+    total, least = found.agg(F.sum("target"), F.min("target")).first()
+    if total is not None and (total <= 0 or least < 0):
+        raise ValueError(f"the target shares of {margin} leave no document")
+    return found.withColumn("target", F.col("target") / (total or 1.0))
+
+
 def rake(spark: SparkSession, cells: DataFrame, targets: dict[str, DataFrame],
          tolerance: float = 1e-3, max_rounds: int = 25) -> DataFrame:
     """``cells`` with a ``weight`` whose sums over each margin are its targets.
@@ -62,7 +75,7 @@ def rake(spark: SparkSession, cells: DataFrame, targets: dict[str, DataFrame],
         moved = cells.withColumn("moved", F.lit(0.0))
         for margin, target in targets.items():
             factor = (moved.groupBy(margin).agg(F.sum("weight").alias("now")).join(target, margin)
-                      .select(margin, (F.col("target") / F.col("now")).alias("factor")))
+                      .select(margin, F.coalesce(F.try_divide("target", "now"), F.lit(1.0)).alias("factor")))
             moved = moved.join(factor, margin).withColumns({
                 "weight": F.col("weight") * F.col("factor"),
                 "moved": F.greatest("moved", F.abs(F.col("factor") - 1))}).drop("factor")
@@ -75,9 +88,13 @@ def rake(spark: SparkSession, cells: DataFrame, targets: dict[str, DataFrame],
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, power: float = 0.8, max_boost: float = 1.5,
-                  seed: int = 1) -> DataFrame:
+                  seed: int = 1, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
     """Each row of ``docs`` (struct ``row``) with its cell, tokens, probability and ``sampled``.
 
+    ``targets`` gives token shares by margin (``source``, ``lang``, ``topic``) and value, such as
+    ``{"lang": {"en": 0.7, "de": 0.3}}``; they are met as they are, so a rare value with a large share
+    makes the sample small. Margins without targets follow ``margin_targets``.
+
     Tokens are words and one end mark, so an empty or NULL text has one. A NULL source or language
     is a value of its own ("none"). The draw depends on doc_id and ``seed`` alone: a lost task
     repeats it, and repeated rows share it.
@@ -90,7 +107,10 @@ def mix_documents(spark: SparkSession, docs: DataFrame, power: float = 0.8, max_
     folder = fresh_folder(spark, "mixing-cells")
     rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).write.parquet(folder)
     cells = spark.read.parquet(folder)
-    weights = rake(spark, cells, {m: margin_targets(cells, m, power, max_boost) for m in MARGINS})
+    given = targets or {}
+    weights = rake(spark, cells, {
+        m: given_targets(spark, cells, m, given[m]) if m in given else margin_targets(cells, m, power, max_boost)
+        for m in MARGINS})
     rates = weights.select(*MARGINS, (F.col("weight") / F.col("tokens")).alias("rate"))
     highest, = rates.agg(F.max("rate")).first()
     draw = F.pmod(F.xxhash64(F.col("row.doc_id"), F.lit(seed)), F.lit(1 << 30)) / (1 << 30)

@@ -11,11 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tableshape.llm.decision_list import text_statistics
+from tableshape.llm.decision_list import first_rule, learn_rules, text_statistics
 from tableshape.llm.jaccard_join import similar_sets
 from tableshape.llm.license_scan import scan_licenses, signatures
 from tableshape.llm.masked_scoring import fit_masked_model, score_texts
-from tableshape.llm.mixing import mix_documents
+from tableshape.llm.mixing import MARGINS, mix_documents
 from tableshape.llm.packing import pack_documents, pack_lengths
 from tableshape.llm.quality_ranking import CUT_SCORE, fit_ranking, score_quality
 from tableshape.llm.sharding import balanced_shards, shard_documents
@@ -287,3 +287,46 @@ def test_word_probabilities_add_up_to_one(spark):
 def test_mixture_meets_its_margins(spark, docs):
     rows = mix_documents(spark, docs).collect()
     assert len(rows) == len(TEXTS) and all(0 < r.probability <= 1 for r in rows)
+
+
+def test_callers_shares_are_met_in_every_margin(spark):
+    rows = [(k, f"{'license ' if k % 3 else ''}" + "word " * (k % 17), "abc"[k % 7 % 3], ["en", "de"][k % 5 // 3]) for k in range(400)]
+    rows += [(500, None, None, None), (501, "", "b", None)]
+    targets = {"source": {"a": 2, "b": 5, "c": 3}, "lang": {"en": 0.5, "de": 0.5}, "topic": {"legal": 0.4, "general": 0.6}}
+    mixed = mix_documents(spark, spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"), targets=targets)
+    got = mixed.collect()
+    assert len(got) == len(rows) and max(r.probability for r in got) == 1
+    total = sum(r.tokens * r.probability for r in got)
+    for margin in MARGINS:
+        for value in {r[margin] for r in got}:
+            share = sum(r.tokens * r.probability for r in got if r[margin] == value) / total
+            assert share == pytest.approx(targets[margin].get(value, 0) / sum(targets[margin].values()), abs=2e-3)
+    with pytest.raises(ValueError):
+        mix_documents(spark, spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"), targets={"lang": {"xx": 1}})
+
+
+def _statistics(spark, rows):
+    """Rows (bad, words, symbols, characters a word) as the statistics of texts without repeats."""
+    return spark.createDataFrame([(bad, n, n * chars, symbols, 0, 0, n) for bad, n, symbols, chars in rows],
+                                 "bad boolean, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+                                 "n_repeat_words long, distinct_words long").cache()
+
+
+def test_planted_rules_are_found_largest_first(spark):
+    good = [(False, 100 + k, k % 5, 4 + k % 3) for k in range(300)]
+    symbols = [(True, 100 + k, 300, 4 + k % 3) for k in range(120)]
+    long_words = [(True, 100 + k, k % 5, 15) for k in range(60)]
+    rows = _statistics(spark, good + symbols + long_words)
+    rules = learn_rules(rows)
+    assert [[(c.name, c.above) for c in rule] for rule in rules] == [[("symbols_per_word", True)], [("mean_word_chars", True)]]
+    # Thresholds are 64-quantiles, so the lowest 64th of the bad texts may lie below one.
+    assert rows.where(~F.col("bad") & first_rule(rules).isNotNull()).count() == 0
+    assert rows.where(F.col("bad") & first_rule(rules).isNull()).count() <= 180 // 64
+    assert learn_rules(rows.where("bad")) == learn_rules(rows.where("not bad")) == []
+
+
+def test_the_list_goes_on_while_pure_rules_are_left(spark):
+    rows = _statistics(spark, [(n // 40 % 2 == 1, 40 + n, 0, 5) for n in range(24 * 40)])
+    rules = learn_rules(rows)
+    caught = rows.groupBy("bad", F.expr("(n_words - 40) div 40").alias("band")).agg(F.count_if(first_rule(rules).isNotNull()).alias("n"))
+    assert len(rules) > 8 and all((r.n > 20) == r.bad for r in caught.collect())
