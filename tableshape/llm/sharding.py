@@ -26,7 +26,8 @@ def _numbered(rows: DataFrame, keys: list[str], buckets: int, name: str) -> Data
 
     Rows are numbered within hash buckets of their id; the sizes of the buckets before are added.
     """
-    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
+    # A hash of its own: rows that were let into a shard by another hash still spread over all buckets.
+    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(buckets)))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (rows.groupBy(*keys, "_bucket").agg(F.count("*").alias("_n"))
                .select(*keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
@@ -148,7 +149,7 @@ def equal_text_links(docs: DataFrame, group_limit: int) -> DataFrame:
     # Stored before each join: Spark splits a hot key only where no aggregate shares the join's shuffle.
     groups = _saved(docs.groupBy("h1", "h2").agg(F.count("*").alias("n")).where("n > 1"))
     parts = _saved(docs.join(groups, ["h1", "h2"]).withColumn(
-        "part", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / group_limit))))
+        "part", F.pmod(F.xxhash64(F.lit(2), "id"), F.ceil(F.col("n") / group_limit))))
     heads = _saved(parts.groupBy("h1", "h2", "part").agg(F.min("id").alias("head")))
     firsts = heads.groupBy("h1", "h2").agg(F.min("head").alias("first"))
     return (parts.join(heads, ["h1", "h2", "part"]).select(F.col("id").alias("a"), F.col("head").alias("b"))
