@@ -1,11 +1,10 @@
 """Masked pseudo-likelihood of whole texts.
 
-A network sees the words on both sides of a position, not the word itself, and predicts it. The
-sum of the log-probabilities of all words, each given its neighbours, scores a document: text
-unlike the corpus scores low. The vocabulary is counted over all texts and grows with them. Words
-are the leaves of a binary tree with frequent words near the root, and the network decides on each
-branch of the way to a word. The probabilities of all words so add up to one, and a prediction
-takes about as many steps as the word has bits of information.
+A network sees the tokens on both sides of a position, not the token itself, and predicts it. The
+sum of the log-probabilities of all tokens, each given its neighbours, scores a document: text
+unlike the corpus scores low. Tokens are the ids of a fixed byte-level vocabulary, so no text holds
+an unknown one and the model keeps its size however large the corpus is. A token is predicted in two
+steps, first its group and then the token within it; the probabilities of all add up to one.
 """
 
 import math
@@ -14,254 +13,260 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableshape.llm.text import word_hashes
+from tableshape.llm.tokens import TextEncoder
 from tableshape.plans._runtime import fresh_folder
 from tableshape.sources.tables import read_table
 
+VOCABULARY = 50257
 WIDTH = 16
 SIDES = np.array([-2, -1, 1, 2])
-# Words met less often have too few neighbours to learn from alone: about RARE_FORMS of them share a leaf.
-OWN_LEAF = 20
-RARE_FORMS = 16
-# A trainer learns from about so many positions.
-TRAINER_POSITIONS = 8_000_000
-_BATCH = 2048
+# A trainer learns from about so many positions; the first of LEAD parts of the texts goes ahead.
+TRAINER_POSITIONS = 16_000_000
+LEAD = 8
+_BATCH = 16384
 # Rows of weights that are averaged together.
 _BLOCK = 1 << 14
 
 
-def _word_counts(docs: DataFrame) -> DataFrame:
-    """(word, n) for every word form of all texts, by hash."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted() -> pa.RecordBatch:
-            words, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.record_batch({"word": pa.array(words.view(np.int64)), "n": pa.array(n, pa.int64())})
+def text_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """doc_id and the token ids of each whole text, as little-endian unsigned 16-bit numbers.
 
-        held, size = [np.empty(0, np.uint64)], 0
+    ``part`` deals the rows evenly into ``LEAD`` parts. A NULL or empty text has no ids.
+    """
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, row = TextEncoder(folder), 0
         for batch in batches:
-            for text in batch["text"]:
-                held.append(word_hashes(text.as_py())[0])
-                size += len(held[-1])
-                if size > 4_000_000:
-                    yield counted()
-                    held, size = [np.empty(0, np.uint64)], 0
-        yield counted()
+            for at in range(0, batch.num_rows, 500):
+                some = batch.slice(at, 500)
+                yield pa.record_batch({
+                    "doc_id": some["doc_id"], "part": pa.array((row + np.arange(len(some))) % LEAD, pa.int32()),
+                    "ids": pa.array([encoder.encode(t.as_py()).astype("<u2").tobytes() for t in some["text"]], pa.binary())})
+                row += len(some)
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, part int, ids binary")
 
-    return (docs.select("text").mapInArrow(count, "word long, n long")
-            .groupBy("word").agg(F.sum("n").alias("n")))
 
+def _count_ids(tokens: DataFrame) -> np.ndarray:
+    """How often each id of the vocabulary occurs in all texts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(VOCABULARY, np.int64)
+        for batch in batches:
+            for ids in batch["ids"]:
+                total += np.bincount(np.frombuffer(ids.as_buffer(), "<u2"), minlength=VOCABULARY)
+        yield pa.record_batch({"id": pa.array(np.flatnonzero(total)), "n": pa.array(total[total > 0])})
+
+    found = tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(VOCABULARY, np.int64)
+    counts[found["id"].to_numpy(np.int64)] = found["n"]
+    return counts
 
-def _tree(mass: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Ways from the root to each leaf, where every branch halves the mass as well as it can.
 
-    Returns where each leaf's way starts, its branches, whether it goes right there, and the log
-    odds of going right by mass alone. A branch is named by the first leaf on its right.
+def _groups(share: np.ndarray) -> np.ndarray:
+    """Where groups of tokens start, given each token's share of all positions, most frequent first.
+
+    A group costs every position one comparison, and its own positions one for each member. So a
+    group is complete once its share times its members come to two: halving it would save nothing.
     """
-    ends = np.concatenate([[0.0], np.cumsum(mass)])
-    leaf = np.arange(len(mass))
-    low, high = np.zeros(len(mass), np.int64), np.full(len(mass), len(mass))
-    odds = np.zeros(len(mass), np.float32)
-    steps = []
-    while len(leaf := leaf[high[leaf] - low[leaf] > 1]):
-        a, b = low[leaf], high[leaf]
-        middle = np.clip(np.searchsorted(ends, (ends[a] + ends[b]) / 2), a + 1, b - 1)
-        odds[middle] = np.log((ends[b] - ends[middle]) / (ends[middle] - ends[a]))
-        right = leaf >= middle
-        low[leaf], high[leaf] = np.where(right, middle, a), np.where(right, b, middle)
-        steps.append((leaf, middle, right))
-    if not steps:
-        return np.zeros(len(mass) + 1, np.int64), np.empty(0, np.int32), np.empty(0, bool), odds
-    leaves, branches, rights = map(np.concatenate, zip(*steps))
-    order = np.argsort(leaves, kind="stable")
-    starts = np.concatenate([[0], np.cumsum(np.bincount(leaves, minlength=len(mass)))])
-    return starts, branches[order].astype(np.int32), rights[order], odds
-
-
-def _sums(rows: np.ndarray, begin: np.ndarray) -> np.ndarray:
-    """Sums of runs of rows; column by column, which is several times faster."""
-    return np.add.reduceat(np.ascontiguousarray(rows.T), begin, axis=1).T
+    ends, starts = np.concatenate([[0.0], np.cumsum(share)]), [0]
+    while True:
+        at = starts[-1]
+        cost = (ends[at + 1:] - ends[at]) * np.arange(1, len(ends) - at)
+        at += int(np.searchsorted(cost, 2.0)) + 1
+        if at >= len(share):
+            return np.array(starts)
+        starts.append(at)
+
+
+def _exp_scores(outputs: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+    """Odds of each output (rows) at each place (columns), up to a factor for each place."""
+    scores = outputs @ hidden.T
+    if np.abs(outputs).sum(1).max() > 60:  # hidden values lie within 1, so smaller sums cannot overflow
+        scores = np.maximum(scores - scores.max(0), -80)
+    return np.exp(scores, out=scores)
 
 
 class MaskedModel:
-    """Vocabulary, its tree and the network's weights.
+    """The network's weights, and tokens in groups of like frequency.
 
-    ``words`` and ``counts`` are the words with a leaf of their own; ``rare_forms`` other words
-    make up ``rare_total`` positions.
+    Rows of ``weights``: for each side a vector for each token and one for the outside of a text;
+    the output vectors of groups, then those of tokens; the shift of the hidden values. The last
+    hidden value is always 1, so that outputs start from the tokens' frequencies.
     """
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, rare_forms: int, rare_total: int):
-        by_count = np.lexsort((words, -counts))
-        self.words = np.sort(words)
-        self.leaves = np.empty(len(words), np.int32)
-        self.leaves[np.searchsorted(self.words, words[by_count])] = np.arange(len(words))
-        # One more form stands for all words that the corpus does not hold.
-        self.rare = math.ceil((rare_forms + 1) / RARE_FORMS)
-        self.rare_share = math.log(self.rare / (rare_forms + 1))
-        mass = np.concatenate([counts[by_count], np.full(self.rare, (rare_total + 1) / self.rare)])
-        self.size = len(mass)
-        self.starts, self.branches, self.rights, self.odds = _tree(mass)
-        # Rows: word vectors and one for the outside of a text, branch vectors, the layer between, its shift.
-        self.weights = np.zeros((2 * self.size + 1 + len(SIDES) * WIDTH + 1, WIDTH), np.float32)
-        random = np.random.default_rng(11)
-        self.weights[:self.size] = random.normal(0, 0.3, (self.size, WIDTH))
-        self.weights[2 * self.size + 1:-1] = random.normal(0, 0.3, (len(SIDES) * WIDTH, WIDTH))
-
-    def tokens(self, text: str | None) -> np.ndarray:
-        """The leaf of each word of a text."""
-        hashes = word_hashes(text)[0]
-        rare = (len(self.words) + hashes % np.uint64(self.rare)).astype(np.int32)
-        if not len(self.words):
-            return rare
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, self.leaves[at], rare)
-
-    def padded(self, tokens: np.ndarray) -> np.ndarray:
-        """Tokens with the outside of the text on both sides."""
-        return np.pad(tokens, 2, constant_values=self.size).astype(np.int32)
-
-    def ways(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Branches on the ways to leaves, end to end: place of the leaf, branch, right; and each way's start."""
-        first = self.starts[leaves]
-        lengths = self.starts[leaves + 1] - first
-        begin = np.cumsum(lengths) - lengths
-        at = np.arange(int(lengths.sum())) + np.repeat(first - begin, lengths)
-        return np.repeat(np.arange(len(leaves)), lengths), self.branches.take(at), self.rights.take(at), begin
-
-    def forward(self, weights: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Neighbours' vectors side by side and the hidden values."""
-        inputs = weights.take(around, 0).reshape(len(around), -1)
-        return inputs, np.tanh(inputs @ weights[2 * self.size + 1:-1] + weights[-1])
-
-    def log_probability(self, text: str | None) -> tuple[int, float]:
-        """Number of words and the sum of their log-probabilities given both sides."""
-        tokens = self.tokens(text)
-        stream = self.padded(tokens)
-        total = self.rare_share * int((tokens >= len(self.words)).sum())
-        for at in range(0, len(tokens) if self.size > 1 else 0, _BATCH):
-            some = tokens[at:at + _BATCH]
-            hidden = self.forward(self.weights, stream[np.arange(at, at + len(some))[:, None] + 2 + SIDES])[1]
-            place, branch, right, _ = self.ways(some)
-            score = self.odds.take(branch) + np.einsum(
-                "ij,ij->i", self.weights.take(self.size + 1 + branch, 0), hidden.take(place, 0))
-            wrong = np.where(right, -score, score)
-            total -= float((np.maximum(wrong, 0) + np.log(1 + np.exp(-np.abs(wrong)))).sum(dtype=float))
-        return len(tokens), total
+    def __init__(self, counts: np.ndarray):
+        self.size = len(counts)
+        by_count = np.argsort(-counts, kind="stable")
+        self.rank = np.empty(self.size, np.int32)
+        self.rank[by_count] = np.arange(self.size)
+        # Every token counts once more than it was met, so that none is impossible.
+        share = (counts[by_count] + 1.0) / (counts.sum() + self.size)
+        self.starts = _groups(share)
+        self.group = np.repeat(np.arange(len(self.starts), dtype=np.int16), np.diff(self.starts, append=self.size))
+        of_groups = np.add.reduceat(share, self.starts)
+        self.outputs = len(SIDES) * (self.size + 1)
+        self.weights = np.zeros((self.outputs + len(self.starts) + self.size + 1, WIDTH), np.float32)
+        self.weights[:self.outputs] = np.random.default_rng(11).normal(0, 0.3, (self.outputs, WIDTH))
+        self.weights[self.outputs:-1, -1] = np.log(np.concatenate([of_groups, share / of_groups[self.group]]))
+
+    def padded(self, ids: np.ndarray) -> np.ndarray:
+        """Tokens by rank, with the outside of the text on both sides."""
+        return np.pad(self.rank[ids], 2, constant_values=self.size)
+
+    def hidden(self, weights: np.ndarray, stream: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of the vectors around each place, one line for each side, and the hidden values."""
+        around = stream[places + SIDES[:, None]] + (np.arange(len(SIDES), dtype=np.int32) * (self.size + 1))[:, None]
+        total = weights.take(around[0], 0)
+        for side in around[1:]:
+            total += weights.take(side, 0)
+        total += weights[-1]
+        np.tanh(total, out=total)
+        total[:, -1] = 1
+        return around, total
+
+    def choices(self, tokens: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        """The choices that lead to tokens, which come group by group.
+
+        Gives whose choice it is, the rows of weights to choose from and the right one of these.
+        """
+        group = self.group[tokens]
+        tokens_from = self.outputs + len(self.starts)
+        yield slice(0, len(tokens)), slice(self.outputs, tokens_from), group
+        edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(tokens)]
+        for a, b in zip(edges, edges[1:]):
+            g = int(group[a])
+            start, end = int(self.starts[g]), int(self.starts[g + 1]) if g + 1 < len(self.starts) else self.size
+            yield slice(a, b), slice(tokens_from + start, tokens_from + end), tokens[a:b] - start
+
+    def by_group(self, stream: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Places in the order of their tokens' groups."""
+        return places[np.argsort(self.group[stream[places]], kind="stable")]
+
+    def log_probabilities(self, stream: np.ndarray) -> np.ndarray:
+        """The log-probability of each token of padded texts given both sides; 0 outside of texts."""
+        found = np.zeros(len(stream))
+        inside = np.flatnonzero(stream != self.size)
+        for at in range(0, len(inside), _BATCH):
+            places = self.by_group(stream, inside[at:at + _BATCH])
+            reached = self.hidden(self.weights, stream, places)[1]
+            total = np.zeros(len(places))
+            for who, rows, right in self.choices(stream[places]):
+                odds = _exp_scores(self.weights[rows], reached[who])
+                total[who] += np.log(odds[right, np.arange(len(right))] / odds.sum(0))
+            found[places] = total
+        return found
 
     def train(self, stream: np.ndarray, rate: float = 0.1) -> np.ndarray:
         """Weights after one pass over all positions of padded texts, in random order."""
         weights = self.weights.copy()
         squares = np.full(len(weights), 1e-6, np.float32)
-
-        def climb(rows: np.ndarray, slopes: np.ndarray) -> None:
-            """Add up the slopes of each row and step by them, in less and less wide steps (Adagrad)."""
-            order = np.argsort(rows)
-            ordered = rows.take(order)
-            begin = np.flatnonzero(np.diff(ordered, prepend=-1))
-            own = ordered.take(begin)
-            total = _sums(slopes.take(order, 0), begin)
-            squares[own] += (total ** 2).mean(1)
-            weights[own] += rate * total / np.sqrt(squares[own])[:, None]
-
-        places = np.random.default_rng(5).permutation(np.flatnonzero(stream != self.size))
-        middle = np.arange(2 * self.size + 1, len(weights))
-        for at in range(0, len(places) if self.size > 1 else 0, _BATCH):
-            some = places[at:at + _BATCH]
-            around = stream[some[:, None] + SIDES]
-            inputs, hidden = self.forward(weights, around)
-            place, branch, right, begin = self.ways(stream[some])
-            vectors, reached = weights.take(self.size + 1 + branch, 0), hidden.take(place, 0)
-            score = self.odds.take(branch) + np.einsum("ij,ij->i", vectors, reached)
-            slope = (right - 1 / (1 + np.exp(-score))).astype(np.float32)[:, None]
-            back = _sums(slope * vectors, begin) * (1 - hidden ** 2)
-            to_inputs = (back @ weights[middle[:-1]].T).reshape(-1, WIDTH)
-            climb(self.size + 1 + branch, slope * reached)
-            climb(around.ravel(), to_inputs)
-            climb(middle, np.concatenate([inputs.T @ back, back.sum(0)[None]]))
+        slopes = np.zeros((self.outputs, WIDTH), np.float32)
+        columns = np.arange(WIDTH)
+
+        def climb(rows: np.ndarray | slice, slope: np.ndarray) -> None:
+            """Step along the slopes of some rows, in less and less wide steps (Adagrad)."""
+            squares[rows] += np.einsum("ij,ij->i", slope, slope) / WIDTH
+            weights[rows] += slope * (rate / np.sqrt(squares[rows]))[:, None]
+
+        order = np.random.default_rng(5).permutation(np.flatnonzero(stream != self.size).astype(np.int32))
+        step = min(_BATCH, len(order) // 200 + 1)  # few positions still make some two hundred steps
+        for at in range(0, len(order), step):
+            places = self.by_group(stream, order[at:at + step])
+            around, reached = self.hidden(weights, stream, places)
+            back = np.zeros_like(reached)
+            for who, rows, right in self.choices(stream[places]):
+                seen = reached[who]
+                wrong = _exp_scores(weights[rows], seen)
+                total = wrong.sum(0)
+                wrong[right, np.arange(len(right))] -= total
+                total = -1 / total[:, None]
+                back[who] += (wrong.T @ weights[rows]) * total
+                climb(rows, wrong @ (seen * total))
+            back *= 1 - reached ** 2
+            np.add.at(slopes.reshape(-1), (around[:, :, None] * WIDTH + columns).reshape(-1),
+                      np.broadcast_to(back, (len(SIDES), *back.shape)).reshape(-1))
+            met = np.flatnonzero(np.bincount(around.reshape(-1)))
+            climb(met, slopes[met])
+            slopes[met] = 0
+            climb(slice(len(weights) - 1, None), back.sum(0)[None])
         return weights
 
 
-def fit_masked_model(docs: DataFrame, rounds: int = 2) -> MaskedModel:
-    """Count all words, then train on every position of every text, once per round.
-
-    Trainers work side by side, each on its lot of texts, from the same weights; the mean of their
-    changes to each row starts the next round. More text means more trainers, not larger ones.
-    """
-    spark = docs.sparkSession
-    folder = fresh_folder(spark, "word-counts")
-    _word_counts(docs).write.parquet(folder)
-    counts = spark.read.parquet(folder)
-    own = counts.where(F.col("n") >= OWN_LEAF).toPandas()
-    forms, positions = counts.where(F.col("n") < OWN_LEAF).agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    model = MaskedModel(own["word"].to_numpy(np.int64).view(np.uint64), own["n"].to_numpy(np.int64), forms, positions)
-    trainers = math.ceil((int(own["n"].sum()) + positions) / TRAINER_POSITIONS) or 1
-    shared = spark.sparkContext.broadcast(model)
-
-    def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lot, start = TaskContext.get().partitionId(), shared.value
-        for batch in batches:
-            for at in range(0, batch.num_rows, 100):
-                found = np.concatenate([start.padded(start.tokens(t.as_py())) for t in batch["text"].slice(at, 100)])
-                lot += 1
-                yield pa.record_batch({"trainer": pa.array([lot % trainers]), "stream": pa.array([found.tobytes()])})
-
-    folder = fresh_folder(spark, "word-streams")
-    docs.select("text").mapInArrow(streams, "trainer long, stream binary").write.parquet(folder)
+def _mean_changes(tokens: DataFrame, model: MaskedModel, trainers: int) -> np.ndarray:
+    """The mean change of the weights over ``trainers`` that each learn from their lot of the texts."""
+    shared = tokens.sparkSession.sparkContext.broadcast(model)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start = shared.value
+        held = [start.padded(np.frombuffer(ids.as_buffer(), "<u2")) for batch in batches for ids in batch["ids"]]
+        if not held:
+            return
+        change = start.train(np.concatenate(held)) - start.weights
+        for k in range(0, len(change), _BLOCK):
+            yield pa.record_batch({"block": pa.array([k]), "change": pa.array([change[k:k + _BLOCK].astype(np.float16).tobytes()])})
+
+    def mean(block: pd.DataFrame) -> pd.DataFrame:
+        total, changed = 0, 0
+        for raw in block["change"]:
+            change = np.frombuffer(raw, np.float16).reshape(-1, WIDTH).astype(np.float32)
+            total, changed = total + change, changed + change.any(1)
+        return pd.DataFrame({"block": block["block"][:1], "change": [
+            (total / np.maximum(changed, 1)[:, None]).astype(np.float32).tobytes()]})
+
+    found = np.zeros_like(model.weights)
+    changes = (tokens.select("ids").repartition(trainers).mapInArrow(learn, "block long, change binary")
+               .groupBy("block").applyInPandas(mean, "block long, change binary"))
+    for block, change in changes.toLocalIterator():
+        rows = np.frombuffer(change, np.float32).reshape(-1, WIDTH)
+        found[block:block + len(rows)] = rows
     # Each executor keeps copies of a model that is sent to it on disk, until it is destroyed.
     shared.destroy()
-    lots = spark.read.parquet(folder)
-    for _ in range(rounds):
-        current = spark.sparkContext.broadcast(model)
-
-        def learn(lot: pd.DataFrame) -> pd.DataFrame:
-            start = current.value
-            change = start.train(np.frombuffer(b"".join(sorted(lot["stream"])), np.int32)) - start.weights
-            blocks = range(0, len(change), _BLOCK)
-            return pd.DataFrame({"block": blocks, "change": [
-                change[k:k + _BLOCK].astype(np.float16).tobytes() for k in blocks]})
-
-        def mean(block: pd.DataFrame) -> pd.DataFrame:
-            total, changed = 0, 0
-            for raw in block["change"]:
-                change = np.frombuffer(raw, np.float16).reshape(-1, WIDTH).astype(np.float32)
-                total, changed = total + change, changed + change.any(1)
-            return pd.DataFrame({"block": block["block"][:1], "change": [
-                (total / np.maximum(changed, 1)[:, None]).astype(np.float32).tobytes()]})
-
-        changes = (lots.groupBy("trainer").applyInPandas(learn, "block long, change binary")
-                   .groupBy("block").applyInPandas(mean, "block long, change binary"))
-        weights = model.weights.copy()
-        for block, change in changes.toLocalIterator():
-            rows = np.frombuffer(change, np.float32).reshape(-1, WIDTH)
-            weights[block:block + len(rows)] += rows
-        model.weights = weights
-        current.destroy()
+    return found
+
+
+def fit_masked_model(tokens: DataFrame) -> MaskedModel:
+    """Train on every position of every text of ``text_tokens``, once.
+
+    Trainers work side by side, each on its lot of texts, from the same weights, and the mean of
+    their changes to each row is kept. One part of the texts goes first, so that the trainers of
+    all others start close to each other. More text means more trainers, not larger ones.
+    """
+    counts = _count_ids(tokens)
+    model = MaskedModel(counts)
+    for part, share in ((F.col("part") == 0, 1 / LEAD), (F.col("part") > 0, 1 - 1 / LEAD)):
+        trainers = math.ceil(int(counts.sum()) * share / TRAINER_POSITIONS) or 1
+        model.weights += _mean_changes(tokens.where(part), model, trainers)
     return model
 
 
-def score_texts(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """doc_id, n_tokens, log_probability (sum) and mean_log_probability of each whole text.
+def score_texts(tokens: DataFrame, model: MaskedModel) -> DataFrame:
+    """doc_id, n_tokens, log_probability (sum) and mean_log_probability of each text of ``text_tokens``.
 
-    A text without words, NULL too, has no tokens, the sum 0 and no mean.
+    An empty or NULL text has no tokens, the sum 0 and no mean. Repeated rows are scored each.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = tokens.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.log_probability(t.as_py()) for t in batch["text"]]
-            yield pa.record_batch({
-                "doc_id": batch["doc_id"], "n_tokens": pa.array([n for n, _ in found], pa.int64()),
-                "log_probability": pa.array([s for _, s in found], pa.float64()),
-                "mean_log_probability": pa.array([s / n if n else None for n, s in found], pa.float64())})
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+            for at in range(0, batch.num_rows, 100):
+                some = batch.slice(at, 100)
+                texts = [shared.value.padded(np.frombuffer(ids.as_buffer(), "<u2")) for ids in some["ids"]]
+                sizes = np.array([len(t) for t in texts])
+                sums = np.add.reduceat(shared.value.log_probabilities(np.concatenate(texts)), np.cumsum(sizes) - sizes)
+                sizes -= len(SIDES)
+                yield pa.record_batch({
+                    "doc_id": some["doc_id"], "n_tokens": pa.array(sizes, pa.int64()), "log_probability": pa.array(sums),
+                    "mean_log_probability": pa.array(sums / np.maximum(sizes, 1), mask=sizes == 0)})
+
+    return tokens.select("doc_id", "ids").mapInArrow(
         score, "doc_id long, n_tokens long, log_probability double, mean_log_probability double")
 
 
 def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
     """Masked pseudo-likelihood of every document under a network trained on all documents."""
-    docs = read_table(spark, root, "documents", ["doc_id", "text"])
-    return score_texts(docs, fit_masked_model(docs))
+    folder = fresh_folder(spark, "text-tokens")
+    text_tokens(read_table(spark, root, "documents", ["doc_id", "text"])).write.parquet(folder)
+    tokens = spark.read.parquet(folder)
+    return score_texts(tokens, fit_masked_model(tokens))

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tableshape.llm.decision_list import first_rule, learn_rules, text_statistics
 from tableshape.llm.jaccard_join import similar_sets
 from tableshape.llm.license_scan import scan_licenses, signatures
-from tableshape.llm.masked_scoring import fit_masked_model, score_texts
+from tableshape.llm.masked_scoring import MaskedModel, fit_masked_model, score_texts, text_tokens
 from tableshape.llm.mixing import MARGINS, mix_documents
 from tableshape.llm.packing import pack_documents, pack_lengths
 from tableshape.llm.quality_ranking import CUT_SCORE, fit_ranking, score_quality
@@ -260,30 +260,61 @@ def test_shuffled_text_is_less_likely(spark):
     words = ordered.split()
     RNG.shuffle(words)
     train = spark.createDataFrame([(k, ordered) for k in range(30)], "doc_id long, text string")
-    test = spark.createDataFrame([(1, ordered), (2, " ".join(words)), (3, None)], "doc_id long, text string")
-    got = {r.doc_id: r for r in score_texts(test, fit_masked_model(train)).collect()}
-    assert got[1].log_probability > got[2].log_probability
-    assert (got[3].n_tokens, got[3].log_probability, got[3].mean_log_probability) == (0, 0.0, None)
+    test = spark.createDataFrame([(1, ordered), (2, " ".join(words)), (3, None), (3, ""), (None, ordered)], "doc_id long, text string")
+    got = score_texts(text_tokens(test), fit_masked_model(text_tokens(train))).collect()
+    assert [r.doc_id for r in got] == [1, 2, 3, 3, None]
+    assert got[0].log_probability > got[1].log_probability + 1000 and got[0][1:] == pytest.approx(got[4][1:])
+    assert [tuple(r[1:]) for r in got[2:4]] == [(0, 0.0, None)] * 2
+
+
+def test_masked_model_of_no_texts(spark):
+    none = text_tokens(spark.createDataFrame([], "doc_id long, text string"))
+    model = fit_masked_model(none)
+    assert score_texts(none, model).count() == 0 and np.isfinite(model.weights).all()
+
+
+def _small_masked_model():
+    """A model of 60 tokens, trained on pairs that only occur side by side, and its training stream."""
+    counts = 10000 // np.arange(1, 61)
+    pairs = RNG.integers(0, 30, 20000) * 2
+    model = MaskedModel(counts)
+    stream = np.concatenate([model.padded(np.array([a, a + 1])) for a in pairs])
+    model.weights = model.train(stream)
+    return model
+
+
+def test_masked_probabilities_equal_a_plain_softmax_and_add_up_to_one():
+    model = _small_masked_model()
+    outputs = model.weights[model.outputs:-1].astype(float)
+    assert len(model.starts) > 1
+
+    def plain(left, right, token):
+        """Probability of a token between two others, by the definition."""
+        rows = [left[0], 61 + left[1], 122 + right[0], 183 + right[1]]
+        hidden = np.tanh(model.weights[rows].sum(0, dtype=float) + model.weights[-1])
+        hidden[-1] = 1
+        groups = np.exp(outputs[:len(model.starts)] @ hidden)
+        within = np.exp(outputs[len(model.starts):] @ hidden)
+        same = model.group == model.group[token]
+        return groups[model.group[token]] / groups.sum() * within[token] / within[same].sum()
+
+    total = 0
+    for token in range(60):
+        ids = np.array([4, 8, token, 9, 5])  # ids are in order of frequency here, so they are ranks
+        got = np.exp(model.log_probabilities(model.padded(ids))[4])
+        assert got == pytest.approx(plain((4, 8), (9, 5), token), rel=1e-3)
+        total += got
+    assert total == pytest.approx(1, abs=1e-4)
 
 
 def test_every_position_trains_and_words_have_places_of_their_own(spark):
     """Two pairs of equally frequent words, each pair only met side by side, in texts of two words."""
     train = spark.createDataFrame([(k, ("sun moon", "salt pepper")[k % 2]) for k in range(6000)], "doc_id long, text string")
-    model = fit_masked_model(train)
-    fit, swapped = (model.log_probability(t)[1] for t in ("sun moon", "sun pepper"))
+    test = spark.createDataFrame([(1, "sun moon"), (2, "sun pepper")], "doc_id long, text string")
+    fit, swapped = (r.log_probability for r in score_texts(text_tokens(test), fit_masked_model(text_tokens(train))).collect())
     assert fit > swapped + 2
 
 
-def test_word_probabilities_add_up_to_one(spark):
-    words = [f"w{k}" for k in range(40)]
-    texts = [" ".join(RNG.choice(words[:30], 50)) for _ in range(40)] + [" ".join(words[30:])]
-    model = fit_masked_model(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
-    assert len(model.words) == 30 and len({*model.tokens(" ".join(words[:30]))}) == 30
-    # A single word has no neighbours; one form more stands for unknown words.
-    alone = [np.exp(model.log_probability(w)[1]) for w in [*words, "unknown"]]
-    assert sum(alone) == pytest.approx(1, abs=1e-4)
-
-
 def test_mixture_meets_its_margins(spark, docs):
     rows = mix_documents(spark, docs).collect()
     assert len(rows) == len(TEXTS) and all(0 < r.probability <= 1 for r in rows)
