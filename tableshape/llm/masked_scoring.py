@@ -24,7 +24,7 @@ VOCABULARY = 50257
 WIDTH = 16
 SIDES = np.array([-2, -1, 1, 2])
 # A trainer learns from about so many positions; the first of LEAD parts of the texts goes ahead.
-TRAINER_POSITIONS = 16_000_000
+TRAINER_POSITIONS = 5_000_000
 LEAD = 8
 _BATCH = 16384
 # Rows of weights that are averaged together.
