@@ -17,7 +17,7 @@ from tableshape.llm.license_scan import scan_licenses, signatures
 from tableshape.llm.masked_scoring import MaskedModel, fit_masked_model, score_texts, text_tokens
 from tableshape.llm.mixing import MARGINS, mix_documents
 from tableshape.llm.packing import pack_documents, pack_lengths
-from tableshape.llm.quality_ranking import CUT_SCORE, fit_ranking, score_quality
+from tableshape.llm.quality_ranking import CUT_SCORE, fit_ranking, quantile, score_quality, text_features
 from tableshape.llm.sharding import balanced_shards, shard_documents
 from tableshape.llm.simhash import compare_with_edits, fingerprint, near_fingerprints, with_near_prints
 from tableshape.llm.token_matrix import token_matrix
@@ -255,6 +255,25 @@ def test_quality_ranking_tells_held_out_noise_from_prose(spark):
     assert fit_ranking(rows, labels.limit(0)).score("any text") == 1
 
 
+def test_quality_ranking_learns_from_every_labelled_text(spark):
+    # 12,600 short texts made up for the test; the more marks a text has, the likelier its label is 0.
+    marks = RNG.integers(0, 12, 12_600)
+    texts = [f"{' '.join(RNG.choice(WORDS, 12 - m))} {'# ' * m}end {k}" for k, m in enumerate(marks)]
+    rows = spark.createDataFrame([(k, t, int(RNG.random() * 12 > m)) for k, (t, m) in enumerate(zip(texts, marks))],
+                                 "doc_id long, text string, quality int")
+    ranking = fit_ranking(rows.select("doc_id", "text"), rows.select("doc_id", "quality"))
+    strengths = [ranking.strength(text_features(t)) for t in texts]
+    bad = rows.where("quality = 0").count() / len(texts)
+    assert ranking.cut == pytest.approx(np.quantile(strengths, bad, method="midpoint"), abs=1e-12)
+
+
+def test_quantile_is_exact(spark):
+    for values in ([3.0], [1.0, 2.0], [5.0] * 40 + [7.0] * 60, RNG.normal(size=5000).round(2).tolist()):
+        rows = spark.createDataFrame([(v,) for v in values], "v double")
+        for share in (0.0, 0.37, 0.4, 1.0):
+            assert quantile(rows, "v", share) == pytest.approx(np.quantile(values, share, method="midpoint"), abs=1e-12)
+
+
 def test_shuffled_text_is_less_likely(spark):
     ordered = " ".join(["red", "green", "blue", "black"] * 400)
     words = ordered.split()
