@@ -1,8 +1,11 @@
 """Diagnosis-event summaries: code frequencies, episodes, code pairs, validation."""
 
-from collections.abc import Callable
+from bisect import bisect_right
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -274,42 +277,69 @@ def code_starts(diagnoses: DataFrame) -> DataFrame:
             .groupBy("patient_id", "code").agg(F.min("d").alias("start")))
 
 
+def _grown_paths(paths: Iterable[tuple[str, ...]]) -> dict:
+    """A tree of ``paths`` (all of one length) with the codes that may follow each, under None.
+
+    The end of one frequent path may follow another if all codes between are the same.
+    """
+    ends, tree = defaultdict(set), {}
+    for path in paths:
+        ends[path[:-1]].add(path[-1])
+    for path in paths:
+        if path[1:] in ends:
+            node = tree
+            for code in path:
+                node = node.setdefault(code, {})
+            node[None] = ends[path[1:]]
+    return tree
+
+
+def _count_grown(starts: list[dict], tree: dict, counts: Counter) -> None:
+    """Count the paths, one code longer than those of ``tree``, that one patient followed."""
+    days, codes = [s["start"] for s in starts], [s["code"] for s in starts]
+
+    def walk(node: dict, path: tuple[str, ...], at: int) -> None:
+        last = node.get(None)
+        for k in range(at, len(codes)):
+            if last is not None:
+                if codes[k] in last:
+                    counts[*path, codes[k]] += 1
+            elif codes[k] in node:
+                walk(node[codes[k]], (*path, codes[k]), bisect_right(days, days[k]))
+
+    walk(tree, (), 0)
+
+
 def frequent_paths(diagnoses: DataFrame, least_percent: float, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Orders in which codes first appear in at least ``least_percent`` of the patients.
 
     Returns ``path`` (two or more codes, each starting on a later day than the one before), ``patients``
     and ``share``. Paths grow code by code. A path can only be frequent if it is so without its first and
-    without its last code, so a longer path is looked for only where both exist, and only in patients who
-    followed the shorter one. A patient has one row for each of their frequent codes at first, which
-    bounds the work for a patient with very many events.
+    without its last code, so a longer path is looked for only where both exist. Each patient is one row
+    with the starts of their frequent codes. Every length is counted where these rows lie, and only the
+    counts are shuffled. How many paths are frequent depends on the share asked for, not on the rows.
 
-    ``store`` writes a table and reads it back; each length is stored once.
+    ``store`` writes a table and reads it back.
     """
     starts = store(code_starts(diagnoses))
     total = starts.select("patient_id").distinct().count()
     least = F.lit(total * least_percent / 100)
-    common = starts.groupBy("code").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
-    starts = store(starts.join(common, "code", "left_semi"))
-    followed = starts.select("patient_id", F.array("code").alias("path"), "start")
-    found = []
-    while True:
-        following = starts.select("patient_id", "code", F.col("start").alias("then"))
-        if found:
-            # The end of one frequent path may follow another if all codes between are the same.
-            known = found[-1].select("path")
-            longer = known.join(known.select(F.slice("path", 1, F.size("path") - 1).alias("middle"),
-                                             F.element_at("path", -1).alias("code")),
-                                F.slice("path", 2, F.size("path") - 1) == F.col("middle")).select("path", "code")
-            steps = followed.join(longer, "path").join(following, ["patient_id", "code"])
-        else:
-            steps = followed.join(following, "patient_id")
-        steps = store(steps.where("then > start").select(
-            "patient_id", F.concat("path", F.array("code")).alias("path"), F.col("then").alias("start")))
-        frequent = store(steps.groupBy("path").agg(F.count(F.lit(1)).alias("patients")).where(F.col("patients") >= least))
-        if found and frequent.isEmpty():
-            break
-        found.append(frequent)
-        if frequent.isEmpty():
-            break
-        followed = steps.join(frequent, "path", "left_semi")
+    common = store(starts.groupBy("code").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least))
+    patients = store(starts.join(common, "code", "left_semi").groupBy("patient_id").agg(F.array_sort(F.collect_list(
+        F.struct(F.unix_date("start").alias("start"), "code"))).alias("starts")).where(F.size("starts") > 1).select("starts"))
+    known, found = [(r.code,) for r in common.select("code").toLocalIterator()], []
+    while known or not found:
+        tree = _grown_paths(known)
+
+        def count(batches: Iterator[pa.RecordBatch], tree: dict = tree) -> Iterator[pa.RecordBatch]:
+            counts = Counter()
+            for batch in batches:
+                for row in batch["starts"]:
+                    _count_grown(row.as_py(), tree, counts)
+            yield pa.record_batch({"path": pa.array(list(counts), pa.list_(pa.string())),
+                                   "patients": pa.array(list(counts.values()), pa.int64())})
+
+        found.append(store(patients.mapInArrow(count, "path array<string>, patients long").groupBy("path")
+                           .agg(F.sum("patients").alias("patients")).where(F.col("patients") >= least)))
+        known = [tuple(r.path) for r in found[-1].select("path").toLocalIterator()]
     return reduce(DataFrame.union, found).withColumn("share", F.col("patients") / total)

@@ -77,3 +77,16 @@ def test_planted_spikes_are_found(spark):
     readings = spark.createDataFrame(rows, "reading_id long, RecordLocation string, RecordedDate string, RecordedTime string, Speed double")
     got = seasonal_outliers(readings, lambda df: df, fields=["Speed"]).collect()
     assert [tuple(r) for r in got] == [(200, "Speed", 99.0, 70.2, pytest.approx(0.1))]
+
+
+def test_frequent_paths_store_no_more_than_the_starts_of_codes(spark):
+    rows = [(f"p{k}", f"2020-01-{day + 1:02d}", f"C{code}")
+            for k in range(40) for day, code in enumerate(RNG.permutation(12))]
+    stored = []
+
+    def store(df):
+        stored.append(df.cache().count())
+        return df
+
+    frequent_paths(spark.createDataFrame(rows, SCHEMA), 70, store).collect()
+    assert max(stored) == len(rows)
