@@ -1,5 +1,6 @@
 """The radiation model beats the mean predictor on held-out readings by a wide margin."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -7,7 +8,9 @@ from tableshape.plans import models
 from tableshape.sources.tables import read_table
 
 
-def test_radiation_model_error_law(spark):
+@pytest.mark.parametrize("lot_rows", [models.LOT_ROWS, 5_000])
+def test_radiation_model_error_law(spark, monkeypatch, lot_rows):
+    monkeypatch.setattr(models, "LOT_ROWS", lot_rows)
     root = data_dir("sf0.01")
     readings = read_table(spark, root, "readings").dropDuplicates(["reading_id"])
     labelled = readings.where(F.col("Radiation").isNotNull())
