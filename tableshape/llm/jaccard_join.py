@@ -27,7 +27,12 @@ from tableshape.sources.tables import read_table
 COUNTED = 1.6
 # Tokens and sets per group, which bound what one task compares.
 GROUP_TOKENS, GROUP_SETS = 100_000, 2_000
+# Bits per name in the filter for texts to read again, and its largest size (32 MB). A filter that is
+# too small for its names only lets more texts through, which a join drops.
+NAME_BITS, FILTER_BITS = 16, 1 << 28
 _COLUMNS = 2048
+# Places in one of Spark's bitmaps.
+_CHUNK_BITS = 32768
 
 
 def _token_set(text: str | None, words: int) -> np.ndarray:
@@ -55,7 +60,7 @@ def _rows(docs: DataFrame) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, words: int, share: float) -> DataFrame:
-    """Per document the size and a 128-bit key of its set, and its tokens in the lowest ``share``."""
+    """Per document the size, a 128-bit key and the least token of its set, and its tokens in the lowest ``share``."""
     limit = np.uint64(min(int(share * 2 ** 64), 2 ** 64 - 1))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,25 +69,81 @@ def shingle_sets(docs: DataFrame, words: int, share: float) -> DataFrame:
                 some, rows = batch.slice(at, 1000), []
                 for text in some["text"]:
                     tokens = _token_set(text.as_py(), words)
-                    rows.append((len(tokens), *_keys(tokens), _signed(tokens[tokens <= limit])))
-                size, key, key2, low = zip(*rows)
+                    rows.append((len(tokens), *_keys(tokens), _signed(tokens).min() if len(tokens) else None,
+                                 _signed(tokens[tokens <= limit])))
+                size, key, key2, least, low = zip(*rows)
                 yield pa.record_batch({"doc_id": some["doc_id"], "row": some["row"], "n_shingles": pa.array(size, pa.int64()),
                                        "key": pa.array(key, pa.int64()), "key2": pa.array(key2, pa.int64()),
-                                       "low": pa.array(low, pa.list_(pa.int64()))})
+                                       "least_token": pa.array(least, pa.int64()), "low": pa.array(low, pa.list_(pa.int64()))})
 
-    return _rows(docs).mapInArrow(sets, "doc_id long, row long, n_shingles long, key long, key2 long, low array<long>")
+    return _rows(docs).mapInArrow(sets, (
+        "doc_id long, row long, n_shingles long, key long, key2 long, least_token long, low array<long>"))
 
 
 def _with_partners(sets: DataFrame, percent: int) -> DataFrame:
-    """One row per distinct set (id, n, key) that may be similar to another set; id names a row that holds it."""
+    """One row per distinct set (id, n, key, least_token) that may be similar to another set; id names a row that holds it."""
     owners = sets.select("key", F.explode("low").alias("token")).groupBy("token").agg(
         F.min("key").alias("key"), F.max("key").alias("other"))
     alone = owners.where("key = other").groupBy("key").agg(F.count("*").alias("alone"))
-    distinct = sets.groupBy("key", "key2", F.col("n_shingles").alias("n")).agg(F.min("row").alias("id"))
+    distinct = sets.groupBy("key", "key2", F.col("n_shingles").alias("n")).agg(
+        F.min("row").alias("id"), F.min("least_token").alias("least_token"))
     spare = F.floor(F.col("n") * (100 - percent) / 100)
     # The least that differs is one more token: too much for a small set.
     return (distinct.where(100 * F.col("n") >= percent * (F.col("n") + 1)).join(alone, "key", "left")
-            .where(F.coalesce("alone", F.lit(0)) <= spare).select("id", "n", "key"))
+            .where(F.coalesce("alone", F.lit(0)) <= spare).select("id", "n", "key", "least_token"))
+
+
+def _in_groups(candidates: DataFrame) -> DataFrame:
+    """Candidates (id, n, key) with the group ``g`` of each: sets of the same least token, in parts of bounded size."""
+    parts = candidates.groupBy("least_token").agg(
+        F.ceil(F.greatest(F.sum("n") / GROUP_TOKENS, F.count("*") / GROUP_SETS)).alias("parts"))
+    return candidates.join(parts, "least_token").select("id", "n", "key", F.xxhash64(
+        "least_token", F.pmod(F.xxhash64("id"), "parts")).alias("g"))
+
+
+def _name_filter(names: DataFrame) -> np.ndarray:
+    """Bytes with a bit set for each ``id`` of ``names``, at its remainder by the number of bits."""
+    size = min(FILTER_BITS, -(-(names.count() * NAME_BITS + 1) // _CHUNK_BITS) * _CHUNK_BITS)
+    place = F.pmod("id", F.lit(size)) + 1  # Spark's bitmaps number their places from 1
+    found = np.zeros(size // 8, np.uint8)
+    chunks = names.groupBy(F.bitmap_bucket_number(place)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)))
+    for chunk, bits in chunks.collect():
+        found[(chunk - 1) * _CHUNK_BITS // 8:][:len(bits)] = np.frombuffer(bits, np.uint8)
+    return found
+
+
+def _may_be_named(ids: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Which ids the filter lets through: all that it was made from, and a few others."""
+    place = ids % (8 * len(bits))
+    return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _candidate_tokens(docs: DataFrame, candidates: DataFrame, words: int) -> DataFrame:
+    """The tokens of each candidate set (id, n, g, tokens), stored.
+
+    Texts are read again where they lie: only tokens of the sets that are wanted are shuffled.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(_name_filter(candidates))
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(_may_be_named(batch["row"].to_numpy(), shared.value)))
+            for at in range(0, batch.num_rows, 1000):
+                some = batch.slice(at, 1000)
+                found = [_token_set(t.as_py(), words) for t in some["text"]]
+                filled = [len(t) > 0 for t in found]
+                found = [t for t in found if len(t)]
+                keys = [_keys(t)[0] for t in found]
+                found = [np.sort(_signed(t)) for t in found]
+                yield pa.record_batch({"id": some["row"].filter(pa.array(filled, pa.bool_())), "wanted": pa.array(keys, pa.int64()),
+                                       "tokens": pa.array(found, pa.list_(pa.int64()))})
+
+    read = _rows(docs).select("row", "text").mapInArrow(tokens, "id long, wanted long, tokens array<long>")
+    # Two rows may share a name by chance; only one of them holds the set. A row that is there twice is read twice.
+    held = read.join(candidates, "id").where("key = wanted")
+    stored = _saved(held.select("id", "n", "g", "tokens").dropDuplicates(["id"]), "candidate-sets")
+    shared.destroy()
+    return stored
 
 
 def _group_pairs(sets: DataFrame, percent: int) -> DataFrame:
@@ -92,10 +153,11 @@ def _group_pairs(sets: DataFrame, percent: int) -> DataFrame:
     tokens is one of the other's ``spare + 1`` rarest. Tokens of a single set take up places but
     lead nowhere.
     """
-    tokens = sets.select("id", "g", "n", F.explode("tokens").alias("token"))
+    tokens = sets.select("id", F.explode("tokens").alias("token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
-    rare = (tokens.join(shared, "token").groupBy("id", "g", "n")
+    rare = (tokens.join(shared, "token").groupBy("id")
             .agg(F.array_sort(F.collect_list(F.struct("sets", "token"))).alias("shared"))
+            .join(sets.select("id", "g", "n"), "id")
             .select("g", F.explode(F.slice("shared", F.lit(1), F.greatest(F.lit(0), (
                 F.floor(F.col("n") * (100 - percent) / 100) + 1 - (F.col("n") - F.size("shared"))).cast("int")
             ))).alias("s")).select("g", "s.token").distinct())
@@ -163,28 +225,8 @@ def similar_sets(spark: SparkSession, docs: DataFrame, words: int = 5, percent:
     """
     sets = _saved(shingle_sets(docs, words, min(1.0, COUNTED * (1 - percent / 100))), "shingle-sets")
     filled = sets.where("n_shingles > 0")
-    candidates = _with_partners(filled, percent)
-
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                some = batch.slice(at, 1000)
-                found = [_token_set(t.as_py(), words) for t in some["text"]]
-                # Two rows may share a name by chance; only one of them holds the set.
-                right = [len(t) > 0 and _keys(t)[0] == key for t, key in zip(found, some["key"].to_pylist())]
-                found = [np.sort(_signed(t)) for t, held in zip(found, right) if held]
-                some = some.filter(pa.array(right, pa.bool_()))
-                yield pa.record_batch({"id": some["id"], "n": some["n"],
-                                       "least": pa.array([t[0] for t in found], pa.int64()),
-                                       "tokens": pa.array(found, pa.list_(pa.int64()))})
-
-    texts = _rows(docs).select(F.col("row").alias("id"), "text").join(candidates, "id")
-    # A row that is there twice is fetched twice.
-    left = _saved(texts.select("id", "n", "key", "text").mapInArrow(
-        tokens, "id long, n long, least long, tokens array<long>").dropDuplicates(["id"]), "candidate-sets")
-    parts = left.groupBy("least").agg(F.ceil(F.greatest(F.sum("n") / GROUP_TOKENS, F.count("*") / GROUP_SETS)).alias("parts"))
-    grouped = left.join(parts, "least").select("id", "n", "tokens", F.xxhash64(
-        "least", F.pmod(F.xxhash64("id"), "parts")).alias("g"))
+    candidates = _saved(_in_groups(_with_partners(filled, percent)), "candidates")
+    grouped = _candidate_tokens(docs, candidates, words)
     pairs = _saved(_group_pairs(grouped, percent), "group-pairs")
 
     def compare(_, first: pd.DataFrame, second: pd.DataFrame) -> pd.DataFrame:

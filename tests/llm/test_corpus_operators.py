@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tableshape.llm.decision_list import first_rule, learn_rules, text_statistics
-from tableshape.llm.jaccard_join import similar_sets
+from tableshape.llm.jaccard_join import _may_be_named, _name_filter, similar_sets
 from tableshape.llm.license_scan import scan_licenses, signatures
 from tableshape.llm.masked_scoring import MaskedModel, fit_masked_model, score_texts, text_tokens
 from tableshape.llm.mixing import MARGINS, mix_documents
@@ -49,6 +49,15 @@ def test_empty_tables_give_empty_results(spark, docs):
     assert mix_documents(spark, none).count() == 0
 
 
+def test_few_texts_without_a_similar_set_are_read_again(spark):
+    names = spark.range(100_000).select(F.xxhash64("id").alias("id"))
+    wanted = names.where("id % 50 = 0")
+    let = _may_be_named(names.toPandas()["id"].to_numpy(), _name_filter(wanted))
+    held = names.toPandas()["id"].to_numpy() % 50 == 0
+    assert let[held].all() and let[~held].mean() < 0.1
+    assert not _may_be_named(np.arange(-5, 5), _name_filter(names.limit(0))).any()
+
+
 def test_similar_sets_match_brute_force(spark, docs):
     sets = {}
     for k, text in enumerate(TEXTS):
