@@ -27,6 +27,8 @@ SIDES = np.array([-2, -1, 1, 2])
 TRAINER_POSITIONS = 5_000_000
 LEAD = 8
 _BATCH = 16384
+# Neighbouring positions that are dealt together when positions are put in random order.
+_RUN = 8
 # Rows of weights that are averaged together.
 _BLOCK = 1 << 14
 
@@ -82,8 +84,8 @@ def _groups(share: np.ndarray) -> np.ndarray:
 
 def _exp_scores(outputs: np.ndarray, hidden: np.ndarray) -> np.ndarray:
     """Odds of each output (rows) at each place (columns), up to a factor for each place."""
-    scores = outputs @ hidden.T
-    if np.abs(outputs).sum(1).max() > 60:  # hidden values lie within 1, so smaller sums cannot overflow
+    scores = outputs @ hidden
+    if max(scores.max(), -scores.min()) > 60:  # else no sum can overflow or vanish
         scores = np.maximum(scores - scores.max(0), -80)
     return np.exp(scores, out=scores)
 
@@ -115,16 +117,21 @@ class MaskedModel:
         """Tokens by rank, with the outside of the text on both sides."""
         return np.pad(self.rank[ids], 2, constant_values=self.size)
 
-    def hidden(self, weights: np.ndarray, stream: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows of the vectors around each place, one line for each side, and the hidden values."""
-        around = stream[places + SIDES[:, None]] + (np.arange(len(SIDES), dtype=np.int32) * (self.size + 1))[:, None]
-        total = weights.take(around[0], 0)
-        for side in around[1:]:
-            total += weights.take(side, 0)
+    def hidden(self, weights: np.ndarray, stream: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Tokens met around some places, which of these lie around each (a line for each side), and
+        the hidden values (a column for each place)."""
+        around = stream[places + SIDES[:, None]]
+        is_met = np.zeros(self.size + 1, bool)
+        is_met[around] = True
+        met, near = np.flatnonzero(is_met), (np.cumsum(is_met) - 1)[around]
+        # Few tokens make up most places: their vectors, put together, stay in the processor's cache.
+        total = weights[met].take(near[0], 0)
+        for k in range(1, len(SIDES)):
+            total += weights[k * (self.size + 1) + met].take(near[k], 0)
         total += weights[-1]
-        np.tanh(total, out=total)
-        total[:, -1] = 1
-        return around, total
+        reached = np.tanh(total.T, order="C")
+        reached[-1] = 1
+        return met, near, reached
 
     def choices(self, tokens: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
         """The choices that lead to tokens, which come group by group.
@@ -150,47 +157,46 @@ class MaskedModel:
         inside = np.flatnonzero(stream != self.size)
         for at in range(0, len(inside), _BATCH):
             places = self.by_group(stream, inside[at:at + _BATCH])
-            reached = self.hidden(self.weights, stream, places)[1]
+            reached = self.hidden(self.weights, stream, places)[2]
             total = np.zeros(len(places))
             for who, rows, right in self.choices(stream[places]):
-                odds = _exp_scores(self.weights[rows], reached[who])
+                odds = _exp_scores(self.weights[rows], reached[:, who])
                 total[who] += np.log(odds[right, np.arange(len(right))] / odds.sum(0))
             found[places] = total
         return found
 
     def train(self, stream: np.ndarray, rate: float = 0.1) -> np.ndarray:
-        """Weights after one pass over all positions of padded texts, in random order."""
+        """Weights after one pass over all positions of padded texts, in short runs in random order."""
         weights = self.weights.copy()
         squares = np.full(len(weights), 1e-6, np.float32)
-        slopes = np.zeros((self.outputs, WIDTH), np.float32)
-        columns = np.arange(WIDTH)
 
         def climb(rows: np.ndarray | slice, slope: np.ndarray) -> None:
             """Step along the slopes of some rows, in less and less wide steps (Adagrad)."""
             squares[rows] += np.einsum("ij,ij->i", slope, slope) / WIDTH
             weights[rows] += slope * (rate / np.sqrt(squares[rows]))[:, None]
 
-        order = np.random.default_rng(5).permutation(np.flatnonzero(stream != self.size).astype(np.int32))
+        inside = np.flatnonzero(stream != self.size).astype(np.int32)
+        runs = np.random.default_rng(5).permutation(np.arange(0, len(inside), _RUN, dtype=np.int32))
+        order = (runs[:, None] + np.arange(_RUN, dtype=np.int32)).reshape(-1)
+        order = inside[order[order < len(inside)]]
         step = min(_BATCH, len(order) // 200 + 1)  # few positions still make some two hundred steps
         for at in range(0, len(order), step):
             places = self.by_group(stream, order[at:at + step])
-            around, reached = self.hidden(weights, stream, places)
+            met, near, reached = self.hidden(weights, stream, places)
             back = np.zeros_like(reached)
             for who, rows, right in self.choices(stream[places]):
-                seen = reached[who]
+                seen = reached[:, who]
                 wrong = _exp_scores(weights[rows], seen)
                 total = wrong.sum(0)
                 wrong[right, np.arange(len(right))] -= total
-                total = -1 / total[:, None]
-                back[who] += (wrong.T @ weights[rows]) * total
-                climb(rows, wrong @ (seen * total))
-            back *= 1 - reached ** 2
-            np.add.at(slopes.reshape(-1), (around[:, :, None] * WIDTH + columns).reshape(-1),
-                      np.broadcast_to(back, (len(SIDES), *back.shape)).reshape(-1))
-            met = np.flatnonzero(np.bincount(around.reshape(-1)))
-            climb(met, slopes[met])
-            slopes[met] = 0
-            climb(slice(len(weights) - 1, None), back.sum(0)[None])
+                total = -1 / total
+                back[:, who] += (weights[rows].T @ wrong) * total
+                climb(rows, wrong @ (seen * total).T)
+            back = (back * (1 - reached ** 2)).astype(float)
+            for k, side in enumerate(near):
+                slopes = np.array([np.bincount(side, line, len(met)) for line in back], np.float32)
+                climb(k * (self.size + 1) + met, slopes.T)
+            climb(slice(len(weights) - 1, None), back.sum(1, dtype=np.float32)[None])
         return weights
 
 
