@@ -31,6 +31,9 @@ GROUP_TOKENS, GROUP_SETS = 100_000, 2_000
 # too small for its names only lets more texts through, which a join drops.
 NAME_BITS, FILTER_BITS = 16, 1 << 28
 _COLUMNS = 2048
+# The bits of a token that are kept to count it. Tokens taken for one another by chance count as shared, so no
+# set is dropped for it, and the bits left out need no room in a shuffle.
+_COUNTED_BITS = np.uint64(2 ** 64 - 2 ** 24)
 # Places in one of Spark's bitmaps.
 _CHUNK_BITS = 32768
 
@@ -70,7 +73,7 @@ def shingle_sets(docs: DataFrame, words: int, share: float) -> DataFrame:
                 for text in some["text"]:
                     tokens = _token_set(text.as_py(), words)
                     rows.append((len(tokens), *_keys(tokens), _signed(tokens).min() if len(tokens) else None,
-                                 _signed(tokens[tokens <= limit])))
+                                 _signed(tokens[tokens <= limit] & _COUNTED_BITS)))
                 size, key, key2, least, low = zip(*rows)
                 yield pa.record_batch({"doc_id": some["doc_id"], "row": some["row"], "n_shingles": pa.array(size, pa.int64()),
                                        "key": pa.array(key, pa.int64()), "key2": pa.array(key2, pa.int64()),
@@ -141,27 +144,29 @@ def _candidate_tokens(docs: DataFrame, candidates: DataFrame, words: int) -> Dat
     read = _rows(docs).select("row", "text").mapInArrow(tokens, "id long, wanted long, tokens array<long>")
     # Two rows may share a name by chance; only one of them holds the set. A row that is there twice is read twice.
     held = read.join(candidates, "id").where("key = wanted")
-    stored = _saved(held.select("id", "n", "g", "tokens").dropDuplicates(["id"]), "candidate-sets")
+    # Copies are found by what the join is dealt by, which saves another shuffle.
+    stored = _saved(held.dropDuplicates(["id", "wanted"]).select("id", "n", "g", "tokens"), "candidate-sets")
     shared.destroy()
     return stored
 
 
 def _group_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of groups (g, h) with a token that a similar pair of sets must have in common.
+    """Pairs of different groups (g, h) with a token that a similar pair of sets must have in common.
 
     A set misses at most ``spare`` tokens of a similar one, so among its ``spare + 1`` rarest
     tokens is one of the other's ``spare + 1`` rarest. Tokens of a single set take up places but
-    lead nowhere.
+    lead nowhere. A token's rank puts its frequency, in steps of a fifth, before most of its bits;
+    tokens that share a rank by chance only lead to more pairs.
     """
     tokens = sets.select("id", F.explode("tokens").alias("token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
-    rare = (tokens.join(shared, "token").groupBy("id")
-            .agg(F.array_sort(F.collect_list(F.struct("sets", "token"))).alias("shared"))
+    rank = F.shiftleft(F.floor(4 * F.log2("sets")), 56).bitwiseOR(F.col("token").bitwiseAND(2 ** 56 - 1))
+    rare = (tokens.join(shared, "token").groupBy("id").agg(F.sort_array(F.collect_list(rank)).alias("shared"))
             .join(sets.select("id", "g", "n"), "id")
             .select("g", F.explode(F.slice("shared", F.lit(1), F.greatest(F.lit(0), (
                 F.floor(F.col("n") * (100 - percent) / 100) + 1 - (F.col("n") - F.size("shared"))).cast("int")
-            ))).alias("s")).select("g", "s.token").distinct())
-    return (rare.join(rare.withColumnRenamed("g", "h"), "token").where("g <= h").select("g", "h").distinct())
+            ))).alias("rank")).distinct())
+    return rare.join(rare.withColumnRenamed("g", "h"), "rank").where("g < h").select("g", "h").distinct()
 
 
 def _similar_pairs(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -234,10 +239,12 @@ def similar_sets(spark: SparkSession, docs: DataFrame, words: int = 5, percent:
         ids = first["id"].to_numpy()[a], second["id"].to_numpy()[b]
         return pd.DataFrame(_spanning(*ids), columns=["a", "b"])
 
-    # New names for each side: both come from the same tables.
-    sides = [pairs.join(grouped.withColumnRenamed("g", name), name).select(
+    # Sets of one group are compared where they meet. Both sides of other pairs are dealt by the same column, so
+    # that Spark shuffles the sets once for both, and get new names, as they come from the same table.
+    inside = grouped.groupBy("g").applyInPandas(lambda group: compare(None, group, group), "a long, b long")
+    sides = [pairs.join(grouped.withColumnRenamed("g", "own"), F.col(name) == F.col("own")).select(
         *[F.col(c).alias(c) for c in ("g", "h", "id", "n", "tokens")]).groupBy("g", "h") for name in ("g", "h")]
-    links = sides[0].cogroup(sides[1]).applyInPandas(compare, "a long, b long")
+    links = inside.union(sides[0].cogroup(sides[1]).applyInPandas(compare, "a long, b long"))
     components = connected_components(spark, links).withColumnRenamed("node", "id")
     classes = _saved(filled.groupBy("key", "key2").agg(F.min("row").alias("id"), F.min("doc_id").alias("least"))
                      .join(components, "id", "left"), "set-classes")
