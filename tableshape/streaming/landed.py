@@ -34,11 +34,20 @@ def _loaded_lines(spark: SparkSession, output: str) -> DataFrame:
     return spark.createDataFrame([], "file_name string, line_no long, header string, batch_id long")
 
 
+def not_loaded(lines: DataFrame, earlier: DataFrame) -> DataFrame:
+    """``lines`` without those that ``earlier`` batches loaded.
+
+    The record names every line ever loaded. It is small on disk but many times larger in memory, so
+    it is shuffled and sorted, however small its files look; a broadcast would put all of it in every task.
+    """
+    return lines.join(earlier.hint("merge"), ["file_name", "line_no"], "left_anti")
+
+
 def ingest_batch(lines: DataFrame, batch_id: int, output: str) -> None:
     """Parse one micro-batch of landed lines and write its tables and commit record."""
     spark = lines.sparkSession
     earlier = _loaded_lines(spark, output).where(F.col("batch_id") < batch_id)
-    fresh = lines.join(earlier, ["file_name", "line_no"], "left_anti").persist()
+    fresh = not_loaded(lines, earlier).persist()
     headers = (earlier.where(F.col("header").isNotNull())
                .join(fresh.select("file_name").distinct(), "file_name", "left_semi")
                .select("file_name", "line_no", F.col("header").alias("line")))

@@ -162,3 +162,12 @@ def test_landed_ingest_stream(spark, scratch_dir):
         assert bag(SL.read_ingested(spark, out, table).collect()) == bag(good.collect())
         assert bag(SL.read_ingested(spark, out, table + "_quarantine").collect()) == \
             bag(bad.collect())
+
+
+def test_record_of_loaded_lines_is_not_broadcast(spark, scratch_dir):
+    lines = spark.range(1, 9).selectExpr(
+        "'landing/demo/a.psv' AS file_name", "id AS line_no", "'P' || id || '|1950-01-01|F' AS line", "timestamp_seconds(id) AS landed_at")
+    SL.ingest_batch(lines.where("line_no <= 5"), 0, scratch_dir)
+    fresh = SL.not_loaded(lines, spark.read.parquet(f"{scratch_dir}/{SL.LEDGER}"))
+    assert sorted(r.line_no for r in fresh.collect()) == [6, 7, 8]
+    assert "Broadcast" not in fresh._jdf.queryExecution().executedPlan().toString()
