@@ -19,19 +19,22 @@ before the last applied one are not looked at again, so re-applying a day change
 """
 
 import datetime
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableshape.functions.time import utc_day
-from tableshape.operators.cohort import nest_events, valid_patient_events
-from tableshape.plans._runtime import fresh_folder
+from tableshape.operators.cohort import valid_patient_events
+from tableshape.plans._runtime import fresh_folder, input_bytes
 from tableshape.sources.paths import path_exists
 from tableshape.sources.tables import read_table
 
 KEYS = ["patient_id", "birth_date", "gender"]
 EVENTS_TYPE = "array<struct<date:date,system:string,code:string>>"
 DOCUMENTS = f"patient_id string, birth_date date, gender string, events {EVENTS_TYPE}, bucket int"
+# Bytes of diagnoses files for each task that merges documents; a bucket with more is split.
+PART_BYTES = 32 * 1024 * 1024
 
 
 def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -71,6 +74,18 @@ def _publish(spark: SparkSession, store: str) -> int:
     return days
 
 
+def _merged(documents: DataFrame, buckets: int, parts: int) -> DataFrame:
+    """One document per key with the events of all its ``documents``.
+
+    Whole documents are shuffled, once: a task gets one of the ``parts`` of a bucket, merges what has
+    equal keys there and writes it.
+    """
+    task = F.col("bucket") * parts + F.pmod(F.xxhash64("patient_id"), F.lit(parts)).cast("int")
+    return (documents.withColumn("task", task).repartitionById(buckets * parts, F.col("task"))
+            .groupBy("task", "bucket", *KEYS).agg(F.sort_array(F.flatten(F.collect_list("events"))).alias("events"))
+            .select(*KEYS, "events", "bucket"))
+
+
 def apply_next(spark: SparkSession, patients: DataFrame, diagnoses: DataFrame, store: str,
                days_per_run: int | None = 1, buckets: int = 64) -> int:
     """Apply the earliest pending load days (at most ``days_per_run``; all when None).
@@ -88,13 +103,18 @@ def apply_next(spark: SparkSession, patients: DataFrame, diagnoses: DataFrame, s
         return 0
     batch = diagnoses.where((F.col("loaded_at") >= _day_start(days[0]))
                             & (F.col("loaded_at") < _day_start(days[-1] + datetime.timedelta(days=1))))
-    events = valid_patient_events(patients, batch, distinct_patients=True)
     bucket = F.pmod(F.hash("patient_id"), F.lit(buckets)).alias("bucket")
-    touched = [r.bucket for r in events.select(bucket).distinct().collect()]
-    old = _stored(spark, f"{store}/documents", DOCUMENTS).where(F.col("bucket").isin(touched))
-    together = old.select(*KEYS, F.explode("events").alias("event")).select(*KEYS, "event.*").unionByName(events)
-    (nest_events(together, KEYS).withColumn("bucket", bucket).repartition("bucket")
-     .write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/merged"))
+    # Each event is a document of its own until the merge: few patients have many in one batch.
+    new = valid_patient_events(patients, batch, distinct_patients=True).select(
+        *KEYS, F.array(F.struct("date", "system", "code")).alias("events"), bucket).persist()
+    try:
+        touched = [r.bucket for r in new.select("bucket").distinct().collect()]
+        old = _stored(spark, f"{store}/documents", DOCUMENTS).where(F.col("bucket").isin(touched))
+        parts = max(1, math.ceil(input_bytes(diagnoses) / buckets / PART_BYTES))
+        (_merged(old.unionByName(new), buckets, parts)
+         .write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/merged"))
+    finally:
+        new.unpersist()
     spark.createDataFrame([(d,) for d in days], "load_day date").coalesce(1).write.mode("overwrite").parquet(f"{store}/batch")
     return _publish(spark, store)
 

@@ -132,6 +132,16 @@ def test_document_store_rewrites_only_partitions_of_new_events(spark, odd, scrat
     assert bag(DS.current_documents(spark, store)) == bag(C.patient_documents(p, d.unionByName(late), by_patient=True))
 
 
+def test_document_merge_shuffles_documents_once(spark):
+    docs = spark.sql("""SELECT patient_id, DATE'1950-01-01' AS birth_date, 'F' AS gender,
+        array(named_struct('date', day, 'system', 'NA', 'code', 'x')) AS events, bucket
+        FROM VALUES ('a', DATE'2020-02-02', 0), ('b', NULL, 1), ('a', NULL, 0), ('a', DATE'2020-01-01', 0) AS t(patient_id, day, bucket)""")
+    merged = DS._merged(docs, buckets=2, parts=3)
+    days = {r.patient_id: [e.date and e.date.isoformat() for e in r.events] for r in merged.collect()}
+    assert days == {"a": [None, "2020-01-01", "2020-02-02"], "b": [None]}
+    assert merged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange") == 1
+
+
 def test_validation_job_splits_every_row_once(spark, odd, scratch_dir):
     clean, quarantine = f"{scratch_dir}/clean", f"{scratch_dir}/quarantine"
     validate_diagnoses_job(odd["patients"], odd["diagnoses"], clean, quarantine)
