Similarity join: drop texts that share only scattered shingles

Symptom: op6_jaccard_join shuffled 6.5 times as much for 5 times the documents.
Evidence: In a larger corpus more shingles of an ordinary text occur in some other text, so more texts without a similar one stayed in the join: 11,922 sets over 0.10 GB, 69,984 over 0.51 GB. One text in 16 was also fetched again by chance.
Fix: Sets that are left after counting single shingles are cut into parts of a few shingles; a set with more parts of its own than a similar set can change leaves too. The filter for texts to fetch again sets four bits a name instead of one. The groups are the same.
Effect: at 0.6 GB of input CPU 1303 -> 758 s, shuffle 2.35 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.37 GB, longest task 73 -> 19 s, peak JVM execution memory of a task 453 -> 176 MB; at 6 GB of input CPU 16950 -> 6900 s, shuffle 68.32 -> 26.16 GB, spill 14.67 -> 9.40 GB, read 47.23 -> 24.68 GB, longest task 81 -> 51 s, peak JVM execution memory of a task 1141 -> 1208 MB; with hot keys, at 0.6 GB of input CPU 1640 -> 1376 s, shuffle 2.26 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.83 GB, longest task 179 -> 55 s, peak JVM execution memory of a task 478 -> 516 MB.

@@ -2,13 +2,16 @@
 
 A text's tokens are the hashes of its word shingles; texts with equal sets count once. Sets that
 share too few tokens with any other leave first: a part of the token space is counted, and a set
-with more tokens of its own than the similarity allows has no partner. What is left is put in
-groups of similar sets (by least token). The matrix holds the tokens of each group, rare ones
+with more tokens of its own than the similarity allows has no partner. In a large corpus most tokens
+of an ordinary text occur elsewhere too, each in another text; so what is left is cut into parts of a
+few tokens, and a set with more parts of its own than a similar set can change leaves as well. The
+rest is put in groups of similar sets (by least token). The matrix holds the tokens of each group, rare ones
 first; only pairs of groups that share one of the tokens that a similar pair cannot all miss are
 looked at. For these, the overlap of each set with the other group's token union bounds its
 overlap with every member, and only groups within the bound are opened and compared.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,11 +28,16 @@ from tableshape.sources.tables import read_table
 # Share of the token space that is counted, as a multiple of the share a similar set may miss. An
 # ordinary text has more tokens of its own in it than that and is settled by the count alone.
 COUNTED = 1.6
+# Parts of a set, as a multiple of those a similar set may change: fewer parts hold more tokens each and
+# are shared by chance less often.
+PARTS = 1.2
 # Tokens and sets per group, which bound what one task compares.
 GROUP_TOKENS, GROUP_SETS = 100_000, 2_000
 # Bits per name in the filter for texts to read again, and its largest size (32 MB). A filter that is
 # too small for its names only lets more texts through, which a join drops.
 NAME_BITS, FILTER_BITS = 16, 1 << 28
+# Bits of a name from which its places in the filter are taken: with four places, one name in 400 gets through by chance.
+_PLACES = (8, 16, 24, 32)
 _COLUMNS = 2048
 # The bits of a token that are kept to count it. Tokens taken for one another by chance count as shared, so no
 # set is dropped for it, and the bits left out need no room in a shuffle.
@@ -83,16 +91,20 @@ def shingle_sets(docs: DataFrame, words: int, share: float) -> DataFrame:
         "doc_id long, row long, n_shingles long, key long, key2 long, least_token long, low array<long>"))
 
 
+def _alone(sets: DataFrame, tokens: str) -> DataFrame:
+    """Per ``key`` how many of its ``tokens`` no other key has (``alone``), where there are any."""
+    owners = sets.select("key", F.explode(tokens).alias("token")).groupBy("token").agg(
+        F.min("key").alias("key"), F.max("key").alias("other"))
+    return owners.where("key = other").groupBy("key").agg(F.count("*").alias("alone"))
+
+
 def _with_partners(sets: DataFrame, percent: int) -> DataFrame:
     """One row per distinct set (id, n, key, least_token) that may be similar to another set; id names a row that holds it."""
-    owners = sets.select("key", F.explode("low").alias("token")).groupBy("token").agg(
-        F.min("key").alias("key"), F.max("key").alias("other"))
-    alone = owners.where("key = other").groupBy("key").agg(F.count("*").alias("alone"))
     distinct = sets.groupBy("key", "key2", F.col("n_shingles").alias("n")).agg(
         F.min("row").alias("id"), F.min("least_token").alias("least_token"))
     spare = F.floor(F.col("n") * (100 - percent) / 100)
     # The least that differs is one more token: too much for a small set.
-    return (distinct.where(100 * F.col("n") >= percent * (F.col("n") + 1)).join(alone, "key", "left")
+    return (distinct.where(100 * F.col("n") >= percent * (F.col("n") + 1)).join(_alone(sets, "low"), "key", "left")
             .where(F.coalesce("alone", F.lit(0)) <= spare).select("id", "n", "key", "least_token"))
 
 
@@ -105,11 +117,12 @@ def _in_groups(candidates: DataFrame) -> DataFrame:
 
 
 def _name_filter(names: DataFrame) -> np.ndarray:
-    """Bytes with a bit set for each ``id`` of ``names``, at its remainder by the number of bits."""
+    """Bytes with a bit set at each of the places that an ``id`` of ``names`` has (a Bloom filter)."""
     size = min(FILTER_BITS, -(-(names.count() * NAME_BITS + 1) // _CHUNK_BITS) * _CHUNK_BITS)
-    place = F.pmod("id", F.lit(size)) + 1  # Spark's bitmaps number their places from 1
+    places = names.select(F.explode(F.array(*[F.shiftrightunsigned("id", k) % size for k in _PLACES])).alias("place"))
+    place = F.col("place") + 1  # Spark's bitmaps number their places from 1
     found = np.zeros(size // 8, np.uint8)
-    chunks = names.groupBy(F.bitmap_bucket_number(place)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)))
+    chunks = places.groupBy(F.bitmap_bucket_number(place)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)))
     for chunk, bits in chunks.collect():
         found[(chunk - 1) * _CHUNK_BITS // 8:][:len(bits)] = np.frombuffer(bits, np.uint8)
     return found
@@ -117,8 +130,59 @@ def _name_filter(names: DataFrame) -> np.ndarray:
 
 def _may_be_named(ids: np.ndarray, bits: np.ndarray) -> np.ndarray:
     """Which ids the filter lets through: all that it was made from, and a few others."""
-    place = ids % (8 * len(bits))
-    return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+    let = np.ones(len(ids), bool)
+    for k in _PLACES:
+        place = (ids.view(np.uint64) >> np.uint64(k)).astype(np.int64) % (8 * len(bits))
+        let &= (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+    return let
+
+
+def _named_sets(batches: Iterator[pa.RecordBatch], bits: np.ndarray, words: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """Row names and token sets of the texts that the filter lets through, some at a time, without empty sets."""
+    for batch in batches:
+        batch = batch.filter(pa.array(_may_be_named(batch["row"].to_numpy(), bits)))
+        for at in range(0, batch.num_rows, 1000):
+            some = batch.slice(at, 1000)
+            found = [_token_set(t.as_py(), words) for t in some["text"]]
+            yield some["row"].filter(pa.array([len(t) > 0 for t in found], pa.bool_())), [t for t in found if len(t)]
+
+
+def _parts(tokens: np.ndarray, percent: int) -> dict[int, np.ndarray]:
+    """Names of the parts of a set, by size class.
+
+    The token space is cut into ranges, more for larger sets. Similar sets must be cut alike, so a set is cut for
+    its own size class (sizes up to a power of two) and for those of larger sets that may be similar to it.
+    """
+    found = {}
+    for size in range((len(tokens) - 1).bit_length(), (100 * len(tokens) // percent - 1).bit_length() + 1):
+        ranges = np.uint64(math.ceil(PARTS * 2 ** size * (100 - percent) / percent))
+        part = (tokens >> np.uint64(32)) * ranges >> np.uint64(32)
+        first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        found[size] = mix(np.add.reduceat(tokens, first) + np.uint64(size))
+    return found
+
+
+def _with_like_parts(docs: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:
+    """The candidates (id, n, key, least_token) that have enough parts in common with other candidates.
+
+    Similar sets differ in at most ``n * (100 - percent) / percent`` tokens, and each of these changes one part.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(_name_filter(candidates))
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, found in _named_sets(batches, shared.value, words):
+            rows = [(_keys(t)[0], len(t), size, _signed(names)) for t in found for size, names in _parts(t, percent).items()]
+            if rows:
+                key, n, size, names = zip(*rows)
+                yield pa.record_batch({"set": pa.array(key, pa.int64()), "n": pa.array(n, pa.int64()),
+                                       "size": pa.array(size, pa.int32()), "parts": pa.array(names, pa.list_(pa.int64()))})
+
+    cut = _saved(_rows(docs).select("row", "text").mapInArrow(parts, "set long, n long, size int, parts array<long>")
+                 .withColumn("key", F.xxhash64("set", "size")), "set-parts")
+    shared.destroy()
+    like = cut.select("set", "n", "key").join(_alone(cut, "parts"), "key", "left").where(
+        F.coalesce("alone", F.lit(0)) <= F.floor(F.col("n") * (100 - percent) / percent))
+    return candidates.join(like.select(F.col("set").alias("key")), "key", "left_semi")
 
 
 def _candidate_tokens(docs: DataFrame, candidates: DataFrame, words: int) -> DataFrame:
@@ -129,17 +193,9 @@ def _candidate_tokens(docs: DataFrame, candidates: DataFrame, words: int) -> Dat
     shared = docs.sparkSession.sparkContext.broadcast(_name_filter(candidates))
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(pa.array(_may_be_named(batch["row"].to_numpy(), shared.value)))
-            for at in range(0, batch.num_rows, 1000):
-                some = batch.slice(at, 1000)
-                found = [_token_set(t.as_py(), words) for t in some["text"]]
-                filled = [len(t) > 0 for t in found]
-                found = [t for t in found if len(t)]
-                keys = [_keys(t)[0] for t in found]
-                found = [np.sort(_signed(t)) for t in found]
-                yield pa.record_batch({"id": some["row"].filter(pa.array(filled, pa.bool_())), "wanted": pa.array(keys, pa.int64()),
-                                       "tokens": pa.array(found, pa.list_(pa.int64()))})
+        for ids, found in _named_sets(batches, shared.value, words):
+            yield pa.record_batch({"id": ids, "wanted": pa.array([_keys(t)[0] for t in found], pa.int64()),
+                                   "tokens": pa.array([np.sort(_signed(t)) for t in found], pa.list_(pa.int64()))})
 
     read = _rows(docs).select("row", "text").mapInArrow(tokens, "id long, wanted long, tokens array<long>")
     # Two rows may share a name by chance; only one of them holds the set. A row that is there twice is read twice.
@@ -230,7 +286,9 @@ def similar_sets(spark: SparkSession, docs: DataFrame, words: int = 5, percent:
     """
     sets = _saved(shingle_sets(docs, words, min(1.0, COUNTED * (1 - percent / 100))), "shingle-sets")
     filled = sets.where("n_shingles > 0")
-    candidates = _saved(_in_groups(_with_partners(filled, percent)), "candidates")
+    possible = _saved(_with_partners(filled, percent), "possible")
+    likely = _saved(_with_like_parts(docs, possible, words, percent), "likely")
+    candidates = _saved(_in_groups(likely), "candidates")
     grouped = _candidate_tokens(docs, candidates, words)
     pairs = _saved(_group_pairs(grouped, percent), "group-pairs")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tableshape.llm.decision_list import first_rule, learn_rules, text_statistics
-from tableshape.llm.jaccard_join import _may_be_named, _name_filter, similar_sets
+from tableshape.llm.jaccard_join import _may_be_named, _name_filter, _parts, _with_like_parts, _with_partners, shingle_sets, similar_sets
 from tableshape.llm.license_scan import scan_licenses, signatures
 from tableshape.llm.masked_scoring import MaskedModel, fit_masked_model, score_texts, text_tokens
 from tableshape.llm.mixing import MARGINS, mix_documents
@@ -54,10 +54,34 @@ def test_few_texts_without_a_similar_set_are_read_again(spark):
     wanted = names.where("id % 50 = 0")
     let = _may_be_named(names.toPandas()["id"].to_numpy(), _name_filter(wanted))
     held = names.toPandas()["id"].to_numpy() % 50 == 0
-    assert let[held].all() and let[~held].mean() < 0.1
+    assert let[held].all() and let[~held].mean() < 0.01
     assert not _may_be_named(np.arange(-5, 5), _name_filter(names.limit(0))).any()
 
 
+def test_texts_of_common_words_leave_unless_one_other_text_is_like_them(spark):
+    texts = [" ".join(RNG.choice(WORDS, 60)) for _ in range(100)]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate([*texts, texts[7] + " end", None])], "doc_id long, text string")
+    sets = shingle_sets(docs, 1, 1.0).where("n_shingles > 0").persist()
+    possible = _with_partners(sets, 90)
+    assert possible.count() == 101
+    left = _with_like_parts(docs, possible, 1, 90).join(sets.withColumnRenamed("row", "id"), "id").collect()
+    assert {7, 100} <= {r.doc_id for r in left} and len(left) < 10
+
+
+@pytest.mark.parametrize("percent", [50, 80, 90, 97])
+def test_similar_sets_have_parts_in_common(percent):
+    """The smaller set is part of the larger, which is as large as the similarity allows."""
+    for n in [*range(1, 70), 127, 128, 129, 1000]:
+        large = np.unique(RNG.integers(0, 2 ** 64, 100 * n // percent, np.uint64))
+        small = np.sort(RNG.choice(large, n, replace=False))
+        one, other = _parts(small, percent), _parts(large, percent)
+        common = one.keys() & other.keys()
+        assert common
+        for size in common:
+            assert len(np.setdiff1d(one[size], other[size])) <= n * (100 - percent) // percent
+            assert len(np.setdiff1d(other[size], one[size])) <= len(large) * (100 - percent) // percent
+
+
 def test_similar_sets_match_brute_force(spark, docs):
     sets = {}
     for k, text in enumerate(TEXTS):
