Document store: read and join new diagnoses once for all runs

Symptom: upsert_patient_documents read 35 times as many rows as diagnoses has.
Evidence: On the 0.1 GB tables, 7.15 million rows read for 204,006 diagnoses and 30,575 patients: each run looked for pending load days, read all diagnoses for its own ones and joined them to the patients again.
Fix: apply_all finds the pending load days once and joins their events to the patients once. When several runs are needed, it keeps the events in order of load day, so that each run reads little more than its own. Runs, merges and restarts are as before.
Effect: at 1 GB of input CPU 1782 -> 1260 s, shuffle 6.31 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 8.47 -> 7.54 GB, longest task 3 -> 10 s, peak JVM execution memory of a task 143 -> 612 MB; at 6 GB of input CPU 6659 -> 4937 s, shuffle 37.73 -> 30.48 GB, spill 3.51 -> 3.34 GB, read 50.90 -> 45.18 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 909 -> 919 MB; with hot keys, at 1 GB of input CPU 1539 -> 1286 s, shuffle 5.81 -> 4.67 GB, spill 0.00 -> 0.02 GB, read 8.22 -> 7.17 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 416 -> 1175 MB.

@@ -79,13 +79,14 @@ def patient_ages(patients: DataFrame, diagnoses: DataFrame) -> DataFrame:
 
 
 def valid_patient_events(patients: DataFrame, diagnoses: DataFrame,
-                         distinct_patients: bool = False) -> DataFrame:
+                         distinct_patients: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Diagnoses rows paired with patients rows of equal id, for patients with known demographics.
 
     Keeps pairs whose birth date parses and whose raw gender is non-NULL (``''`` is a
     gender of its own). With ``distinct_patients`` an exactly repeated patients row pairs
     once; otherwise repeats on either side repeat the pair. Columns: ``patient_id,
-    birth_date`` (date), ``gender, date`` (event date, NULL if invalid), ``system, code``.
+    birth_date`` (date), ``gender, date`` (event date, NULL if invalid), ``system, code`` and
+    those of diagnoses named in ``keep``.
     """
     p = require_not_null(
         patients.select("patient_id", strict_date("birth_date").alias("birth_date"), "gender"),
@@ -94,9 +95,9 @@ def valid_patient_events(patients: DataFrame, diagnoses: DataFrame,
         p = p.distinct()
     e = diagnoses.where(F.col("patient_id").isNotNull()).select(
         "patient_id", strict_date("date").alias("date"),
-        code_system("icd_version").alias("system"), F.col("icd_code").alias("code"))
+        code_system("icd_version").alias("system"), F.col("icd_code").alias("code"), *keep)
     return e.join(p, "patient_id", "inner").select(
-        "patient_id", "birth_date", "gender", "date", "system", "code")
+        "patient_id", "birth_date", "gender", "date", "system", "code", *keep)
 
 
 def nest_events(events: DataFrame, keys: list[str]) -> DataFrame:

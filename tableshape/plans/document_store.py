@@ -86,31 +86,28 @@ def _merged(documents: DataFrame, buckets: int, parts: int) -> DataFrame:
             .select(*KEYS, "events", "bucket"))
 
 
-def apply_next(spark: SparkSession, patients: DataFrame, diagnoses: DataFrame, store: str,
-               days_per_run: int | None = 1, buckets: int = 64) -> int:
-    """Apply the earliest pending load days (at most ``days_per_run``; all when None).
-
-    Returns how many load days were applied (0 when nothing was pending); completing a run that had
-    stopped counts as a run of its own. ``buckets``, the number of partitions, must stay the same for a
-    store; choose it so that a partition fits a few tasks.
-    """
-    finished = _publish(spark, store)
-    if finished:
-        return finished
+def _pending(spark: SparkSession, diagnoses: DataFrame, store: str, most: int | None = None) -> list[datetime.date]:
+    """The earliest pending load days in order, at most ``most``."""
     days = pending_days(spark, diagnoses, store).orderBy("load_day")
-    days = [r.load_day for r in (days.limit(days_per_run) if days_per_run else days).collect()]
-    if not days:
-        return 0
+    return [r.load_day for r in (days.limit(most) if most else days).collect()]
+
+
+def _new_events(patients: DataFrame, diagnoses: DataFrame, days: list[datetime.date]) -> DataFrame:
+    """Events of valid patients loaded from the first to the last of ``days``, with their ``load_day``."""
     batch = diagnoses.where((F.col("loaded_at") >= _day_start(days[0]))
                             & (F.col("loaded_at") < _day_start(days[-1] + datetime.timedelta(days=1))))
+    return valid_patient_events(patients, batch.withColumn("load_day", utc_day("loaded_at")),
+                                distinct_patients=True, keep=("load_day",))
+
+
+def _apply(spark: SparkSession, events: DataFrame, days: list[datetime.date], store: str, buckets: int, parts: int) -> int:
+    """Merge the ``events`` of ``days`` into the stored documents; returns the number of days."""
     bucket = F.pmod(F.hash("patient_id"), F.lit(buckets)).alias("bucket")
     # Each event is a document of its own until the merge: few patients have many in one batch.
-    new = valid_patient_events(patients, batch, distinct_patients=True).select(
-        *KEYS, F.array(F.struct("date", "system", "code")).alias("events"), bucket).persist()
+    new = events.select(*KEYS, F.array(F.struct("date", "system", "code")).alias("events"), bucket).persist()
     try:
         touched = [r.bucket for r in new.select("bucket").distinct().collect()]
         old = _stored(spark, f"{store}/documents", DOCUMENTS).where(F.col("bucket").isin(touched))
-        parts = max(1, math.ceil(input_bytes(diagnoses) / buckets / PART_BYTES))
         (_merged(old.unionByName(new), buckets, parts)
          .write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/merged"))
     finally:
@@ -119,11 +116,47 @@ def apply_next(spark: SparkSession, patients: DataFrame, diagnoses: DataFrame, s
     return _publish(spark, store)
 
 
+def _parts(diagnoses: DataFrame, buckets: int) -> int:
+    """Over how many tasks a bucket is split."""
+    return max(1, math.ceil(input_bytes(diagnoses) / buckets / PART_BYTES))
+
+
+def apply_next(spark: SparkSession, patients: DataFrame, diagnoses: DataFrame, store: str,
+               days_per_run: int | None = 1, buckets: int = 64) -> int:
+    """Apply the earliest pending load days (at most ``days_per_run``; all when None).
+
+    Returns how many load days were applied (0 when nothing was pending); completing a run that had
+    stopped counts as a run of its own. ``buckets``, the number of partitions, must stay the same for a
+    store; choose it so that a partition fits a few tasks.
+    """
+    finished = _publish(spark, store)
+    if finished:
+        return finished
+    days = _pending(spark, diagnoses, store, days_per_run)
+    if not days:
+        return 0
+    return _apply(spark, _new_events(patients, diagnoses, days), days, store, buckets, _parts(diagnoses, buckets))
+
+
 def apply_all(spark: SparkSession, patients: DataFrame, diagnoses: DataFrame, store: str,
               days_per_run: int | None = 1, buckets: int = 64) -> int:
-    """Apply runs until no load day is pending; returns the number of runs that did work."""
-    runs = 0
-    while apply_next(spark, patients, diagnoses, store, days_per_run, buckets) > 0:
+    """Apply all pending load days, ``days_per_run`` at a time; returns the number of runs that did work.
+
+    Where that takes several runs, the events of all of them are joined to the demographics once and kept
+    in order of load day, so that each run reads little more than its own.
+    """
+    runs = int(_publish(spark, store) > 0)
+    days = _pending(spark, diagnoses, store)
+    if not days:
+        return runs
+    events, step = _new_events(patients, diagnoses, days), days_per_run or len(days)
+    if len(days) > step:
+        folder = fresh_folder(spark, "new-events")
+        events.sortWithinPartitions("load_day").write.parquet(folder)
+        events = spark.read.parquet(folder)
+    for at in range(0, len(days), step):
+        some = days[at:at + step]
+        _apply(spark, events.where(F.col("load_day").between(some[0], some[-1])), some, store, buckets, _parts(diagnoses, buckets))
         runs += 1
     return runs
 

@@ -132,6 +132,19 @@ def test_document_store_rewrites_only_partitions_of_new_events(spark, odd, scrat
     assert bag(DS.current_documents(spark, store)) == bag(C.patient_documents(p, d.unionByName(late), by_patient=True))
 
 
+def test_document_store_reads_its_input_once_for_all_runs(spark, odd, scratch_dir, monkeypatch):
+    store = f"{scratch_dir}/documents"
+    p, d = odd["patients"], odd["diagnoses"]
+    calls, find, join = [], DS.pending_days, DS.valid_patient_events
+    monkeypatch.setattr(DS, "pending_days", lambda *a: calls.append("days") or find(*a))
+    monkeypatch.setattr(DS, "valid_patient_events", lambda *a, **k: calls.append("events") or join(*a, **k))
+    days = d.where("loaded_at is not null").select(F.to_date("loaded_at")).distinct().count()
+    assert DS.apply_all(spark, p, d, store, days_per_run=-(-days // 3)) == 3
+    assert calls == ["days", "events"]
+    assert bag(DS.current_documents(spark, store)) == bag(C.patient_documents(p, d, by_patient=True))
+    assert DS.apply_all(spark, p, d, store) == 0
+
+
 def test_document_merge_shuffles_documents_once(spark):
     docs = spark.sql("""SELECT patient_id, DATE'1950-01-01' AS birth_date, 'F' AS gender,
         array(named_struct('date', day, 'system', 'NA', 'code', 'x')) AS events, bucket
