@@ -13,7 +13,7 @@ Output layout::
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,8 +34,8 @@ _ENDED = 1 << 60
 
 def _close_hours(spark: SparkSession, output: str, batch_id: int, attempt: str, since: int, clock: int) -> None:
     """Write the hours that close after ``since`` and by ``clock``, then commit the attempt."""
-    attempts = ledger(spark, output).select("attempt").union(spark.createDataFrame([(attempt,)], "attempt string"))
-    if path_exists(spark, f"{output}/sums"):
+    if clock > since and path_exists(spark, f"{output}/sums"):
+        attempts = ledger(spark, output).select("attempt").union(spark.createDataFrame([(attempt,)], "attempt string"))
         sums = (spark.read.schema(f"{_SUMS}, attempt string").parquet(f"{output}/sums")
                 .where((F.col("closes") > since) & (F.col("closes") <= clock)))
         (sums.join(attempts, "attempt", "left_semi").groupBy("station", "window_start")
@@ -74,13 +74,13 @@ def station_hourly_temperature_stream(readings: DataFrame, output: str, checkpoi
                   & (F.unix_micros("ingested_at") <= F.col("closes") * 1000000))
         # Rows that count for no hour still move the clock; they share one group without a station.
         key = [F.when(counts, F.col(k)).alias(k) for k in ("station", "window_start", "closes")]
-        folder = f"{output}/sums/attempt={attempt}"
+        behind = F.unix_seconds(F.timestamp_seconds(F.max("arrived")) - F.expr(f"INTERVAL {slack}"))
+        seen = Observation()  # the clock is read off the sums while they are written
         (batch.groupBy(*key).agg(
             F.count(F.lit(1)).alias("readings"), F.sum("c").alias("sum_c"), F.count("c").alias("n_c"),
-            F.max(F.unix_seconds("ingested_at")).alias("arrived")).write.parquet(folder))
-        behind = F.unix_seconds(F.timestamp_seconds(F.max("arrived")) - F.expr(f"INTERVAL {slack}"))
-        clock, = spark.read.schema(_SUMS).parquet(folder).agg(behind).first()
-        _close_hours(spark, output, batch_id, attempt, since, max(since, clock or 0))
+            F.max(F.unix_seconds("ingested_at")).alias("arrived"))
+         .observe(seen, behind.alias("clock")).write.parquet(f"{output}/sums/attempt={attempt}"))
+        _close_hours(spark, output, batch_id, attempt, since, max(since, seen.get["clock"] or 0))
 
     writer = rows.writeStream.foreachBatch(add_batch).option("checkpointLocation", checkpoint)
     if name:

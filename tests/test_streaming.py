@@ -1,6 +1,8 @@
 """Stream jobs over files landed in arrival order, stopped and restarted halfway, against
 batch computations of the same answers."""
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,6 +137,8 @@ def test_hours_stay_open_until_they_close_or_the_feed_ends(spark, readings, scra
 
     first = ("2017-01-01 10:00:00", 2, pytest.approx(10.0))
     assert hours() == [first]
+    # The last micro-batch has no readings, so the clock stands still and the sums are not looked at again.
+    assert [len(glob.glob(f"{out}/{table}/attempt=*")) for table in ("sums", "hours")] == [2, 1]
     SH.close_open_hours(spark, out)
     assert hours() == [first, ("2017-01-01 13:00:00", 1, 0.0)]
 
